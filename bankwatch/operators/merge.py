@@ -38,7 +38,9 @@ def year_of(col: str) -> Callable[[], Column]:
 
 
 def _write(df: DataFrame, path: str, dynamic: bool) -> None:
-    writer = df.write.mode("overwrite").partitionBy(PART)
+    # Rebalance lets adaptive execution size the write tasks per partition
+    # value: few files for small partitions, split tasks for large ones.
+    writer = df.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
