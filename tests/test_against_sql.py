@@ -64,10 +64,10 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "../odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_equals_sql(spark, data_root, job, sql, folder):
-    data_dir = os.path.normpath(os.path.join(data_root, folder)) if folder != "../odd" else os.path.join(data_root, "odd")
+    data_dir = os.path.join(data_root, folder)
     actual = spark_rows(job(spark, data_dir))
     expected = sql_frame(sql, data_dir)
     assert_same_rows(actual, expected)
