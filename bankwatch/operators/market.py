@@ -130,7 +130,7 @@ def yearly_market_kpis(
     )
     r = F.col(return_col)
     excess = r - F.lit(risk_free / periods)
-    drawdown = F.col(close_col) / F.max(close_col).over(w) - F.lit(1.0)
+    drawdown = F.try_divide(F.col(close_col), F.max(close_col).over(w)) - F.lit(1.0)
     staged = prices.withColumn("_drawdown", drawdown).withColumn("_excess", excess)
     aggs = [
         F.avg("_excess").alias("_mean"),

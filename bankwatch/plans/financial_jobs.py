@@ -169,20 +169,21 @@ SELECT CAST(quarter(Date) AS INTEGER) AS Quarter, Date, Bank, Revenue_Bn, Operat
 FROM complete
 """
 
-# Quarterly KPIs in SQL over the cleaned financials.
-KPI_FINANCIALS_SQL = f"""
-WITH clean AS ({CLEAN_FINANCIALS_SQL}), g AS (
+def kpi_sql(source_sql: str, keys: str = "Bank") -> str:
+    """Quarterly KPIs in SQL over rows shaped like the cleaned financials, per ``keys``."""
+    return f"""
+WITH clean AS ({source_sql}), g AS (
   SELECT *,
     (Revenue_Bn / NULLIF(lag(Revenue_Bn) OVER w, 0) - 1) * 100 AS Revenue_Growth_Pct,
     (Net_Income_Bn / NULLIF(lag(Net_Income_Bn) OVER w, 0) - 1) * 100 AS Income_Growth_Pct,
     round_even((100 - Cost_to_Income) * 100, 0) / 100 + 0.0 AS Efficiency_Score,
-    (Revenue_Bn / NULLIF(lag(Revenue_Bn) OVER (PARTITION BY Bank, Quarter ORDER BY Year), 0) - 1) * 100
+    (Revenue_Bn / NULLIF(lag(Revenue_Bn) OVER (PARTITION BY {keys}, Quarter ORDER BY Year), 0) - 1) * 100
       AS Revenue_YoY_Pct,
     CASE WHEN Profit_Margin_Pct > 25 THEN 'Excellent' WHEN Profit_Margin_Pct > 15 THEN 'Good'
          WHEN Profit_Margin_Pct > 8 THEN 'Fair' ELSE 'Poor' END AS Profitability_Rating,
     round_even((NPA_Ratio_Pct - lag(NPA_Ratio_Pct) OVER w) * 1000, 0) / 1000 + 0.0 AS NPA_QoQ_Change
   FROM clean
-  WINDOW w AS (PARTITION BY Bank ORDER BY Year, Quarter)
+  WINDOW w AS (PARTITION BY {keys} ORDER BY Year, Quarter)
 )
 SELECT *,
   CASE WHEN NPA_QoQ_Change < -0.05 THEN 'Improving' WHEN NPA_QoQ_Change > 0.05 THEN 'Worsening'
@@ -193,6 +194,10 @@ SELECT *,
 FROM g
 """
 
+
+# Quarterly KPIs in SQL over the cleaned financials.
+KPI_FINANCIALS_SQL = kpi_sql(CLEAN_FINANCIALS_SQL)
+
 # Each bank's greatest (Year, Quarter) row of the cleaned financials.
 LATEST_QUARTER_SQL = f"""
 WITH clean AS ({CLEAN_FINANCIALS_SQL})

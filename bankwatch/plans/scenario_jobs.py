@@ -14,7 +14,7 @@ from bankwatch.operators import market as mk
 from bankwatch.operators import scenarios as sc
 from bankwatch.operators import scorecard as score
 from bankwatch.operators import validation as val
-from bankwatch.plans import financial_jobs, loan_jobs, market_jobs
+from bankwatch.plans import financial_jobs, loan_jobs, market_jobs, scorecard_jobs
 from bankwatch.sources import raw
 
 
@@ -204,3 +204,45 @@ e AS (SELECT Bank, g.q FROM b, generate_series(lo + 1, hi - 1) g(q) WHERE hi - l
 SELECT Bank, CAST(floor(q / 4) AS INTEGER) AS Year, CAST(q % 4 + 1 AS INTEGER) AS Quarter FROM e
 WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.Bank = e.Bank AND f.q = e.q)
 """
+
+# Baseline and stressed scores per scenario and bank.
+STRESS_TEST_SCORECARD_SQL = f"""
+WITH st AS ({scorecard_jobs.scorecard_sql(financial_jobs.kpi_sql(APPLY_QUARTER_STRESS_SQL, "Scenario, Bank"), "Scenario, Bank")}),
+base AS ({scorecard_jobs.scorecard_sql(financial_jobs.KPI_FINANCIALS_SQL)})
+SELECT st.Scenario, st.Bank, base.Overall_Health_Score AS Baseline_Score, base.Overall_Rating AS Baseline_Rating,
+  st.Overall_Health_Score AS Stressed_Score, st.Overall_Rating AS Stressed_Rating,
+  CAST(st.Overall_Health_Score - base.Overall_Health_Score AS INTEGER) AS Score_Change
+FROM st JOIN base ON st.Bank = base.Bank
+"""
+
+# Yearly market KPIs per scenario on shocked returns and compounded shocked closes.
+STRESSED_MARKET_KPIS_SQL = f"""
+WITH c AS ({market_jobs.CLEAN_PRICES_SQL}), s AS (SELECT DISTINCT Scenario FROM return_shocks), j AS (
+  SELECT s.Scenario, c.Bank, c.Date, c.Year, c.Close,
+    c.Daily_Return + coalesce((SELECT sum(Delta) FROM return_shocks r
+      WHERE r.Scenario = s.Scenario AND r.Start_Date <= c.Date AND c.Date <= r.End_Date), 0) AS r2
+  FROM c, s
+), o AS (
+  SELECT *, row_number() OVER (PARTITION BY Scenario, Bank ORDER BY Date) AS rn,
+    first_value(Close) OVER (PARTITION BY Scenario, Bank ORDER BY Date) AS c0
+  FROM j
+), p AS (
+  SELECT *, CASE WHEN c0 IS NOT NULL THEN product(CASE WHEN rn = 1 THEN Close ELSE 1 + coalesce(r2, 0) END)
+    OVER (PARTITION BY Scenario, Bank ORDER BY Date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS cl
+  FROM o
+), d AS (
+  SELECT *, cl / NULLIF(max(cl) OVER (PARTITION BY Scenario, Bank, Year ORDER BY Date
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) - 1 AS dd,
+    r2 - 0.02 / 252 AS e
+  FROM p
+), a AS (
+  SELECT Scenario, Bank, Year, avg(e) AS m, stddev_samp(e) AS sd, product(1 + r2) AS g, min(dd) AS mdd
+  FROM d GROUP BY Scenario, Bank, Year
+)
+SELECT Scenario, Bank, Year,
+  CASE WHEN sd IS NOT NULL AND sd >= 1e-12 THEN round_even(m / sd * sqrt(252) * 1000, 0) / 1000 + 0.0
+       ELSE 0.0 END AS Sharpe_Ratio,
+  round_even((g - 1) * 100 * 100, 0) / 100 + 0.0 AS Annual_Return_Pct,
+  round_even(mdd * 100 * 100, 0) / 100 + 0.0 AS Max_Drawdown_Pct
+FROM a
+"""

@@ -68,10 +68,12 @@ _SCORE_SQL = """
   + (CASE WHEN ROE_Pct > 12 THEN 25 WHEN ROE_Pct > 9 THEN 18 WHEN ROE_Pct > 6 THEN 10 ELSE 3 END)
 """
 
-# The scorecard: last non-null value of each column, joined with loan health, scored.
-BANK_SCORECARD_SQL = f"""
-WITH k AS ({financial_jobs.KPI_FINANCIALS_SQL}), l AS ({loan_jobs.KPI_LOAN_SUMMARY_SQL}), snap AS (
-  SELECT Bank,
+
+def scorecard_sql(kpis_sql: str, keys: str = "Bank") -> str:
+    """The scorecard in SQL: last non-null value of each column per ``keys``, loan health, score."""
+    return f"""
+WITH k AS ({kpis_sql}), l AS ({loan_jobs.KPI_LOAN_SUMMARY_SQL}), snap AS (
+  SELECT {keys},
     arg_max(Revenue_Bn, Date) FILTER (WHERE Revenue_Bn IS NOT NULL) AS Revenue_Bn,
     arg_max(Net_Income_Bn, Date) FILTER (WHERE Net_Income_Bn IS NOT NULL) AS Net_Income_Bn,
     arg_max(Profit_Margin_Pct, Date) FILTER (WHERE Profit_Margin_Pct IS NOT NULL) AS Profit_Margin_Pct,
@@ -82,7 +84,7 @@ WITH k AS ({financial_jobs.KPI_FINANCIALS_SQL}), l AS ({loan_jobs.KPI_LOAN_SUMMA
     arg_max(NPA_Health, Date) FILTER (WHERE NPA_Health IS NOT NULL) AS NPA_Health,
     arg_max(Basel_Status, Date) FILTER (WHERE Basel_Status IS NOT NULL) AS Basel_Status,
     arg_max(Profitability_Rating, Date) FILTER (WHERE Profitability_Rating IS NOT NULL) AS Profitability_Rating
-  FROM k GROUP BY Bank
+  FROM k GROUP BY {keys}
 ), j AS (
   SELECT snap.*, l.NPA_Rate_Pct, l.Portfolio_Health, l.Total_Exposure_Mn,
     CAST({_SCORE_SQL} AS INTEGER) AS Overall_Health_Score
@@ -90,9 +92,13 @@ WITH k AS ({financial_jobs.KPI_FINANCIALS_SQL}), l AS ({loan_jobs.KPI_LOAN_SUMMA
 )
 SELECT *, CASE WHEN Overall_Health_Score >= 80 THEN 'Strong' WHEN Overall_Health_Score >= 60 THEN 'Stable'
   WHEN Overall_Health_Score >= 40 THEN 'Weak' ELSE 'Critical' END AS Overall_Rating
-FROM j ORDER BY Overall_Health_Score DESC, Bank
+FROM j
 """
 
+
+# The scorecard: last non-null value of each column, joined with loan health, scored.
+BANK_SCORECARD_SQL = scorecard_sql(financial_jobs.KPI_FINANCIALS_SQL) + " ORDER BY Overall_Health_Score DESC, Bank"
+
 # Portfolio-wide KPI cards over the scorecard.
 PORTFOLIO_KPIS_SQL = f"""
 WITH s AS ({BANK_SCORECARD_SQL})

@@ -52,6 +52,8 @@ CASES = [
     (sj.apply_return_shocks, sj.APPLY_RETURN_SHOCKS_SQL),
     (sj.apply_quarter_stress, sj.APPLY_QUARTER_STRESS_SQL),
     (sj.compound_price_path, sj.COMPOUND_PRICE_PATH_SQL),
+    (sj.stress_test_scorecard, sj.STRESS_TEST_SCORECARD_SQL),
+    (sj.stressed_market_kpis, sj.STRESSED_MARKET_KPIS_SQL),
     (sj.missing_trading_days, sj.MISSING_TRADING_DAYS_SQL),
     (sj.missing_quarters, sj.MISSING_QUARTERS_SQL),
     (rj.upsert_share_prices, rj.UPSERT_SHARE_PRICES_SQL),
