@@ -39,9 +39,14 @@ KPI_FINANCIALS_COLUMNS = [
 ]
 
 
-def latest_filings(statements: DataFrame) -> DataFrame:
-    """Per (Bank, Quarter text), the filing with the latest Filed_At."""
-    return latest_record(statements, ["Bank", "Quarter"], "Filed_At")
+def latest_filings(statements: DataFrame, cluster: bool = True) -> DataFrame:
+    """Per (Bank, Quarter text), the filing with the latest Filed_At.
+
+    With ``cluster`` the filings are first hash-partitioned by Bank, so the
+    record choice and every per-bank window after it share one exchange.
+    """
+    src = statements.repartition("Bank") if cluster else statements
+    return latest_record(src, ["Bank", "Quarter"], "Filed_At")
 
 
 def clamp(col, lo=None, hi=None):

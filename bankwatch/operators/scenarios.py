@@ -100,9 +100,12 @@ def daily_shocks(shocks: DataFrame) -> DataFrame:
 
 
 def scenario_days(shocks: DataFrame, dates: DataFrame) -> DataFrame:
-    """Each scenario's summed shock for every day in the span of ``dates``, 0 where none."""
-    lo = dates.agg(F.min("Date")).scalar()
-    hi = dates.agg(F.max("Date")).scalar()
+    """Each scenario's summed shock for every day in the span of ``dates``, 0 where none.
+
+    The span is one scalar subquery over the ``Date`` column of ``dates``.
+    """
+    span = dates.agg(F.struct(F.min("Date").alias("lo"), F.max("Date").alias("hi"))).scalar()
+    lo, hi = span.getField("lo"), span.getField("hi")
     scenarios = shocks.select("Scenario").distinct()
     calendar = scenarios.select("Scenario", F.explode(F.sequence(lo, hi)).alias("Date"))
     return calendar.join(daily_shocks(shocks), ["Scenario", "Date"], "left").select(
@@ -110,9 +113,14 @@ def scenario_days(shocks: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def apply_return_shocks(prices: DataFrame, shocks: DataFrame) -> DataFrame:
-    """Every price record under every scenario, with the scenario's shocks added to its return."""
-    days = scenario_days(shocks, prices)
+def apply_return_shocks(prices: DataFrame, shocks: DataFrame, span: DataFrame | None = None) -> DataFrame:
+    """Every price record under every scenario, with the scenario's shocks added to its return.
+
+    ``span`` is any frame whose ``Date`` column covers the prices (by default
+    the prices); passing the raw feed's dates keeps the bound query to one
+    column scan.
+    """
+    days = scenario_days(shocks, prices if span is None else span)
     out = prices.join(days, "Date", "inner")
     return out.select(
         "Scenario",
@@ -126,8 +134,8 @@ def apply_return_shocks(prices: DataFrame, shocks: DataFrame) -> DataFrame:
 def scenario_quarters(stress: DataFrame, financials: DataFrame) -> DataFrame:
     """Each scenario's multipliers for every quarter in the span of ``financials``, 1 where none."""
     idx = quarter_index(F.col("Year"), F.col("Quarter"))
-    lo = financials.agg(F.min(idx)).scalar()
-    hi = financials.agg(F.max(idx)).scalar()
+    span = financials.agg(F.struct(F.min(idx).alias("lo"), F.max(idx).alias("hi"))).scalar()
+    lo, hi = span.getField("lo"), span.getField("hi")
     scenarios = stress.select("Scenario").distinct()
     cal = scenarios.select("Scenario", F.explode(F.sequence(lo, hi)).alias("_q")).select(
         "Scenario", index_year(F.col("_q")).alias("Year"), index_quarter(F.col("_q")).alias("Quarter")
@@ -181,13 +189,13 @@ def apply_quarter_stress(financials: DataFrame, stress: DataFrame) -> DataFrame:
     ).select(*STRESSED_COLUMNS)
 
 
-def shocked_price_paths(prices: DataFrame, shocks: DataFrame) -> DataFrame:
+def shocked_price_paths(prices: DataFrame, shocks: DataFrame, span: DataFrame | None = None) -> DataFrame:
     """Cleaned prices under every scenario: shocked return and the compounded shocked close.
 
     The path starts at the bank's first close and compounds (1 + shocked return)
     from the second row on, a null return counting as 0.
     """
-    days = scenario_days(shocks, prices)
+    days = scenario_days(shocks, prices if span is None else span)
     joined = prices.join(days, "Date", "inner").withColumn(
         "Shocked_Return", F.col("Daily_Return") + F.col("Shock")
     )

@@ -40,8 +40,9 @@ def derive_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_return_shocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    prices = mk.latest_prices(raw.share_prices(spark, data_dir))
-    return sc.apply_return_shocks(prices, raw.return_shocks(spark, data_dir))
+    feed = raw.share_prices(spark, data_dir)
+    prices = mk.latest_prices(feed)
+    return sc.apply_return_shocks(prices, raw.return_shocks(spark, data_dir), span=feed.select("Date"))
 
 
 def apply_quarter_stress_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,8 @@ def stress_test_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def stressed_market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly Sharpe ratio, annual return and drawdown per bank under each return shock."""
     prices = market_jobs.clean_prices_frame(spark, data_dir)
-    paths = sc.shocked_price_paths(prices, raw.return_shocks(spark, data_dir))
+    span = raw.share_prices(spark, data_dir).select("Date")
+    paths = sc.shocked_price_paths(prices, raw.return_shocks(spark, data_dir), span=span)
     return mk.yearly_market_kpis(
         paths,
         keys=("Scenario", "Bank"),
