@@ -2,7 +2,8 @@
 
 Per-bank windows are keyed by ``Bank`` and ordered by ``(Year, Quarter)``; a
 bank's panel holds at most a few dozen quarters, so each window partition is
-small however many banks there are, and all windows share one exchange.
+small however many banks there are. The windows are keyed so that they all
+share one exchange on Bank.
 """
 
 from __future__ import annotations
@@ -39,14 +40,13 @@ KPI_FINANCIALS_COLUMNS = [
 ]
 
 
-def latest_filings(statements: DataFrame, cluster: bool = True) -> DataFrame:
+def latest_filings(statements: DataFrame) -> DataFrame:
     """Per (Bank, Quarter text), the filing with the latest Filed_At.
 
-    With ``cluster`` the filings are first hash-partitioned by Bank, so the
-    record choice and every per-bank window after it share one exchange.
+    The choice is an aggregate that combines repeated filings map-side; the
+    per-bank windows that follow then share a single exchange on Bank.
     """
-    src = statements.repartition("Bank") if cluster else statements
-    return latest_record(src, ["Bank", "Quarter"], "Filed_At")
+    return latest_record(statements, ["Bank", "Quarter"], "Filed_At")
 
 
 def clamp(col, lo=None, hi=None):

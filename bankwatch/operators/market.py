@@ -1,11 +1,13 @@
 """Share prices: latest records, rolling indicators, cleaning and yearly KPIs.
 
-A bank's daily series is bounded by the calendar (about 260 rows a year), so
-the feed is hash-partitioned by ``Bank`` once and every later step (record
-choice, rolling windows, the yearly drawdown window and the yearly aggregate)
-reuses that partitioning instead of shuffling again. Moving averages are
-running sums of integer cents minus their value ``n`` rows back, so they cost
-O(rows) whatever the window length, and are exact.
+Record choice is an aggregate on (Bank, Date) that combines repeated
+deliveries map-side, so even a record re-sent millions of times reaches the
+shuffle once per task. After it, a bank's daily series is bounded by the
+calendar (about 260 rows a year): it is hash-partitioned by ``Bank`` once and
+every later step (rolling windows, the yearly drawdown window and the yearly
+aggregate) reuses that partitioning. Moving averages are running sums of
+integer cents minus their value ``n`` rows back, so they cost O(rows) whatever
+the window length, and are exact.
 """
 
 from __future__ import annotations
@@ -39,14 +41,9 @@ INDICATOR_COLUMNS = [
 ]
 
 
-def latest_prices(prices: DataFrame, cluster: bool = True) -> DataFrame:
-    """One record per (Bank, Date), the latest by Received_At; NaN read as null.
-
-    With ``cluster`` the feed is first hash-partitioned by Bank so that the
-    per-bank windows that follow need no further exchange.
-    """
-    src = prices.repartition("Bank") if cluster else prices
-    latest = latest_record(src, ["Bank", "Date"], "Received_At")
+def latest_prices(prices: DataFrame) -> DataFrame:
+    """One record per (Bank, Date), the latest by Received_At; NaN read as null."""
+    latest = latest_record(prices, ["Bank", "Date"], "Received_At")
     return latest.withColumns({c: nan_to_null(F.col(c)) for c in PRICE_DOUBLES})
 
 
@@ -78,10 +75,9 @@ def price_indicators(
     prices: DataFrame,
     vol_window: int = 30,
     ma_windows: tuple[int, int] = (50, 200),
-    cluster: bool = True,
 ) -> DataFrame:
     """Latest price records with 30-day volatility, two moving averages and a risk flag."""
-    latest = latest_prices(prices, cluster=cluster)
+    latest = latest_prices(prices)
     w = Window.partitionBy("Bank").orderBy("Date")
     short, long_ = ma_windows
     out = latest.withColumns(

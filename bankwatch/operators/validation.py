@@ -26,7 +26,7 @@ def missing_trading_days(
         .select("Bank", F.explode(F.sequence("_lo", "_hi")).alias("Date"))
         .where(is_weekday(F.col("Date")))
     )
-    delivered = prices.select("Bank", "Date")
+    delivered = prices.select("Bank", "Date").distinct()
     return expected.join(delivered, ["Bank", "Date"], "left_anti")
 
 

@@ -59,7 +59,7 @@ def compound_price_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_ticker_extracts(indicators: DataFrame, path: str) -> None:
     """Replace the extracts under ``path``: one folder per Ticker, key in the folder name."""
-    indicators.write.mode("overwrite").partitionBy("Ticker").parquet(path)
+    indicators.hint("rebalance", "Ticker").write.mode("overwrite").partitionBy("Ticker").parquet(path)
 
 
 def read_ticker_extracts(spark: SparkSession, path: str) -> DataFrame:
