@@ -117,3 +117,98 @@ SELECT Overall_Rating, CAST(count(*) AS BIGINT) AS n,
   count(*) / (SELECT count(*) FROM s) AS share
 FROM s GROUP BY Overall_Rating
 """
+
+
+def _fixed(col: str, places: int, suffix: str = "", sign: bool = False) -> str:
+    spec = "{:" + ("+" if sign else "") + f".{places}f" + "}"
+    tail = f" || '{suffix}'" if suffix else ""
+    return f"CASE WHEN {col} IS NULL THEN NULL ELSE format('{spec}', {col}){tail} END"
+
+
+def _label_colour(col: str) -> str:
+    return (
+        f"CASE WHEN {col} IN ('Strong', 'Healthy', 'Well Capitalised', 'Improving') THEN 'green' "
+        f"WHEN {col} = 'Stable' THEN 'blue' WHEN {col} IN ('Watch', 'Adequately Capitalised') THEN 'amber' "
+        f"WHEN {col} IN ('Weak', 'Stressed', 'Under Pressure', 'Worsening', 'Critical') THEN 'red' "
+        "ELSE 'grey' END"
+    )
+
+
+def _below(col: str, green: float, amber: float) -> str:
+    return f"CASE WHEN {col} < {green} THEN 'green' WHEN {col} < {amber} THEN 'amber' ELSE 'red' END"
+
+
+def _at_least(col: str, green: float, amber: float) -> str:
+    return f"CASE WHEN {col} >= {green} THEN 'green' WHEN {col} >= {amber} THEN 'amber' ELSE 'red' END"
+
+
+# The formatted scorecard report table.
+REPORT_SCORECARD_SQL = f"""
+WITH s AS ({scorecard_sql(financial_jobs.KPI_FINANCIALS_SQL)})
+SELECT Bank AS Institution, {_fixed('Revenue_Bn', 2)} AS Revenue,
+  {_fixed('Profit_Margin_Pct', 1, '%')} AS Profit_Margin, {_fixed('NPA_Ratio_Pct', 2, '%')} AS NPA_Ratio,
+  {_fixed('ROE_Pct', 1, '%')} AS ROE, {_fixed('Capital_Ratio_Pct', 1, '%')} AS Capital_Ratio,
+  NPA_Health, Basel_Status, Overall_Rating, CAST(Overall_Health_Score AS VARCHAR) AS Score,
+  {_below('NPA_Ratio_Pct', 2, 4)} AS npa_colour, {_at_least('ROE_Pct', 12, 8)} AS roe_colour,
+  {_at_least('Capital_Ratio_Pct', 15, 10)} AS capital_colour, {_label_colour('Overall_Rating')} AS rating_colour
+FROM s
+"""
+
+# The capital adequacy report table.
+REPORT_CAPITAL_ADEQUACY_SQL = f"""
+WITH s AS ({scorecard_sql(financial_jobs.KPI_FINANCIALS_SQL)}), b AS (
+  SELECT *, Capital_Ratio_Pct - 10.5 AS buffer FROM s
+)
+SELECT Bank AS Institution, {_fixed('Capital_Ratio_Pct', 1, '%')} AS Capital_Ratio, '10.5%' AS Minimum,
+  {_fixed('buffer', 1, '%', sign=True)} AS Buffer, Basel_Status,
+  CASE WHEN Capital_Ratio_Pct >= 15 THEN 'Well above minimum — strong capital position'
+       WHEN Capital_Ratio_Pct >= 12 THEN 'Above minimum — adequate buffer maintained'
+       ELSE 'Meets minimum — limited buffer, monitor closely' END AS Assessment,
+  {_at_least('Capital_Ratio_Pct', 15, 10)} AS capital_colour, {_at_least('buffer', 4, 0)} AS buffer_colour,
+  {_label_colour('Basel_Status')} AS status_colour
+FROM b
+"""
+
+# The asset quality report table.
+REPORT_ASSET_QUALITY_SQL = f"""
+WITH s AS ({scorecard_sql(financial_jobs.KPI_FINANCIALS_SQL)}),
+k AS ({financial_jobs.KPI_FINANCIALS_SQL}),
+t AS (SELECT Bank, arg_max(NPA_Trend, Date) AS NPA_Trend FROM k GROUP BY Bank),
+l AS ({loan_jobs.KPI_LOAN_SUMMARY_SQL})
+SELECT s.Bank AS Institution, {_fixed('s.NPA_Ratio_Pct', 2, '%')} AS NPA_Ratio, s.NPA_Health, t.NPA_Trend,
+  CASE WHEN l.Bank IS NULL THEN '—' ELSE {_fixed('l.Total_Exposure_Mn', 1)} END AS Loan_Exposure,
+  CASE WHEN l.Bank IS NULL THEN '—' ELSE CAST(l.NPA_Count AS VARCHAR) END AS NPA_Loans,
+  s.Portfolio_Health
+FROM s LEFT JOIN t ON s.Bank = t.Bank LEFT JOIN l ON s.Bank = l.Bank
+"""
+
+# The loan portfolio report table.
+REPORT_LOAN_PORTFOLIO_SQL = f"""
+WITH l AS ({loan_jobs.KPI_LOAN_SUMMARY_SQL})
+SELECT Bank AS Institution, format('{{:,}}', Total_Loans) AS Total_Loans,
+  {_fixed('Total_Exposure_Mn', 1)} AS Exposure,
+  CASE WHEN Avg_Loan_Size IS NULL THEN NULL ELSE format('{{:,.0f}}', Avg_Loan_Size) END AS Avg_Loan_Size,
+  {_fixed('Avg_Interest_Rate', 2, '%')} AS Avg_Rate, CAST(NPA_Count AS VARCHAR) AS NPA_Count,
+  {_fixed('NPA_Rate_Pct', 2, '%')} AS NPA_Rate, Portfolio_Health,
+  {_below('NPA_Rate_Pct', 2, 4)} AS rate_colour, {_label_colour('Portfolio_Health')} AS health_colour
+FROM l
+"""
+
+# The executive summary: six portfolio measures against benchmarks.
+REPORT_EXECUTIVE_SUMMARY_SQL = f"""
+WITH p AS ({PORTFOLIO_KPIS_SQL}), r AS (
+  SELECT 'Average NPA Ratio' AS metric, {_fixed('Avg_NPA_Ratio_Pct', 2, '%')} AS value, '< 3.0%' AS benchmark,
+    CASE WHEN Avg_NPA_Ratio_Pct >= 3 THEN 'Watch' ELSE 'Healthy' END AS status FROM p
+  UNION ALL SELECT 'Average Capital Ratio', {_fixed('Avg_Capital_Ratio_Pct', 2, '%')}, '≥ 10.5%',
+    CASE WHEN Avg_Capital_Ratio_Pct >= 10.5 THEN 'Adequate' ELSE 'Below' END FROM p
+  UNION ALL SELECT 'Average ROE', {_fixed('Avg_ROE_Pct', 2, '%')}, '≥ 10.0%',
+    CASE WHEN Avg_ROE_Pct >= 10 THEN 'Adequate' ELSE 'Below' END FROM p
+  UNION ALL SELECT 'Portfolio Health Score', {_fixed('Avg_Health_Score', 1, '/100')}, '≥ 70',
+    CASE WHEN Avg_Health_Score >= 70 THEN 'Strong' ELSE 'Watch' END FROM p
+  UNION ALL SELECT 'Banks Rated Strong', Strong_Banks || ' of ' || Banks, '≥ 3 of ' || Banks,
+    CASE WHEN Strong_Banks >= 3 THEN 'Good' ELSE 'Monitor' END FROM p
+  UNION ALL SELECT 'Banks Under Stress', Weak_Banks || ' of ' || Banks, '0 of ' || Banks,
+    CASE WHEN Weak_Banks > 0 THEN 'Elevated' ELSE 'Clear' END FROM p
+)
+SELECT metric, value, benchmark, status, {_label_colour('status')} AS colour FROM r
+"""

@@ -30,6 +30,11 @@ CASES = [
     (scj.bank_scorecard, scj.BANK_SCORECARD_SQL),
     (scj.portfolio_kpis, scj.PORTFOLIO_KPIS_SQL),
     (scj.rating_distribution, scj.RATING_DISTRIBUTION_SQL),
+    (scj.report_scorecard, scj.REPORT_SCORECARD_SQL),
+    (scj.report_capital_adequacy, scj.REPORT_CAPITAL_ADEQUACY_SQL),
+    (scj.report_asset_quality, scj.REPORT_ASSET_QUALITY_SQL),
+    (scj.report_loan_portfolio, scj.REPORT_LOAN_PORTFOLIO_SQL),
+    (scj.report_executive_summary, scj.REPORT_EXECUTIVE_SUMMARY_SQL),
     (mj.price_indicators, mj.PRICE_INDICATORS_SQL),
     (mj.clean_prices, mj.CLEAN_PRICES_SQL),
     (mj.kpi_stock_performance, mj.KPI_STOCK_PERFORMANCE_SQL),
