@@ -9,6 +9,7 @@ from bankwatch.plans import (
     forecast_jobs as fcj,
     loan_jobs as lj,
     market_jobs as mj,
+    quality_jobs as qj,
     refresh_jobs as rj,
     scenario_jobs as sj,
     scorecard_jobs as scj,
@@ -61,6 +62,8 @@ CASES = [
     (sj.stressed_market_kpis, sj.STRESSED_MARKET_KPIS_SQL),
     (sj.missing_trading_days, sj.MISSING_TRADING_DAYS_SQL),
     (sj.missing_quarters, sj.MISSING_QUARTERS_SQL),
+    (qj.price_feed_quality, qj.PRICE_FEED_QUALITY_SQL),
+    (qj.capital_breaches, qj.CAPITAL_BREACHES_SQL),
     (rj.upsert_share_prices, rj.UPSERT_SHARE_PRICES_SQL),
     (rj.upsert_statements, rj.UPSERT_STATEMENTS_SQL),
     (rj.current_loan_book, rj.CURRENT_LOAN_BOOK_SQL),
