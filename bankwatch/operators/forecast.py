@@ -148,3 +148,18 @@ def earliest_confidence(fc: DataFrame, metric: str = "Revenue_Bn") -> DataFrame:
         )
     )
     return first.select("Bank", F.col("_r.Period").alias("Period"), F.col("_r.Confidence").alias("Confidence"))
+
+
+def forecast_pivot(fc: DataFrame) -> DataFrame:
+    """Metric and Period down, one column per bank: the forecast values side by side.
+
+    The bank columns come from the data (one per distinct bank, at most
+    ``spark.sql.pivotMaxValues``); the long ``forecasts`` table is the form to
+    use beyond that. Values are stored rounded to 3 places already.
+    """
+    return (
+        fc.groupBy("Metric", "Period")
+        .pivot("Bank")
+        .agg(F.first("Forecast_Value"))
+        .orderBy("Metric", "Period")
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bankwatch.functions import rules
 from bankwatch.functions.formatting import fixed, grouped
+from bankwatch.functions.rounding import round_even
 
 
 def portfolio_kpis(scorecard: DataFrame) -> DataFrame:
@@ -164,3 +165,29 @@ def loan_portfolio_table(loan_kpis: DataFrame) -> DataFrame:
         rules.colour_below(F.col("NPA_Rate_Pct"), 2, 4).alias("rate_colour"),
         rules.label_colour(F.col("Portfolio_Health")).alias("health_colour"),
     )
+
+
+def revenue_outlook_table(revenue: DataFrame) -> DataFrame:
+    """One row per bank, one column per forecast period, and the bank's confidence.
+
+    ``revenue`` holds one metric's Bank, Period, Forecast_Value and Confidence.
+    Values are rounded to 2 places and printed with 2 decimals; the confidence
+    is that of the bank's earliest forecast period. The period columns come
+    from the data: the forecast horizon times the distinct last quarters.
+    """
+    conf = revenue.groupBy("Bank").agg(F.min_by("Confidence", "Period").alias("Confidence"))
+    wide = (
+        revenue.withColumn("_v", fixed(round_even(F.col("Forecast_Value"), 2), 2))
+        .groupBy("Bank")
+        .pivot("Period")
+        .agg(F.first("_v"))
+    )
+    periods = [c for c in wide.columns if c != "Bank"]
+    confidence = F.col("Confidence")
+    colour = F.when(confidence == "High", "green").when(confidence == "Medium", "amber").otherwise("red")
+    return wide.join(conf, "Bank").select(
+        F.col("Bank").alias("Institution"),
+        *[F.col(f"`{p}`") for p in periods],
+        confidence.alias("Confidence"),
+        colour.alias("confidence_colour"),
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankwatch.operators import dashboard as db
 from bankwatch.operators import forecast as fc
+from bankwatch.operators import reports
 from bankwatch.plans import financial_jobs, loan_jobs
 from bankwatch.sources.store import TableStore
 
@@ -39,6 +40,16 @@ def lookup_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.earliest_confidence(forecasts_frame(spark, data_dir))
 
 
+def forecast_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and NPA forecasts as Period-by-Bank matrices, one block per metric."""
+    return fc.forecast_pivot(forecasts_frame(spark, data_dir))
+
+
+def report_revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue outlook report table: banks down, forecast periods across."""
+    return reports.revenue_outlook_table(fc.select_metric(forecasts_frame(spark, data_dir), "Revenue_Bn"))
+
+
 def performance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     kpis = financial_jobs.kpi_financials_frame(spark, data_dir)
     return db.performance_trend(kpis, fc.forecasts(kpis))
@@ -180,3 +191,25 @@ SELECT Bank, Loan_Type, Region,
   CAST(coalesce(sum(Is_NPA), 0) AS BIGINT) AS npa_count
 FROM c GROUP BY ROLLUP (Bank, Loan_Type, Region)
 """
+
+# Forecast values side by side: Metric and Period down, one column per bank.
+FORECAST_PIVOT_SQL = f"""
+WITH f AS ({FORECASTS_SQL})
+SELECT * FROM (PIVOT (SELECT Metric, Period, Bank, Forecast_Value FROM f) ON Bank
+  USING first(Forecast_Value) GROUP BY Metric, Period)
+ORDER BY Metric, Period
+"""
+
+# Revenue outlook report: 2-place forecast per period and the earliest period's confidence.
+REPORT_REVENUE_OUTLOOK_SQL = f"""
+WITH f AS ({FORECASTS_SQL}), r AS (
+  SELECT Bank, Period, format('{{:.2f}}', round_even(Forecast_Value * 100, 0) / 100) AS v, Confidence
+  FROM f WHERE Metric = 'Revenue_Bn'
+), c AS (
+  SELECT Bank, arg_min(Confidence, Period) AS Confidence FROM r GROUP BY Bank
+)
+SELECT w.* RENAME (Bank AS Institution), c.Confidence,
+  CASE c.Confidence WHEN 'High' THEN 'green' WHEN 'Medium' THEN 'amber' ELSE 'red' END AS confidence_colour
+FROM (PIVOT (SELECT Bank, Period, v FROM r) ON Period USING first(v) GROUP BY Bank) w
+JOIN c ON w.Bank = c.Bank
+"""

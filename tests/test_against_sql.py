@@ -46,6 +46,8 @@ CASES = [
     (fcj.fit_quadratic_trend, fcj.FIT_QUADRATIC_TREND_SQL),
     (fcj.select_metric_forecast, fcj.SELECT_METRIC_FORECAST_SQL),
     (fcj.lookup_confidence, fcj.LOOKUP_CONFIDENCE_SQL),
+    (fcj.forecast_pivot, fcj.FORECAST_PIVOT_SQL),
+    (fcj.report_revenue_outlook, fcj.REPORT_REVENUE_OUTLOOK_SQL),
     (fcj.performance_trend, fcj.PERFORMANCE_TREND_SQL),
     (fcj.npa_history, fcj.NPA_HISTORY_SQL),
     (fcj.npa_by_segment, fcj.NPA_BY_SEGMENT_SQL),
