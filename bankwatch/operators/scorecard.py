@@ -38,6 +38,18 @@ SCORECARD_COLUMNS = [
 ]
 
 
+# Headline columns of the printed scorecard.
+BRIEF_COLUMNS = [
+    "Bank",
+    "Revenue_Bn",
+    "Profit_Margin_Pct",
+    "NPA_Ratio_Pct",
+    "ROE_Pct",
+    "Overall_Health_Score",
+    "Overall_Rating",
+]
+
+
 def latest_snapshot(
     kpis: DataFrame,
     columns: Sequence[str] = SNAPSHOT_COLUMNS,
@@ -83,3 +95,8 @@ def bank_scorecard(kpis: DataFrame, loan_kpis: DataFrame) -> DataFrame:
 def rank_scorecard(scorecard: DataFrame) -> DataFrame:
     """Highest score first; ties by bank name."""
     return scorecard.orderBy(F.desc("Overall_Health_Score"), F.asc("Bank"))
+
+
+def scorecard_brief(scorecard: DataFrame) -> DataFrame:
+    """The headline columns of the scorecard, highest score first."""
+    return rank_scorecard(scorecard.select(*BRIEF_COLUMNS))

@@ -29,6 +29,10 @@ def bank_scorecard(spark: SparkSession, data_dir: str, store: TableStore | None
     return sc.rank_scorecard(stored)
 
 
+def scorecard_brief(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sc.scorecard_brief(bank_scorecard_frame(spark, data_dir))
+
+
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.portfolio_kpis(bank_scorecard_frame(spark, data_dir))
 
@@ -212,3 +216,9 @@ WITH p AS ({PORTFOLIO_KPIS_SQL}), r AS (
 )
 SELECT metric, value, benchmark, status, {_label_colour('status')} AS colour FROM r
 """
+
+# Headline scorecard columns.
+SCORECARD_BRIEF_SQL = f"""
+WITH s AS ({BANK_SCORECARD_SQL})
+SELECT Bank, Revenue_Bn, Profit_Margin_Pct, NPA_Ratio_Pct, ROE_Pct, Overall_Health_Score, Overall_Rating FROM s
+"""

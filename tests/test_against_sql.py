@@ -29,6 +29,7 @@ CASES = [
     (lj.loan_type_breakdown, lj.LOAN_TYPE_BREAKDOWN_SQL),
     (lj.npa_flag, lj.NPA_FLAG_SQL),
     (scj.bank_scorecard, scj.BANK_SCORECARD_SQL),
+    (scj.scorecard_brief, scj.SCORECARD_BRIEF_SQL),
     (scj.portfolio_kpis, scj.PORTFOLIO_KPIS_SQL),
     (scj.rating_distribution, scj.RATING_DISTRIBUTION_SQL),
     (scj.report_scorecard, scj.REPORT_SCORECARD_SQL),
