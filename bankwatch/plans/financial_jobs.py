@@ -21,10 +21,12 @@ def _store(spark: SparkSession, store: TableStore | None) -> TableStore:
 
 
 def clean_financials_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned quarterly statements, not stored."""
     return fin.clean_financials(raw.quarterly_statements(spark, data_dir))
 
 
 def kpi_financials_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarterly KPI table, not stored."""
     return fin.kpi_financials(clean_financials_frame(spark, data_dir))
 
 
@@ -73,6 +75,7 @@ def latest_quarter_of(financials: DataFrame, independent_max: bool = False) -> D
 
 
 def latest_quarter(spark: SparkSession, data_dir: str, independent_max: bool = False) -> DataFrame:
+    """Each bank's most recent quarter of cleaned financials with its headline measures."""
     return latest_quarter_of(clean_financials_frame(spark, data_dir), independent_max)
 
 
@@ -96,6 +99,7 @@ def latest_year_of(kpis: DataFrame) -> DataFrame:
 
 
 def latest_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly KPIs of every bank in the latest year present anywhere in the data."""
     return latest_year_of(kpi_financials_frame(spark, data_dir))
 
 

@@ -18,6 +18,7 @@ from bankwatch.sources.store import TableStore
 
 
 def forecasts_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-quarter trend forecasts of revenue and NPA ratio per bank, not stored."""
     return fc.forecasts(financial_jobs.kpi_financials_frame(spark, data_dir))
 
 
@@ -28,15 +29,18 @@ def forecasts(spark: SparkSession, data_dir: str, store: TableStore | None = Non
 
 
 def fit_quadratic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares quadratic coefficients and in-sample error of every (bank, metric) series."""
     kpis = financial_jobs.kpi_financials_frame(spark, data_dir)
     return fc.fit_quadratic_trend(fc.metric_series(kpis)).select(*fc.MODEL_COLUMNS)
 
 
 def select_metric_forecast(spark: SparkSession, data_dir: str, metric: str = "Revenue_Bn") -> DataFrame:
+    """One metric's forecast rows per bank: bank, period, value and confidence."""
     return fc.select_metric(forecasts_frame(spark, data_dir), metric)
 
 
 def lookup_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bank's revenue forecast confidence, from its earliest forecast period."""
     return fc.earliest_confidence(forecasts_frame(spark, data_dir))
 
 
@@ -51,23 +55,28 @@ def report_revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def performance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly revenue, margin and cost-to-income per bank, then the revenue forecast."""
     kpis = financial_jobs.kpi_financials_frame(spark, data_dir)
     return db.performance_trend(kpis, fc.forecasts(kpis))
 
 
 def npa_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NPA ratio per bank and quarter with the bank's peak quarters marked."""
     return db.npa_history(financial_jobs.kpi_financials_frame(spark, data_dir))
 
 
 def npa_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NPA rate of the cleaned loan book by loan type and by region."""
     return db.npa_by_segment(loan_jobs.clean_loans_frame(spark, data_dir))
 
 
 def portfolio_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan count, exposure and exposure share by loan type, region and status."""
     return db.portfolio_mix(loan_jobs.clean_loans_frame(spark, data_dir))
 
 
 def loan_drilldown(spark: SparkSession, data_dir: str, banks: Sequence[str] | None = None) -> DataFrame:
+    """Loan totals by bank, loan type and region with subtotals, for all or the selected banks."""
     return db.loan_drilldown(loan_jobs.clean_loans_frame(spark, data_dir), banks)
 
 

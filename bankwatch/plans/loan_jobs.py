@@ -20,6 +20,7 @@ def _store(spark: SparkSession, store: TableStore | None) -> TableStore:
 
 
 def clean_loans_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned loan table, not stored."""
     return ln.clean_loans(raw.loan_book(spark, data_dir))
 
 
@@ -29,6 +30,7 @@ def clean_loans(spark: SparkSession, data_dir: str, store: TableStore | None = N
 
 
 def kpi_loan_summary_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan-book KPIs per bank over the cleaned loans, not stored."""
     return ln.kpi_loan_summary(clean_loans_frame(spark, data_dir))
 
 
@@ -47,24 +49,29 @@ def kpi_loan_by_type(spark: SparkSession, data_dir: str, store: TableStore | Non
 
 
 def loan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the cleaned loans per bank: count, exposure, mean rate, NPA share and count."""
     return ln.loan_summary(clean_loans_frame(spark, data_dir)).orderBy("Bank")
 
 
 def loan_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan count, exposure and NPA rate per loan type across all banks, largest exposure first."""
     return ln.loan_type_breakdown(clean_loans_frame(spark, data_dir)).orderBy(
         F.desc("exposure_Mn"), "Loan_Type"
     )
 
 
 def npa_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The NPA flag derived from each loan's status beside the flag the source supplied."""
     return ln.npa_flag_check(raw.loan_book(spark, data_dir))
 
 
 def approx_loan_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of loan amount per bank and loan type."""
     return ln.loan_size_percentiles(clean_loans_frame(spark, data_dir))
 
 
 def current_loan_book_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest version of each loan, not stored."""
     return ln.current_loans(raw.loan_book(spark, data_dir))
 
 

@@ -22,10 +22,12 @@ def _store(spark: SparkSession, store: TableStore | None) -> TableStore:
 
 
 def price_indicators_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest price records with volatility, moving averages and risk flag, not stored."""
     return mk.price_indicators(raw.share_prices(spark, data_dir))
 
 
 def clean_prices_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned daily price table, not stored."""
     return mk.clean_prices(price_indicators_frame(spark, data_dir))
 
 
@@ -46,14 +48,17 @@ def kpi_stock_performance(spark: SparkSession, data_dir: str, store: TableStore
 
 
 def stock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the cleaned prices per bank and ticker: days, close range, means."""
     return mk.stock_summary(clean_prices_frame(spark, data_dir)).orderBy("Bank", "Ticker")
 
 
 def distinct_banks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Banks of the cleaned prices with the number of calendar years each has prices in."""
     return mk.distinct_banks(clean_prices_frame(spark, data_dir))
 
 
 def compound_price_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bank's price path rebuilt by compounding its daily returns from the first close."""
     return mk.compound_price_path(mk.latest_prices(raw.share_prices(spark, data_dir)))
 
 

@@ -13,10 +13,12 @@ from bankwatch.sources import raw
 
 
 def price_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery profile of the share-price feed per bank: records, days, repeats, corrections, late records."""
     return quality.price_feed_quality(raw.share_prices(spark, data_dir))
 
 
 def capital_breaches(spark: SparkSession, data_dir: str, minimum: float = 10.5) -> DataFrame:
+    """Latest filings whose capital ratio as filed is below the 10.5% minimum, with the shortfall."""
     return quality.capital_breaches(raw.quarterly_statements(spark, data_dir), minimum)
 
 

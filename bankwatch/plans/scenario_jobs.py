@@ -19,39 +19,47 @@ from bankwatch.sources import raw
 
 
 def business_day_spine(spark: SparkSession, data_dir: str, start=sc.DEFAULT_START, end=sc.DEFAULT_END) -> DataFrame:
+    """Every Monday-to-Friday date in [start, end] for every registered bank."""
     return sc.business_day_spine(raw.banks(spark, data_dir), start, end)
 
 
 def quarter_end_spine(spark: SparkSession, data_dir: str, start=sc.DEFAULT_START, end=sc.DEFAULT_END) -> DataFrame:
+    """Every quarter end in [start, end] for every registered bank, numbered from 0."""
     return sc.quarter_end_spine(raw.banks(spark, data_dir), start, end)
 
 
 def growth_baseline_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned quarterly revenue per bank over the default quarter-end calendar."""
     spine = sc.quarter_end_spine(raw.banks(spark, data_dir))
     return sc.growth_baseline(spine, raw.revenue_plans(spark, data_dir))
 
 
 def growth_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned quarterly revenue per bank, compounding each plan's annual growth."""
     return growth_baseline_frame(spark, data_dir)
 
 
 def derive_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned statement lines (cost, income, ratios, floors) from planned revenue."""
     return sc.derive_statement(growth_baseline_frame(spark, data_dir), raw.revenue_plans(spark, data_dir))
 
 
 def apply_return_shocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every latest price record under every return-shock scenario, shocks added to its return."""
     feed = raw.share_prices(spark, data_dir)
     prices = mk.latest_prices(feed)
     return sc.apply_return_shocks(prices, raw.return_shocks(spark, data_dir), span=feed.select("Date"))
 
 
 def apply_quarter_stress_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned statements under every quarter-stress scenario."""
     return sc.apply_quarter_stress(
         financial_jobs.clean_financials_frame(spark, data_dir), raw.quarter_stress(spark, data_dir)
     )
 
 
 def apply_quarter_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned statements under every scenario, income and NPA ratio scaled in its quarters."""
     return apply_quarter_stress_frame(spark, data_dir)
 
 
@@ -94,14 +102,17 @@ def stressed_market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compound_price_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bank's price path rebuilt by compounding its daily returns from the first close."""
     return market_jobs.compound_price_path(spark, data_dir)
 
 
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekdays in each listed bank's period with no price record in the feed."""
     return val.missing_trading_days(raw.banks(spark, data_dir), raw.share_prices(spark, data_dir))
 
 
 def missing_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarters missing inside each bank's run of filed statements."""
     return val.missing_quarters(raw.quarterly_statements(spark, data_dir))
 
 

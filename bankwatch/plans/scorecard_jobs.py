@@ -17,6 +17,7 @@ from bankwatch.sources.store import TableStore
 
 
 def bank_scorecard_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The composite health scorecard, not stored."""
     kpis = financial_jobs.kpi_financials_frame(spark, data_dir)
     loans = loan_jobs.kpi_loan_summary_frame(spark, data_dir)
     return sc.bank_scorecard(kpis, loans)
@@ -30,36 +31,44 @@ def bank_scorecard(spark: SparkSession, data_dir: str, store: TableStore | None
 
 
 def scorecard_brief(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard's headline columns, highest score first."""
     return sc.scorecard_brief(bank_scorecard_frame(spark, data_dir))
 
 
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portfolio-wide means of NPA ratio, capital ratio, ROE and score, and strong and weak bank counts."""
     return reports.portfolio_kpis(bank_scorecard_frame(spark, data_dir))
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and share of banks per overall rating."""
     return reports.rating_distribution(bank_scorecard_frame(spark, data_dir))
 
 
 def report_executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six portfolio measures tested against benchmarks, with status and colour."""
     return reports.executive_summary(reports.portfolio_kpis(bank_scorecard_frame(spark, data_dir)))
 
 
 def report_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Formatted scorecard report table with colours."""
     return reports.scorecard_table(bank_scorecard_frame(spark, data_dir))
 
 
 def report_capital_adequacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capital ratio against the 10.5% minimum per bank, with buffer, status and assessment."""
     return reports.capital_adequacy_table(bank_scorecard_frame(spark, data_dir))
 
 
 def report_asset_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NPA ratio, health and trend per bank beside loan exposure and NPA loan count."""
     kpis = financial_jobs.kpi_financials_frame(spark, data_dir)
     loans = loan_jobs.kpi_loan_summary_frame(spark, data_dir)
     return reports.asset_quality_table(sc.bank_scorecard(kpis, loans), loans, kpis)
 
 
 def report_loan_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loan KPI columns per bank, formatted, with colours."""
     return reports.loan_portfolio_table(loan_jobs.kpi_loan_summary_frame(spark, data_dir))
 
 
