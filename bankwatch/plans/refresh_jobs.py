@@ -13,7 +13,7 @@ from bankwatch.operators import loans as ln
 from bankwatch.operators import market as mk
 from bankwatch.operators import scorecard as score
 from bankwatch.operators.merge import hash_bucket, merge_latest, year_of
-from bankwatch.plans import financial_jobs
+from bankwatch.plans import financial_jobs, forecast_jobs, loan_jobs, market_jobs, scorecard_jobs
 from bankwatch.schemas import QUARTERLY_STATEMENTS
 from bankwatch.sources import raw
 from bankwatch.sources.store import TableStore, read_csv, write_csv
@@ -189,3 +189,37 @@ FROM c GROUP BY Bank
 
 # Statements read back from CSV: the statements as stored.
 CSV_ROUND_TRIP_SQL = "SELECT * FROM quarterly_statements"
+
+
+def _count_sql(parts: list[tuple[str, str]], kind: bool) -> str:
+    tag = ", 'table' AS kind" if kind else ""
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS name{tag}, CAST(count(*) AS BIGINT) AS n FROM ({sql}) t" for name, sql in parts
+    )
+
+
+# The cleaning jobs' tables with their row counts, and the summary view.
+LOAD_AUDIT_SQL = _count_sql(
+    [
+        ("stock_prices", market_jobs.CLEAN_PRICES_SQL),
+        ("quarterly_financials", financial_jobs.CLEAN_FINANCIALS_SQL),
+        ("loan_portfolio", loan_jobs.CLEAN_LOANS_SQL),
+    ],
+    kind=True,
+) + "\nUNION ALL\nSELECT 'bank_summary', 'view', CAST(NULL AS BIGINT)"
+
+# Every stored table of the nightly refresh with the row count of the job that writes it.
+NIGHTLY_REFRESH_SQL = _count_sql(
+    [
+        ("stock_prices", market_jobs.CLEAN_PRICES_SQL),
+        ("quarterly_financials", financial_jobs.CLEAN_FINANCIALS_SQL),
+        ("loan_portfolio", loan_jobs.CLEAN_LOANS_SQL),
+        ("kpi_financials", financial_jobs.KPI_FINANCIALS_SQL),
+        ("kpi_stock_performance", market_jobs.KPI_STOCK_PERFORMANCE_SQL),
+        ("kpi_loan_summary", loan_jobs.KPI_LOAN_SUMMARY_SQL),
+        ("kpi_loan_by_type", loan_jobs.KPI_LOAN_BY_TYPE_SQL),
+        ("bank_scorecard", scorecard_jobs.BANK_SCORECARD_SQL),
+        ("forecasts", forecast_jobs.FORECASTS_SQL),
+    ],
+    kind=False,
+)

@@ -74,6 +74,8 @@ CASES = [
     (rj.loan_status_stream, rj.LOAN_STATUS_STREAM_SQL),
     (rj.incremental_kpi_refresh, fj.KPI_FINANCIALS_SQL),
     (rj.csv_round_trip, rj.CSV_ROUND_TRIP_SQL),
+    (rj.load_audit, rj.LOAD_AUDIT_SQL),
+    (rj.nightly_refresh, rj.NIGHTLY_REFRESH_SQL),
 ]
 
 
