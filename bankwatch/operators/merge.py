@@ -70,7 +70,9 @@ def merge_latest(
         _write(incoming, path, dynamic=False)
     else:
         store.checkpoint_dir()
-        touched = [r[0] for r in incoming.select(PART).distinct().collect()]
+        # The partition is a function of the key, so the raw batch's key columns
+        # name the touched partitions without choosing records first.
+        touched = [r[0] for r in batch.select(partition().alias(PART)).distinct().collect()]
         current = spark.read.parquet(path).where(F.col(PART).isin(touched))
         both = current.select(*cols, PART).unionByName(incoming)
         merged = latest_record(both, keys, version).checkpoint(eager=True)
