@@ -1,6 +1,7 @@
-"""Data-quality views of the raw feeds: delivery problems and hidden breaches.
+"""Data-quality views of the raw feeds: delivery problems, hidden breaches
+and statements that contradict themselves.
 
-Both views are chains of grouped aggregates, so repeated deliveries of one
+Each view is a chain of grouped aggregates, so repeated deliveries of one
 record collapse map-side before any shuffle.
 """
 
@@ -55,3 +56,32 @@ def capital_breaches(statements: DataFrame, minimum: float = 10.5) -> DataFrame:
         F.col("Capital_Ratio_Pct"),
         round_even(F.lit(float(minimum)) - F.col("Capital_Ratio_Pct"), 2).alias("Shortfall_Pct"),
     )
+
+
+def statement_consistency(statements: DataFrame, tolerance: float = 0.5) -> DataFrame:
+    """Latest filings whose Cost_to_Income disagrees with Operating_Cost_Bn / Revenue_Bn.
+
+    The implied ratio is ``Operating_Cost_Bn / Revenue_Bn * 100``; a filing is
+    listed when it differs from the stated Cost_to_Income by more than
+    ``tolerance`` percentage points (the default leaves room for the stated
+    figures' own rounding). Filings missing any of the three figures, or with
+    zero revenue, cannot be checked and are not listed. Implied ratio and gap
+    are shown rounded to 2 places; the test uses the unrounded gap.
+    """
+    latest = latest_filings(statements)
+    revenue = nan_to_null(F.col("Revenue_Bn"))
+    cost = nan_to_null(F.col("Operating_Cost_Bn"))
+    stated = nan_to_null(F.col("Cost_to_Income"))
+    implied = F.try_divide(cost, revenue) * F.lit(100.0)
+    gap = stated - implied
+    checked = latest.withColumns({"_implied": implied, "_gap": gap})
+    return checked.where(F.abs(F.col("_gap")) > F.lit(float(tolerance))).select(
+        "Bank",
+        "Quarter",
+        "Date",
+        "Revenue_Bn",
+        "Operating_Cost_Bn",
+        "Cost_to_Income",
+        round_even(F.col("_implied"), 2).alias("Implied_Cost_to_Income"),
+        round_even(F.col("_gap"), 2).alias("Gap_Pct_Points"),
+    )

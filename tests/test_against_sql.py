@@ -67,6 +67,7 @@ CASES = [
     (sj.missing_quarters, sj.MISSING_QUARTERS_SQL),
     (qj.price_feed_quality, qj.PRICE_FEED_QUALITY_SQL),
     (qj.capital_breaches, qj.CAPITAL_BREACHES_SQL),
+    (qj.statement_consistency, qj.STATEMENT_CONSISTENCY_SQL),
     (rj.upsert_share_prices, rj.UPSERT_SHARE_PRICES_SQL),
     (rj.upsert_statements, rj.UPSERT_STATEMENTS_SQL),
     (rj.current_loan_book, rj.CURRENT_LOAN_BOOK_SQL),

@@ -237,3 +237,23 @@ def test_falling_trend_floors_value_and_lower_bound(spark):
     kpis = series_df(spark, [10 - t * t * 0.1 for t in range(12)])
     rows = fc.forecasts(kpis).where("Metric = 'Revenue_Bn'").collect()
     assert all(r.Forecast_Value == 0.0 and r.Lower_Bound == 0.0 and r.Upper_Bound < 0 for r in rows)
+
+
+def test_statement_consistency_flags_only_checkable_disagreements(spark):
+    from bankwatch.operators import quality
+
+    later = TS + dt.timedelta(days=30)
+    rows = [
+        statement("2020-Q1", rev=5.0, cost=3.0, cti=60.0),
+        statement("2020-Q2", rev=5.0, cost=3.0, cti=70.0),
+        statement("2020-Q3", rev=5.0, cost=3.0, cti=70.0),
+        statement("2020-Q3", rev=5.0, cost=3.5, cti=70.0, filed=later),
+        statement("2020-Q4", rev=0.0, cost=3.0, cti=60.0),
+        statement("2021-Q1", rev=float("nan"), cost=3.0, cti=10.0),
+        statement("2021-Q2", rev=5.0, cost=None, cti=10.0),
+        statement("2021-Q3", rev=4.0, cost=2.0, cti=50.5),
+        statement("2021-Q4", rev=4.0, cost=2.0, cti=49.25),
+    ]
+    out = quality.statement_consistency(spark.createDataFrame(rows, QUARTERLY_STATEMENTS)).collect()
+    got = {r.Quarter: (r.Implied_Cost_to_Income, r.Gap_Pct_Points) for r in out}
+    assert got == {"2020-Q2": (60.0, 10.0), "2021-Q4": (50.0, -0.75)}
