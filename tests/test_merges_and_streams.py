@@ -85,3 +85,22 @@ def test_incremental_kpis_follow_restatements(spark, data_root):
     by_time.where(F.col("_late")).drop("_late").coalesce(1).write.parquet(f"{scratch}/land/b")
     out = feeds.incremental_kpi_refresh(spark, f"{scratch}/land/*", store, checkpoint=ckpt)
     assert_same_rows(spark_rows(out), spark_rows(fin.kpi_financials(fin.clean_financials(stmts))))
+
+
+def test_price_stream_restart_with_resent_records(spark, data_root):
+    feed = raw.share_prices(spark, os.path.join(data_root, "odd"))
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = f"{scratch}/landing"
+    parts = batches_of(feed, 3)
+    parts[0].coalesce(1).write.parquet(f"{landing}/b0")
+    store = TableStore(spark, f"{scratch}/store")
+    ckpt = f"{scratch}/ckpt"
+    feeds.price_feed_stream(spark, f"{landing}/*", store, checkpoint=ckpt)
+    parts[1].coalesce(1).write.parquet(f"{landing}/b1")
+    parts[2].coalesce(1).write.parquet(f"{landing}/b2")
+    # Re-sent copies of the first delivery arrive after everything else.
+    parts[0].coalesce(1).write.parquet(f"{landing}/b3")
+    out = feeds.price_feed_stream(spark, f"{landing}/*", store, checkpoint=ckpt)
+    out = feeds.price_feed_stream(spark, f"{landing}/*", store, checkpoint=ckpt)
+    expected = spark_rows(latest_record(feed, ["Bank", "Date"], "Received_At"))
+    assert_same_rows(spark_rows(out), expected)
