@@ -30,8 +30,14 @@ from bankwatch.schemas import LOAN_BOOK, QUARTERLY_STATEMENTS, SHARE_PRICES
 from bankwatch.sources.store import TableStore
 
 
-def _source(spark: SparkSession, schema, source_dir: str, glob: str | None, max_files: int) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+def _source(spark: SparkSession, schema, source_dir: str, glob: str | None, max_files: int | None) -> DataFrame:
+    # Every micro-batch is a keyed merge that rewrites the partitions it
+    # touches, so by default a batch takes every file landed since the last
+    # one: a backlog costs one merge, not one per file. ``max_files`` bounds a
+    # batch when a backlog is larger than one merge should handle.
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(source_dir)
@@ -62,7 +68,7 @@ def price_feed_stream(
     store: TableStore | None = None,
     checkpoint: str | None = None,
     glob: str | None = None,
-    max_files: int = 1,
+    max_files: int | None = None,
     available_now: bool = True,
 ) -> DataFrame:
     """Ingest the share-price feed into the latest-record price table.
@@ -133,7 +139,7 @@ def loan_status_stream(
     store: TableStore | None = None,
     checkpoint: str | None = None,
     glob: str | None = None,
-    max_files: int = 1,
+    max_files: int | None = None,
     available_now: bool = True,
 ) -> DataFrame:
     """Apply loan record versions to the current book and keep per-bank NPA counts."""
@@ -177,7 +183,7 @@ def incremental_kpi_refresh(
     store: TableStore | None = None,
     checkpoint: str | None = None,
     glob: str | None = None,
-    max_files: int = 1,
+    max_files: int | None = None,
     available_now: bool = True,
 ) -> DataFrame:
     """Keep the live quarterly KPI table current as filings arrive; returns its rows."""

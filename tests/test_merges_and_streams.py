@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from bankwatch.operators.merge import hash_bucket, merge_latest, year_of
@@ -87,7 +88,8 @@ def test_incremental_kpis_follow_restatements(spark, data_root):
     assert_same_rows(spark_rows(out), spark_rows(fin.kpi_financials(fin.clean_financials(stmts))))
 
 
-def test_price_stream_restart_with_resent_records(spark, data_root):
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_price_stream_restart_with_resent_records(spark, data_root, max_files):
     feed = raw.share_prices(spark, os.path.join(data_root, "odd"))
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing = f"{scratch}/landing"
@@ -95,12 +97,12 @@ def test_price_stream_restart_with_resent_records(spark, data_root):
     parts[0].coalesce(1).write.parquet(f"{landing}/b0")
     store = TableStore(spark, f"{scratch}/store")
     ckpt = f"{scratch}/ckpt"
-    feeds.price_feed_stream(spark, f"{landing}/*", store, checkpoint=ckpt)
+    feeds.price_feed_stream(spark, f"{landing}/*", store, checkpoint=ckpt, max_files=max_files)
     parts[1].coalesce(1).write.parquet(f"{landing}/b1")
     parts[2].coalesce(1).write.parquet(f"{landing}/b2")
     # Re-sent copies of the first delivery arrive after everything else.
     parts[0].coalesce(1).write.parquet(f"{landing}/b3")
-    out = feeds.price_feed_stream(spark, f"{landing}/*", store, checkpoint=ckpt)
-    out = feeds.price_feed_stream(spark, f"{landing}/*", store, checkpoint=ckpt)
+    out = feeds.price_feed_stream(spark, f"{landing}/*", store, checkpoint=ckpt, max_files=max_files)
+    out = feeds.price_feed_stream(spark, f"{landing}/*", store, checkpoint=ckpt, max_files=max_files)
     expected = spark_rows(latest_record(feed, ["Bank", "Date"], "Received_At"))
     assert_same_rows(spark_rows(out), expected)
