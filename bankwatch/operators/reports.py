@@ -31,6 +31,8 @@ def portfolio_kpis(scorecard: DataFrame) -> DataFrame:
 def rating_distribution(scorecard: DataFrame) -> DataFrame:
     """Banks per rating and their share of all scorecard banks."""
     counts = scorecard.groupBy("Overall_Rating").agg(F.count(F.lit(1)).cast("long").alias("n"))
+    # The window spans the grouped counts, one row per rating label, so the
+    # single partition it needs holds at most a handful of rows.
     total = F.sum("n").over(Window.partitionBy())
     return counts.withColumn("share", F.col("n") / total)
 
