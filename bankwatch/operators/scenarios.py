@@ -131,10 +131,17 @@ def apply_return_shocks(prices: DataFrame, shocks: DataFrame, span: DataFrame |
     )
 
 
-def scenario_quarters(stress: DataFrame, financials: DataFrame) -> DataFrame:
-    """Each scenario's multipliers for every quarter in the span of ``financials``, 1 where none."""
-    idx = quarter_index(F.col("Year"), F.col("Quarter"))
-    span = financials.agg(F.struct(F.min(idx).alias("lo"), F.max(idx).alias("hi"))).scalar()
+def scenario_quarters(stress: DataFrame, financials: DataFrame, span: DataFrame | None = None) -> DataFrame:
+    """Each scenario's multipliers for every quarter in the span, 1 where none.
+
+    The span is that of ``financials`` (its Year and Quarter), or of the
+    ``Date`` column of ``span`` when given.
+    """
+    if span is None:
+        source, idx = financials, quarter_index(F.col("Year"), F.col("Quarter"))
+    else:
+        source, idx = span, quarter_index(F.year("Date"), F.quarter("Date"))
+    span = source.agg(F.struct(F.min(idx).alias("lo"), F.max(idx).alias("hi"))).scalar()
     lo, hi = span.getField("lo"), span.getField("hi")
     scenarios = stress.select("Scenario").distinct()
     cal = scenarios.select("Scenario", F.explode(F.sequence(lo, hi)).alias("_q")).select(
@@ -169,13 +176,17 @@ STRESSED_COLUMNS = [
 ]
 
 
-def apply_quarter_stress(financials: DataFrame, stress: DataFrame) -> DataFrame:
+def apply_quarter_stress(financials: DataFrame, stress: DataFrame, span: DataFrame | None = None) -> DataFrame:
     """Every cleaned statement under every scenario, income and NPA scaled in its quarters.
 
     Margin and NPA health are recomputed by the cleaning rules; no clamping is
     applied again. Quarters a scenario does not name keep their values.
+    ``span`` is any frame whose ``Date`` column covers the statements' dates;
+    the raw filings' dates give the bounds from one column scan instead of
+    choosing the latest filings a second time. The calendar is inner-joined
+    to the statements, so a wider span yields the same rows.
     """
-    quarters = scenario_quarters(stress, financials)
+    quarters = scenario_quarters(stress, financials, span)
     joined = financials.join(quarters, ["Year", "Quarter"], "inner")
     hit = F.col("_hit")
     income = F.when(hit, F.col("Net_Income_Bn") * F.col("Income_Mult")).otherwise(F.col("Net_Income_Bn"))

@@ -54,7 +54,9 @@ def apply_return_shocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_quarter_stress_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned statements under every quarter-stress scenario."""
     return sc.apply_quarter_stress(
-        financial_jobs.clean_financials_frame(spark, data_dir), raw.quarter_stress(spark, data_dir)
+        financial_jobs.clean_financials_frame(spark, data_dir),
+        raw.quarter_stress(spark, data_dir),
+        span=raw.quarterly_statements(spark, data_dir).select("Date"),
     )
 
 
@@ -72,7 +74,8 @@ def stress_test_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("Overall_Health_Score").alias("Baseline_Score"),
         F.col("Overall_Rating").alias("Baseline_Rating"),
     )
-    stressed = sc.apply_quarter_stress(clean, raw.quarter_stress(spark, data_dir))
+    span = raw.quarterly_statements(spark, data_dir).select("Date")
+    stressed = sc.apply_quarter_stress(clean, raw.quarter_stress(spark, data_dir), span=span)
     kpis = fin.kpi_financials(stressed, partition_by=("Scenario", "Bank"))
     snap = score.latest_snapshot(kpis, keys=("Scenario", "Bank"))
     scored = score.score_banks(snap, loans, keys=("Scenario", "Bank"))

@@ -257,3 +257,21 @@ def test_statement_consistency_flags_only_checkable_disagreements(spark):
     out = quality.statement_consistency(spark.createDataFrame(rows, QUARTERLY_STATEMENTS)).collect()
     got = {r.Quarter: (r.Implied_Cost_to_Income, r.Gap_Pct_Points) for r in out}
     assert got == {"2020-Q2": (60.0, 10.0), "2021-Q4": (50.0, -0.75)}
+
+
+def test_quarter_stress_span_from_raw_dates_gives_same_rows(spark, data_root):
+    import os
+
+    from bankwatch.operators import scenarios
+    from bankwatch.plans import financial_jobs
+    from bankwatch.sources import raw
+    from bankwatch.testing import assert_same_rows, spark_rows
+
+    odd = os.path.join(data_root, "odd")
+    clean = financial_jobs.clean_financials_frame(spark, odd)
+    stress = raw.quarter_stress(spark, odd)
+    wide = raw.quarterly_statements(spark, odd).select("Date")
+    assert_same_rows(
+        spark_rows(scenarios.apply_quarter_stress(clean, stress, span=wide)),
+        spark_rows(scenarios.apply_quarter_stress(clean, stress)),
+    )
