@@ -40,9 +40,10 @@ def year_of(col: str) -> Callable[[], Column]:
 def _write(df: DataFrame, path: str, dynamic: bool) -> None:
     # Rebalance lets adaptive execution size the write tasks per partition
     # value: few files for small partitions, split tasks for large ones.
+    # The mode is always stated: a session default of dynamic overwrite would
+    # otherwise leave stale partitions behind when a table is rebuilt whole.
     writer = df.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     writer.parquet(path)
 
 

@@ -64,7 +64,15 @@ def compound_price_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_ticker_extracts(indicators: DataFrame, path: str) -> None:
     """Replace the extracts under ``path``: one folder per Ticker, key in the folder name."""
-    indicators.hint("rebalance", "Ticker").write.mode("overwrite").partitionBy("Ticker").parquet(path)
+    # Static overwrite replaces every extract, including those of tickers no
+    # longer in the feed, whatever the session's default mode.
+    (
+        indicators.hint("rebalance", "Ticker")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("Ticker")
+        .parquet(path)
+    )
 
 
 def read_ticker_extracts(spark: SparkSession, path: str) -> DataFrame:

@@ -106,3 +106,27 @@ def test_price_stream_restart_with_resent_records(spark, data_root, max_files):
     out = feeds.price_feed_stream(spark, f"{landing}/*", store, checkpoint=ckpt, max_files=max_files)
     expected = spark_rows(latest_record(feed, ["Bank", "Date"], "Received_At"))
     assert_same_rows(spark_rows(out), expected)
+
+
+def test_fresh_merge_drops_partitions_missing_from_the_batch(spark, data_root):
+    feed = raw.share_prices(spark, os.path.join(data_root, "sf0.001"))
+    first_year = feed.agg(F.min(F.year("Date"))).first()[0]
+    early = feed.where(F.year("Date") == first_year)
+    later = feed.where(F.year("Date") > first_year)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    merge_latest(store, "p", feed, ["Bank", "Date"], "Received_At", year_of("Date"))
+    table, _ = merge_latest(store, "p", later, ["Bank", "Date"], "Received_At", year_of("Date"), fresh=True)
+    assert early.count() > 0
+    assert_same_rows(spark_rows(table), spark_rows(latest_record(later, ["Bank", "Date"], "Received_At")))
+
+
+def test_ticker_extracts_drop_tickers_no_longer_in_the_feed(spark, data_root):
+    from bankwatch.plans.market_jobs import read_ticker_extracts, write_ticker_extracts
+
+    feed = raw.share_prices(spark, os.path.join(data_root, "sf0.001"))
+    tickers = sorted(r[0] for r in feed.select("Ticker").distinct().collect())
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/extracts"
+    write_ticker_extracts(feed, path)
+    write_ticker_extracts(feed.where(F.col("Ticker") != tickers[0]), path)
+    left = {r[0] for r in read_ticker_extracts(spark, path).select("Ticker").distinct().collect()}
+    assert left == set(tickers[1:])
