@@ -60,6 +60,10 @@ class TableStore:
         if catalog.tableExists(name):
             self.spark.sql(f"DROP TABLE IF EXISTS `{name}`")
         self.spark.sql(f"CREATE TABLE `{name}` USING parquet LOCATION '{path}'")
+        # A table over partition folders sees only partitions the catalog
+        # knows, so register the folders that are there.
+        if any(c.isPartition for c in catalog.listColumns(name)):
+            catalog.recoverPartitions(name)
         catalog.refreshTable(name)
 
     def load(self, name: str) -> DataFrame:

@@ -130,3 +130,16 @@ def test_ticker_extracts_drop_tickers_no_longer_in_the_feed(spark, data_root):
     write_ticker_extracts(feed.where(F.col("Ticker") != tickers[0]), path)
     left = {r[0] for r in read_ticker_extracts(spark, path).select("Ticker").distinct().collect()}
     assert left == set(tickers[1:])
+
+
+def test_catalog_table_sees_every_merged_partition(spark, data_root):
+    feed = raw.share_prices(spark, os.path.join(data_root, "sf0.001"))
+    first_year = feed.agg(F.min(F.year("Date"))).first()[0]
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    merge_latest(store, "prices_by_year", feed.where(F.year("Date") == first_year), ["Bank", "Date"],
+                 "Received_At", year_of("Date"))
+    # The second batch adds partitions (later years) the table did not have.
+    merge_latest(store, "prices_by_year", feed.where(F.year("Date") > first_year), ["Bank", "Date"],
+                 "Received_At", year_of("Date"))
+    expected = spark_rows(latest_record(feed, ["Bank", "Date"], "Received_At"))
+    assert_same_rows(spark_rows(spark.table("prices_by_year").select(*feed.columns)), expected)
