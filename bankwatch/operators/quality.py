@@ -20,10 +20,12 @@ def price_feed_quality(prices: DataFrame) -> DataFrame:
 
     A repeat is a record delivered again identical in every column; a corrected
     day is a (Bank, Date) with more than one distinct record; a late record is
-    one received after the calendar day following its trading date.
+    one received after the calendar day following its trading date, days
+    counted in UTC whatever the session's time zone.
     """
     cols = prices.columns
-    late = F.to_date("Received_At") > F.date_add(F.col("Date"), 1)
+    received_day = F.date_from_unix_date(F.floor(F.unix_seconds("Received_At") / 86400).cast("int"))
+    late = received_day > F.date_add(F.col("Date"), 1)
     distinct_records = prices.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     per_day = distinct_records.groupBy("Bank", "Date").agg(
         F.sum("_copies").alias("_records"),

@@ -275,3 +275,27 @@ def test_quarter_stress_span_from_raw_dates_gives_same_rows(spark, data_root):
         spark_rows(scenarios.apply_quarter_stress(clean, stress, span=wide)),
         spark_rows(scenarios.apply_quarter_stress(clean, stress)),
     )
+
+
+def test_late_price_records_do_not_depend_on_the_session_time_zone(spark):
+    from bankwatch.operators import quality
+
+    day = dt.date(2021, 3, 1)
+    rows = [
+        # Received 23:30 UTC on the next day: on time in UTC, "late" in UTC+1.
+        (day, "B", "T", 1.0, 1.0, 1.0, 1.0, 10, 0.0, dt.datetime(2021, 3, 2, 23, 30)),
+        # Received 00:30 UTC two days later: late in UTC, on time in UTC-8.
+        (day + dt.timedelta(days=1), "B", "T", 1.0, 1.0, 1.0, 1.0, 10, 0.0, dt.datetime(2021, 3, 4, 0, 30)),
+    ]
+    prior = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        feed = spark.createDataFrame(rows, SHARE_PRICES)
+        expected = [tuple(r) for r in quality.price_feed_quality(feed).collect()]
+        for zone in ["America/Los_Angeles", "Asia/Tokyo"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = [tuple(r) for r in quality.price_feed_quality(feed).collect()]
+            assert got == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", prior)
+    assert expected[0][-1] == 1
