@@ -53,13 +53,18 @@ def upsert_statements(
 
 
 def current_loan_book(
-    spark: SparkSession, data_dir: str, store: TableStore | None = None, fresh: bool = True
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, fresh: bool = True, buckets: int = 64
 ) -> DataFrame:
-    """Merge loan records into the current loan book keyed by Loan_Id."""
+    """Merge loan records into the current loan book keyed by Loan_Id.
+
+    The book is stored in ``buckets`` hash buckets of Loan_Id; a merge rewrites
+    only the buckets its batch touches, so a larger book wants more buckets to
+    keep each rewrite unit small. Keep the count fixed for the life of a table.
+    """
     batch = raw.loan_book(spark, data_dir)
     table, _ = merge_latest(
         _store(spark, store), "current_loan_book", batch, ["Loan_Id"], "Updated_At",
-        hash_bucket("Loan_Id"), fresh=fresh,
+        hash_bucket("Loan_Id", buckets=buckets), fresh=fresh,
     )
     return table
 

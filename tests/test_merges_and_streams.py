@@ -143,3 +143,16 @@ def test_catalog_table_sees_every_merged_partition(spark, data_root):
                  "Received_At", year_of("Date"))
     expected = spark_rows(latest_record(feed, ["Bank", "Date"], "Received_At"))
     assert_same_rows(spark_rows(spark.table("prices_by_year").select(*feed.columns)), expected)
+
+
+def test_current_loan_book_with_fewer_buckets(spark, data_root):
+    from bankwatch.operators.merge import PART
+    from bankwatch.plans import refresh_jobs
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    book = refresh_jobs.current_loan_book(spark, data_dir, store, buckets=8)
+    expected = spark_rows(latest_record(raw.loan_book(spark, data_dir), ["Loan_Id"], "Updated_At"))
+    assert_same_rows(spark_rows(book), expected)
+    parts = store.load("current_loan_book").select(PART).distinct().count()
+    assert 0 < parts <= 8
