@@ -23,6 +23,8 @@ from bankwatch.llm.tables import GAPS, read, words
 
 BUCKETS = 8192
 MIN_SCORE = -0.07
+#: Labelled documents that make up the trusted target, at most; chosen by a hash of the id.
+TRUSTED_ROWS = 20_000
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
@@ -115,8 +117,14 @@ def rate_texts(docs: DataFrame, scores: list[float], min_score: float = MIN_SCOR
 
 
 def select_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict on every document; documents labelled good are the trusted target."""
+    """Verdict on every document.
+
+    At most ``TRUSTED_ROWS`` documents labelled good are the trusted target, so their
+    ids are few and their texts are picked where they lie, without a shuffle. The
+    corpus is counted whole.
+    """
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     good = read(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    scores = bucket_scores(docs, docs.join(good, "doc_id", "left_semi"))
+    trusted = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_ROWS)
+    scores = bucket_scores(docs, docs.join(F.broadcast(trusted), "doc_id", "left_semi"))
     return rate_texts(docs, scores).drop("text")
