@@ -45,8 +45,9 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     Documents of which nothing is left are dropped.
     """
     left = without_repeats(docs.select(F.col("doc_id").alias("id"), "text"))
-    text = F.when(F.col("n_removed") > 0, F.try_validate_utf8(F.col("kept").cast("string")))
-    texts = left.select(F.col("id").alias("doc_id"), "n_removed", F.coalesce(text, F.make_valid_utf8(F.col("kept").cast("string"))).alias("text"))
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    whole = F.when(F.col("n_removed") > 0, F.replace(text, F.lit("\ufffd"), F.lit(""))).otherwise(text)
+    texts = left.select(F.col("id").alias("doc_id"), "n_removed", whole.alias("text"))
     rest = docs.drop("text", "n_chars").join(texts, "doc_id").where("text != '' OR n_removed = 0")
     return rest.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
@@ -62,7 +63,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text."""
     encoded = encode_column(docs.select("doc_id", "source", "text"), default_model())
-    return encoded.select("doc_id", "source", "n_tokens", F.split("ids", ",").cast("array<int>").alias("ids"))
+    ids = F.when(F.col("n_tokens") > 0, F.split("ids", ",")).otherwise(F.array()).cast("array<int>")
+    return encoded.select("doc_id", "source", "n_tokens", ids.alias("ids"))
 
 
 STAGES = [
