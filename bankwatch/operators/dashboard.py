@@ -45,7 +45,7 @@ def portfolio_mix(
         .groupBy("dim", "value")
         .agg(
             F.count(F.lit(1)).cast("long").alias("n"),
-            F.sum(cents(F.col("Amount"))).alias("_cents"),
+            F.sum(cents(F.col("Amount")).cast("decimal(20,0)")).alias("_cents"),
         )
     )
     total = F.sum("_cents").over(Window.partitionBy("dim"))
@@ -69,7 +69,7 @@ def loan_drilldown(loans: DataFrame, banks: Sequence[str] | None = None) -> Data
     agg = src.rollup("Bank", "Loan_Type", "Region").agg(
         F.bit_count(F.grouping_id()).cast("int").alias("level"),
         F.count(F.lit(1)).cast("long").alias("n"),
-        F.sum(cents(F.col("Amount"))).alias("_cents"),
+        F.sum(cents(F.col("Amount")).cast("decimal(20,0)")).alias("_cents"),
         F.coalesce(F.sum("Is_NPA"), F.lit(0)).cast("long").alias("npa_count"),
     )
     return agg.select(

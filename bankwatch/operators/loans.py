@@ -36,7 +36,8 @@ def clean_loans(loans: DataFrame, rate_bounds: tuple[float, float] = (1.0, 25.0)
 
 
 def _exposure_cents():
-    return F.sum(cents(F.col("Amount")))
+    # A large book's total has more digits than a 64-bit integer holds.
+    return F.sum(cents(F.col("Amount")).cast("decimal(20,0)"))
 
 
 def _npa_mean():

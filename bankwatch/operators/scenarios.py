@@ -31,15 +31,16 @@ def _date(d) -> Column:
 
 
 def business_day_spine(banks: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """Every Monday-to-Friday date in [start, end] for every bank."""
-    days = banks.select("Bank", F.explode(F.sequence(_date(start), _date(end))).alias("Date"))
-    return days.where(is_weekday(F.col("Date")))
+    """Every Monday-to-Friday date in [start, end] for every bank; none if start is after end."""
+    last = F.greatest(_date(start), _date(end))
+    days = banks.select("Bank", F.explode(F.sequence(_date(start), last)).alias("Date"))
+    return days.where(is_weekday(F.col("Date")) & (F.col("Date") <= _date(end)))
 
 
 def quarter_end_spine(banks: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Every quarter end in [start, end] for every bank, with its 0-based position i."""
     first = F.date_trunc("quarter", _date(start)).cast("date")
-    starts = F.sequence(first, _date(end), F.expr("INTERVAL 3 MONTHS"))
+    starts = F.sequence(first, F.greatest(first, _date(end)), F.expr("INTERVAL 3 MONTHS"))
     spine = banks.select("Bank", F.posexplode(starts).alias("i", "_qs"))
     q_end = F.last_day(F.add_months(F.col("_qs"), 2))
     return (

@@ -1,13 +1,17 @@
 """Stored output tables: Parquet folders registered in the session catalog.
 
-Each job replaces its table whole: the result is written to the table's folder
-with ``mode("overwrite")`` and the catalog entry is pointed at that folder, so
-re-running a job after a failure leaves the same table and never rows twice.
-A CSV copy with a header row can sit beside it.
+Each job replaces its table whole: the result is written to a new version folder
+beside the earlier ones, and only a finished version counts as the table. Results
+that still read an earlier version stay valid, and a failed write leaves the table
+as it was. Earlier versions are never deleted here; remove them when nothing reads
+them any more. A CSV copy with a header row can sit beside the table.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -47,8 +51,8 @@ class TableStore:
 
     def save(self, df: DataFrame, name: str, csv: bool = False) -> DataFrame:
         """Replace table ``name`` with ``df`` and return the stored rows."""
-        path = self.table_path(name)
-        df.write.mode("overwrite").parquet(path)
+        path = f"{self.table_path(name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
         self.register(name, path)
         stored = self.spark.read.parquet(path)
         if csv:
@@ -67,23 +71,43 @@ class TableStore:
         catalog.refreshTable(name)
 
     def load(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_path(name))
+        return self.spark.read.parquet(self.current_path(name))
+
+    def current_path(self, name: str) -> str:
+        """Folder of the table's latest finished version, or of a table without versions."""
+        path, files = self._folder(name)
+        versions = [
+            f.getPath().toString()
+            for f in (files.listStatus(path) if files.exists(path) else [])
+            if f.isDirectory() and f.getPath().getName().startswith("v")
+        ]
+        for version in sorted(versions, reverse=True):
+            if files.exists(self._path(f"{version}/_SUCCESS")):
+                return version
+        return self.table_path(name)
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.table_path(name))
-        return p.getFileSystem(conf).exists(p)
+        path, files = self._folder(name)
+        return files.exists(path)
+
+    def _path(self, path: str):
+        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _folder(self, name: str):
+        path = self._path(self.table_path(name))
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace a CSV folder with ``df``: header row, null as an empty field."""
+    """Replace a CSV folder with ``df``: header row, null as an empty field, text as it is."""
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .csv(path)
     )
