@@ -24,6 +24,8 @@ from bankwatch.llm.tables import read
 BLOCK_ROWS = 2048
 #: Candidates multiplied at once; the heaps filled by one strip prune the next.
 STRIP_ROWS = 512
+#: Candidate blocks that one task takes in a row for a block of queries.
+BLOCKS_IN_A_ROW = 32
 
 
 def usable(vectors: DataFrame, vector: str) -> DataFrame:
@@ -46,13 +48,16 @@ class Rounded:
         self.full = np.sqrt((x**2).sum(1))
 
 
-def tile_neighbours(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int
-) -> list[tuple[int, int, float]]:
-    """Each query's ``k`` nearest candidates of one tile: query id, id, inner product."""
+def merge_tile(
+    heaps: list[list[tuple[float, int]]],
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int,
+) -> None:
+    """Take one tile's candidates into the queries' heaps of the ``k`` nearest.
+
+    A heap holds (inner product, negative id), the worst one first.
+    """
     left = Rounded(queries)
-    heaps: list[list[tuple[float, int]]] = [[] for _ in query_ids]
-    floor = np.full(len(query_ids), -np.inf)
+    floor = np.array([h[0][0] if len(h) == k else -np.inf for h in heaps])
     for at in range(0, len(ids), STRIP_ROWS):
         some, some_ids = candidates[at : at + STRIP_ROWS], ids[at : at + STRIP_ROWS]
         right = Rounded(some)
@@ -72,7 +77,6 @@ def tile_neighbours(
             elif (score, other) > heap[0]:
                 heapq.heapreplace(heap, (score, other))
         floor = np.array([h[0][0] if len(h) == k else -np.inf for h in heaps])
-    return [(int(q), -other, score) for q, h in zip(query_ids, heaps, strict=True) for score, other in h]
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -92,18 +96,30 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, key: str = "vec_id", v
         return rows.groupBy(block).agg(F.collect_list("id").alias(f"{name}_ids"), F.flatten(F.collect_list("v")).alias(f"{name}_v"))
 
     queries = packed(good.where("asks"), query_blocks, "q").withColumn("c", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
-    tiles = queries.join(packed(good, blocks, "c"), "c").repartition(max(2, min(blocks * query_blocks, 10_000)), "q", "c")
+    tiles = queries.join(packed(good, blocks, "c"), "c").withColumn("run", F.floor(F.col("c") / BLOCKS_IN_A_ROW))
+    tasks = min(query_blocks * -(-blocks // BLOCKS_IN_A_ROW), 10_000)
+    tiles = tiles.repartition(max(2, tasks), "q", "run").sortWithinPartitions("q", "c")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, query_ids, heaps = None, np.zeros(0, np.int64), []
+
+        def flush() -> pa.RecordBatch:
+            rows = [(int(q), -other, score) for q, h in zip(query_ids, heaps, strict=True) for score, other in h]
+            kinds = (pa.int64(), pa.int64(), pa.float64())
+            return pa.RecordBatch.from_arrays([pa.array([r[j] for r in rows], t) for j, t in enumerate(kinds)], names=["query_id", "id", "score"])
+
         for batch in batches:
             for i in range(batch.num_rows):
                 array = lambda name: batch.column(name)[i].values.to_numpy(zero_copy_only=False)
-                q, c = array("q_ids"), array("c_ids")
-                found = tile_neighbours(q, array("q_v").reshape(len(q), -1), c, array("c_v").reshape(len(c), -1), k)
-                columns = [pa.array([f[j] for f in found], t) for j, t in enumerate((pa.int64(), pa.int64(), pa.float64()))]
-                yield pa.RecordBatch.from_arrays(columns, names=["query_id", "id", "score"])
-
-    found = tiles.select("q_ids", "q_v", "c_ids", "c_v").mapInArrow(run, "query_id long, id long, score double")
+                if (now := batch.column("q")[i].as_py()) != block:
+                    yield flush()
+                    block, query_ids = now, array("q_ids")
+                    queries, heaps = array("q_v").reshape(len(query_ids), -1), [[] for _ in query_ids]
+                ids = array("c_ids")
+                merge_tile(heaps, query_ids, queries, ids, array("c_v").reshape(len(ids), -1), k)
+        yield flush()
+
+    found = tiles.select("q", "q_ids", "q_v", "c_ids", "c_v").mapInArrow(run, "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(key), "score")
