@@ -5,18 +5,23 @@ A text is the set of its word shingles, hashed by one function. Its sketch is th
 smallest ones too. Texts with equal sets are one class and are looked at once,
 however many copies there are.
 
-1. Every class is listed under its ``LISTED`` smallest hashes (inverted lists).
+1. Every class is listed under the rarest values of its sketch (inverted lists). Two
+   sketches that are alike enough to go on always meet in such a list, while a line
+   or passage that many unrelated texts hold hardly makes one.
 2. Classes in one list are compared by sketch: the smallest hashes of the union
    that both hold estimate the similarity. Short lists compare all pairs. In a
-   long list every class meets the list's hubs, the ``HUBS`` classes whose own
+   long list every class first meets the list's hubs, the ``HUBS`` classes whose own
    hashes are the most common: in a family of copies they are nearest to the
    common original. A family is joined through its hubs without its pairs.
 3. Likely pairs are confirmed on their full shingle sets.
 4. Groups are the connected components of the confirmed links.
+5. Texts of a long list that is still in several groups are compared exactly: full sets
+   with a link have one of their rarest shingles in common, at a place that leaves room
+   for the overlap. Copies that changed too much have only shingles of their own there
+   and meet nothing, so no link is left out and a family's pairs are not made.
 
-A pair above the threshold misses all of ten lists with a chance under one in a
-million. A link between two members of a long list that neither of them has with a
-hub or in a short list is not looked for.
+A pair at 85 percent misses the sketch test with a chance under one in a million, one
+at 80 percent under one in ten thousand.
 """
 
 from __future__ import annotations
@@ -32,10 +37,10 @@ from pyspark.sql import functions as F
 from bankwatch.llm.tables import cut, read
 from bankwatch.llm.words import shingle_sets, texts
 
-SKETCH, LISTED = 16, 10
+SKETCH = 32
 SHORT_LIST, HUBS = 32, 8
-#: Share of the union's sketch that a pair must have in common to be confirmed.
-LIKELY = 0.5
+#: Percent of the union's sketch that a pair must have in common to be confirmed.
+LIKELY = 50
 
 
 def _shingled(docs: DataFrame, width: int, whole: bool) -> DataFrame:
@@ -62,37 +67,78 @@ def _shingled(docs: DataFrame, width: int, whole: bool) -> DataFrame:
 
 def likely(a: Column, b: Column) -> Column:
     """Whether two sketches agree on enough of the smallest hashes of their union."""
-    union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
-    shared = F.array_intersect(F.array_intersect(a, b), union)
-    return F.size(shared) >= LIKELY * F.size(union)
-
-
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of classes (id, sketch) whose sketches are alike."""
-    lists = classes.select("id", F.explode(F.slice("sketch", 1, LISTED)).alias("value"))
-    lengths = lists.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
-    entries = (
-        lists.join(lengths, "value")
-        .groupBy("id")
-        .agg(F.sum("n").alias("weight"), F.collect_list(F.struct("value", "n")).alias("entries"))
-        .join(classes, "id")
+    both = F.array_intersect(a, b)
+    enough = 100 * F.size(both) >= LIKELY * F.least(F.size(a), F.size(b))  # settles most pairs at little cost
+    union = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
+    return enough & (100 * F.size(F.array_intersect(both, union)) >= LIKELY * F.size(union))
+
+
+def rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """Inverted lists of sets (id, values): a row for each set and value it is listed under.
+
+    Sets of m values that share ``percent`` of them have one in common among the
+    m - percent * m + 1 rarest of either, so commoner values need no list. ``n`` is the
+    number of sets with the value, ``place`` its place in the set from the rarest on, and
+    ``weight`` the sum of ``n`` over the set.
+    """
+    each = sets.select("id", F.size("values").alias("m"), F.explode("values").alias("value"))
+    lengths = each.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    shared = each.join(lengths, "value").groupBy("id", "m").agg(
+        F.sum("n").alias("weight"), F.array_sort(F.collect_list(F.struct("n", "value"))).alias("shared")
     )
-    members = cut(entries).select("id", "weight", "sketch", F.inline("entries"))
+    # Values that no other set has are the rarest and take their places without a row.
+    alone = F.col("m") - F.size("shared")
+    rows = F.greatest(F.col("m") - F.ceil(percent * F.col("m") / 100) + 1 - alone, F.lit(0)).cast("int")
+    return shared.select("id", "m", "weight", alone.alias("alone"), F.posexplode(F.slice("shared", 1, rows))).select(
+        "id", "m", "weight", "col.n", "col.value", (F.col("alone") + F.col("pos")).alias("place")
+    )
+
+
+def listed(classes: DataFrame) -> DataFrame:
+    """The inverted lists of the sketches of classes (id, n_shingles, sketch)."""
+    lists = rarest(classes.select("id", F.col("sketch").alias("values")), LIKELY)
+    short = F.transform("sketch", lambda h: F.shiftright(h, 32).cast("int")).alias("sketch")
+    return lists.select("id", "value", "n", "weight").join(classes.select("id", "n_shingles", short), "id")
 
+
+def alike(a: str, b: str, percent: int) -> Column:
+    """Whether two rows of one list can share ``percent`` of their shingles, by size and by sketch."""
+    x, y = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    sizes = 100 * F.least(x, y) >= percent * F.greatest(x, y)
+    return (F.col(f"{a}.value") == F.col(f"{b}.value")) & sizes & likely(F.col(f"{a}.sketch"), F.col(f"{b}.sketch"))
+
+
+def _ordered(a: str, b: str) -> list[Column]:
+    return [F.least(f"{a}.id", f"{b}.id").alias("a"), F.greatest(f"{a}.id", f"{b}.id").alias("b")]
+
+
+def candidate_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of listed classes that are alike: all of short lists, those with a hub of long ones."""
     short = members.where(F.col("n") <= SHORT_LIST)
-    a, b = short.alias("a"), short.alias("b")
-    near = (F.col("a.value") == F.col("b.value")) & (F.col("a.id") < F.col("b.id"))
-    pairs = a.join(b, near & likely(F.col("a.sketch"), F.col("b.sketch"))).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+    near = alike("a", "b", percent) & (F.col("a.id") < F.col("b.id"))
+    pairs = short.alias("a").join(short.alias("b"), near).select(*_ordered("a", "b"))
 
     long = members.where(F.col("n") > SHORT_LIST)
     central = Window.partitionBy("value").orderBy(F.desc("weight"), "id")
     hubs = long.withColumn("place", F.row_number().over(central)).where(F.col("place") <= HUBS)
-    h, m = hubs.alias("h"), long.alias("m")
-    met = (F.col("m.value") == F.col("h.value")) & (F.col("m.id") != F.col("h.id"))
-    more = m.join(h, met & likely(F.col("m.sketch"), F.col("h.sketch"))).select(
-        F.least("m.id", "h.id").alias("a"), F.greatest("m.id", "h.id").alias("b")
-    )
-    return pairs.unionByName(more).distinct()
+    met = alike("m", "h", percent) & (F.col("m.id") != F.col("h.id"))
+    return pairs.union(long.alias("m").join(hubs.alias("h"), met).select(*_ordered("m", "h"))).distinct()
+
+
+def left_out(members: DataFrame, roots: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs of texts in long lists that can have a link and are not in one group yet."""
+    long = members.where(F.col("n") > SHORT_LIST).join(roots, "id", "left")
+    long = long.select("id", "value", F.coalesce("root", "id").alias("root"))
+    several = long.groupBy("value").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b")
+    open_ids = cut(long.join(several, "value", "left_semi").select("id", "root").distinct())
+    sets = _shingled(docs.join(open_ids, "id", "left_semi"), width, whole=True).dropDuplicates(["id"])
+    lists = cut(rarest(sets.withColumnRenamed("shingles", "values"), percent).join(open_ids, "id"))
+    # From the first value in common on, either set must have enough left for the overlap.
+    left = F.least(F.col("a.m") - F.col("a.place"), F.col("b.m") - F.col("b.place"))
+    room = (100 + percent) * left >= percent * (F.col("a.m") + F.col("b.m"))
+    apart = (F.col("a.id") < F.col("b.id")) & (F.col("a.root") != F.col("b.root"))
+    met = (F.col("a.value") == F.col("b.value")) & apart & room
+    return lists.alias("a").join(lists.alias("b"), met).select(*_ordered("a", "b")).distinct()
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -146,10 +192,15 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     docs = docs.select("id", "text")
     sets = cut(_shingled(docs, width, whole=False))
     classes = cut(
-        sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("id"), F.min("sketch").alias("sketch"))
+        sets.where("n_shingles > 0")
+        .groupBy("set_key")
+        .agg(F.min("id").alias("id"), F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch"))
     )
-    pairs = cut(candidate_pairs(classes.select("id", "sketch")))
-    roots = connected(confirmed(pairs, docs, width, percent))
+    members = cut(listed(classes))
+    roots = connected(confirmed(cut(candidate_pairs(members, percent)), docs, width, percent))
+    more = cut(confirmed(cut(left_out(members, roots, docs, width, percent)), docs, width, percent))
+    if not more.isEmpty():
+        roots = connected(more.union(roots.where("id != root").select("root", "id")))
     named = classes.select("set_key", "id").join(roots, "id", "left").select("set_key", F.coalesce("root", "id").alias("root"))
     return sets.join(named, "set_key", "left").select("id", "n_shingles", F.coalesce("root", "id").alias("component_id"))
 

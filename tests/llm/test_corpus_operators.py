@@ -34,19 +34,33 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, "id long, text string").repartition(3)
 
 
-def test_near_duplicates_match_all_pairs(docs, rows):
+def all_pairs_groups(rows):
+    """Number of three-word shingles and smallest linked id of every text, by comparing all pairs."""
     sets = {}
     for i, text in rows:
         w = WORD.findall((text or "").lower())
         sets[i] = set(zip(w, w[1:], w[2:])) if len(w) > 2 else {tuple(w)} - {()}
-    root = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-                    root[a] = root[b] = min(root[a], root[b])
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    root, before = {i: i for i in sets}, None
+    while root != before:
+        before = dict(root)
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    return {i: (len(sets[i]), root[i]) for i in sets}
+
+
+def test_near_duplicates_match_all_pairs(docs, rows):
     found = near_duplicates.near_duplicate_groups(docs, width=3, percent=85).collect()
-    assert {r.id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), root[i]) for i in sets}
+    assert {r.id: (r.n_shingles, r.component_id) for r in found} == all_pairs_groups(rows)
+
+
+def test_family_around_the_threshold_keeps_every_link(spark):
+    pick = random.Random(8)
+    original = [f"w{i}" for i in range(120)]
+    rows = [(i, " ".join(f"{w}x{pick.randrange(3)}" if pick.random() < 0.04 else w for w in original)) for i in range(150)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "id long, text string"), 3, 85).collect()
+    assert {r.id: (r.n_shingles, r.component_id) for r in found} == all_pairs_groups(rows)
+    assert len({r.component_id for r in found}) > 5
 
 
 def test_repeated_passages_match_all_strings(docs, rows):
