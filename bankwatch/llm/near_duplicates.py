@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bankwatch.llm.tables import cut, read
+from bankwatch.llm.tables import MAP_BITS, bit_map, cut, in_map, read
 from bankwatch.llm.words import shingle_sets, texts
 
 SKETCH = 32
@@ -43,26 +43,46 @@ SHORT_LIST, HUBS = 32, 8
 LIKELY = 50
 
 
-def _shingled(docs: DataFrame, width: int, whole: bool) -> DataFrame:
-    """id, n_shingles, set_key and sketch of each text; with ``whole`` id and all shingles."""
-    schema = "id long, shingles array<long>" if whole else "id long, n_shingles long, set_key binary, sketch array<long>"
+def _sketches(docs: DataFrame, width: int) -> DataFrame:
+    """id, n_shingles, set_key and sketch of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in texts(batch.column("text")):
                 sets = shingle_sets(part, width)
                 ids = batch.column("id").slice(part.first, len(part)).cast(pa.int64())
-                some = [(s if whole else s[:SKETCH]) >> np.uint64(1) for s in sets]
-                ends = np.concatenate([[0], np.cumsum([len(s) for s in some])]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(ends, np.concatenate(some).astype(np.int64))
-                if whole:
-                    yield pa.RecordBatch.from_arrays([ids, lists], names=["id", "shingles"])
-                    continue
                 keys = pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary())
                 sizes = pa.array([len(s) for s in sets], pa.int64())
-                yield pa.RecordBatch.from_arrays([ids, sizes, keys, lists], names=["id", "n_shingles", "set_key", "sketch"])
+                columns = [ids, sizes, keys, _lists([s[:SKETCH] for s in sets])]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "set_key", "sketch"])
 
-    return docs.select("id", "text").mapInArrow(run, schema)
+    return docs.select("id", "text").mapInArrow(run, "id long, n_shingles long, set_key binary, sketch array<long>")
+
+
+def _lists(sets: list[np.ndarray]) -> pa.ListArray:
+    ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, (np.concatenate(sets) >> np.uint64(1)).astype(np.int64))
+
+
+def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """id and all shingles of the texts whose id is in ``wanted``.
+
+    A bit map of the ids picks them where they lie, so texts are not shuffled; the few
+    that a shared bit lets through go in the join.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(bit_map(wanted.select(F.expr(f"id & {(1 << MAP_BITS) - 1}").alias("place"))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("id").cast(pa.int64())
+            chosen = in_map(sent.value, ids.to_numpy(zero_copy_only=False) & ((1 << MAP_BITS) - 1))
+            batch = batch.filter(pa.array(chosen))
+            for part in texts(batch.column("text")):
+                ids = batch.column("id").slice(part.first, len(part)).cast(pa.int64())
+                yield pa.RecordBatch.from_arrays([ids, _lists(shingle_sets(part, width))], names=["id", "shingles"])
+
+    found = docs.select("id", "text").where("id IS NOT NULL").mapInArrow(run, "id long, shingles array<long>")
+    return found.join(wanted, "id", "left_semi")
 
 
 def likely(a: Column, b: Column) -> Column:
@@ -131,7 +151,7 @@ def left_out(members: DataFrame, roots: DataFrame, docs: DataFrame, width: int,
     long = long.select("id", "value", F.coalesce("root", "id").alias("root"))
     several = long.groupBy("value").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b")
     open_ids = cut(long.join(several, "value", "left_semi").select("id", "root").distinct())
-    sets = _shingled(docs.join(open_ids, "id", "left_semi"), width, whole=True).dropDuplicates(["id"])
+    sets = _full_sets(docs, open_ids, width).dropDuplicates(["id"])
     lists = cut(rarest(sets.withColumnRenamed("shingles", "values"), percent).join(open_ids, "id"))
     # From the first value in common on, either set must have enough left for the overlap.
     left = F.least(F.col("a.m") - F.col("a.place"), F.col("b.m") - F.col("b.place"))
@@ -143,8 +163,7 @@ def left_out(members: DataFrame, roots: DataFrame, docs: DataFrame, width: int,
 
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets share ``percent`` of their union."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = cut(_shingled(docs.join(needed, "id", "left_semi"), width, whole=True))
+    sets = cut(_full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), width))
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
     both = pairs.join(left, "a").join(right, "b").withColumn("shared", F.size(F.array_intersect("x", "y")))
@@ -190,7 +209,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     count as texts of the same document. An empty table gives an empty result.
     """
     docs = docs.select("id", "text")
-    sets = cut(_shingled(docs, width, whole=False))
+    sets = cut(_sketches(docs, width))
     classes = cut(
         sets.where("n_shingles > 0")
         .groupBy("set_key")

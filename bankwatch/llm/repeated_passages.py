@@ -28,13 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankwatch.llm.suffix_intervals import equal_prefix_groups
-from bankwatch.llm.tables import read
+from bankwatch.llm.tables import MAP_BITS, bit_map, in_map, read
 from bankwatch.llm.words import SubstringHashes, Texts, texts
 
 LENGTH = 50
 ANCHOR = 24
-#: Bits of the map of shared anchors, as a power of two: 8 MB on every executor.
-MAP_BITS = 26
 #: Bytes of cuttings whose transform is built at once.
 TRANSFORM_BYTES = 1 << 20
 NO_ID = np.iinfo(np.int64).max
@@ -77,18 +75,8 @@ def shared_anchor_map(docs: DataFrame) -> np.ndarray:
                 )
 
     found = docs.mapInArrow(run, "anchor long, id long")
-    bit = F.shiftrightunsigned("anchor", 64 - MAP_BITS)
-    words = (
-        found.groupBy("anchor")
-        .agg(F.min("id").alias("a"), F.max("id").alias("b"))
-        .where("a < b")
-        .groupBy(F.shiftright(bit, 6).cast("int").alias("word"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - MAP_BITS}) & 63 AS int))")).alias("bits"))
-        .toPandas()
-    )
-    bits = np.zeros(1 << (MAP_BITS - 6), dtype=np.int64)
-    bits[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
-    return bits
+    held = found.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
+    return bit_map(held.select(F.shiftrightunsigned("anchor", 64 - MAP_BITS).alias("place")))
 
 
 def cuttings(docs: DataFrame, shared: np.ndarray) -> DataFrame:
@@ -101,8 +89,7 @@ def cuttings(docs: DataFrame, shared: np.ndarray) -> DataFrame:
             ids = batch.column("id").to_numpy(zero_copy_only=False).astype(np.int64)
             for part in texts(batch.column("text")):
                 at, owner, hashes = anchors(part)
-                bit = (hashes >> np.uint64(64 - MAP_BITS)).astype(np.int64)
-                noted = (bits[bit >> 6] >> (bit & 63)) & 1 == 1
+                noted = in_map(bits, (hashes >> np.uint64(64 - MAP_BITS)).astype(np.int64))
                 at, owner, hashes = at[noted], owner[noted], hashes[noted]
                 begin = np.maximum(at - (LENGTH - ANCHOR), part.bounds[owner])
                 end = np.minimum(at + LENGTH, part.bounds[owner + 1])

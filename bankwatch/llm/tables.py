@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import tempfile
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: One or more characters between words: space and the control characters 9 to 13.
 GAPS = r"[\x20\x09-\x0D]+"
 
+#: Bits of a bit map, as a power of two: 8 MB on every executor.
+MAP_BITS = 26
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -33,3 +37,16 @@ def cut(df: DataFrame) -> DataFrame:
 def words(text: Column) -> Column:
     """The words of a text, in order (null: none)."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), GAPS), "")
+
+
+def bit_map(places: DataFrame) -> np.ndarray:
+    """Bit map of fixed size with the bits set that the column ``place`` names."""
+    bit = F.expr("shiftleft(1L, cast(place & 63 AS int))")
+    found = places.groupBy(F.shiftright("place", 6).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    bits = np.zeros(1 << (MAP_BITS - 6), dtype=np.int64)
+    bits[found["word"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64)
+    return bits
+
+
+def in_map(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (bits[places >> 6] >> (places & 63)) & 1 == 1
