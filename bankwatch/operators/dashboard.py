@@ -1,55 +1,59 @@
 """Dashboard views over the KPI tables and the loan book.
 
-Segment views turn each loan into one (dim, value) row per dimension with
-``inline`` and aggregate once, so the loan book is scanned a single time and
-partial aggregation runs before the shuffle; shares divide by a total taken
-over the small aggregated result.
+Segment views and the drill-down first total the loan book by every dimension
+together, then turn those few totals into one row per dimension or subtotal level
+and add them up. Each loan is read once and never multiplied.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankwatch.functions.calendar import period_label
 from bankwatch.functions.rounding import cents
 
 
-def _segments(loans: DataFrame, dims: Sequence[str]) -> DataFrame:
-    pairs = F.array(
-        *[F.struct(F.lit(d).alias("dim"), F.col(d).cast("string").alias("value")) for d in dims]
+def _totals(loans: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """Loans, exposure in cents, known NPA flags and their sum per combination of ``dims``."""
+    return loans.groupBy(*dims).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(cents(F.col("Amount")).cast("decimal(20,0)")).alias("_cents"),
+        F.count("Is_NPA").alias("_known"),
+        F.sum("Is_NPA").alias("_npa"),
     )
-    return loans.select(F.inline(pairs), "Amount", "Is_NPA")
+
+
+def _sums() -> list[Column]:
+    return [
+        F.sum("_n").cast("long").alias("n"),
+        F.sum(F.col("_cents").cast("decimal(38,0)")).alias("_cents"),
+        F.sum("_known").alias("_known"),
+        F.sum("_npa").alias("_npa"),
+    ]
+
+
+def _segments(loans: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """The totals per (dim, value) of each dimension."""
+    pairs = F.array(*[F.struct(F.lit(d).alias("dim"), F.col(d).cast("string").alias("value")) for d in dims])
+    each = _totals(loans, dims).select(F.inline(pairs), "_n", "_cents", "_known", "_npa")
+    return each.groupBy("dim", "value").agg(*_sums())
 
 
 def npa_by_segment(loans: DataFrame, dims: Sequence[str] = ("Loan_Type", "Region")) -> DataFrame:
     """Loan count and unrounded NPA rate per value of each dimension; null is a value."""
-    return (
-        _segments(loans, dims)
-        .groupBy("dim", "value")
-        .agg(
-            F.count(F.lit(1)).cast("long").alias("n"),
-            (F.avg(F.col("Is_NPA").cast("double")) * F.lit(100.0)).alias("npa_rate_pct"),
-        )
-    )
+    rate = F.try_divide(F.col("_npa").cast("double"), F.col("_known").cast("double")) * F.lit(100.0)
+    return _segments(loans, dims).select("dim", "value", "n", rate.alias("npa_rate_pct"))
 
 
 def portfolio_mix(
     loans: DataFrame, dims: Sequence[str] = ("Loan_Type", "Region", "Status")
 ) -> DataFrame:
     """Count, exposure and exposure share per value of each dimension."""
-    agg = (
-        _segments(loans, dims)
-        .groupBy("dim", "value")
-        .agg(
-            F.count(F.lit(1)).cast("long").alias("n"),
-            F.sum(cents(F.col("Amount")).cast("decimal(20,0)")).alias("_cents"),
-        )
-    )
     total = F.sum("_cents").over(Window.partitionBy("dim"))
-    return agg.select(
+    return _segments(loans, dims).select(
         "dim",
         "value",
         "n",
@@ -66,20 +70,14 @@ def loan_drilldown(loans: DataFrame, banks: Sequence[str] | None = None) -> Data
     from the subtotal rows.
     """
     src = loans if banks is None else loans.where(F.col("Bank").isin(list(banks)))
-    agg = src.rollup("Bank", "Loan_Type", "Region").agg(
-        F.bit_count(F.grouping_id()).cast("int").alias("level"),
-        F.count(F.lit(1)).cast("long").alias("n"),
-        F.sum(cents(F.col("Amount")).cast("decimal(20,0)")).alias("_cents"),
-        F.coalesce(F.sum("Is_NPA"), F.lit(0)).cast("long").alias("npa_count"),
-    )
+    dims = ("Bank", "Loan_Type", "Region")
+    agg = _totals(src, dims).rollup(*dims).agg(F.bit_count(F.grouping_id()).cast("int").alias("level"), *_sums())
     return agg.select(
-        "Bank",
-        "Loan_Type",
-        "Region",
+        *dims,
         "level",
-        "n",
+        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
         (F.col("_cents").cast("double") / F.lit(100.0)).alias("exposure"),
-        "npa_count",
+        F.coalesce("_npa", F.lit(0)).cast("long").alias("npa_count"),
     )
 
 
