@@ -28,11 +28,11 @@ from bankwatch.llm.quality_model import FIT_ROWS, fitting_rows, held_out
 from bankwatch.llm.tables import read
 from bankwatch.llm.words import Texts, texts
 
-#: Uses in toxic texts that a term needs, as a number and per toxic text: first for a
-#: word, then for a stem with four endings. Copies of one text lie below the former.
-MIN_WORD_USES, MIN_STEM_USES = (5, 0.03), (4, 0.01)
-#: The least share of a term's uses that are in toxic texts.
-MIN_TOXIC_SHARE = 0.9
+#: Uses in toxic texts that a term needs, and endings that a stem needs. Neither grows with
+#: the number of texts, so a language with few toxic ones gets its terms as well.
+MIN_TOXIC_USES, MIN_ENDINGS = 5, 4
+#: A term's log-odds of toxic use must be above zero by so many standard errors.
+SURE_ERRORS = 1.5
 STEM_LETTERS = (4, 5, 6)
 #: Shorter terms are matched exactly: too many words lie within one edit of them.
 FUZZY_FROM = 6
@@ -44,24 +44,31 @@ TOXIC_FROM = 0.5
 
 
 def learn_lexicon(labelled: DataFrame) -> list[str]:
-    """Terms that toxic texts alone use; a stem ends in ``*``."""
-    words = labelled.select(
-        "doc_id", "toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")
-    ).where(F.length("word") >= STEM_LETTERS[0])
-    toxic_texts = labelled.agg(F.sum("toxic")).first()[0] or 0
-    word_uses, stem_uses = (max(least, part * toxic_texts) for least, part in (MIN_WORD_USES, MIN_STEM_USES))
-    is_stem = F.col("term").endswith("*")
+    """Terms that are surely used more in toxic texts than in others; a stem ends in ``*``.
+
+    A text counts once for a word, by the place of its first use. Uses between the same
+    two neighbours count once as well, so copies of one text do not make a term.
+    """
+    split = labelled.select("doc_id", "toxic", F.split(F.lower("text"), r"[^\p{L}]+").alias("w"))
+    near = F.transform("w", lambda x, i: F.struct(x.alias("word"), i.alias("i"), F.xxhash64(F.get("w", i - 1), F.get("w", i + 1)).alias("near")))
+    uses = (
+        split.select("doc_id", "toxic", F.inline(near))
+        .where(F.length("word") >= STEM_LETTERS[0])
+        .groupBy("doc_id", "toxic", "word")
+        .agg(F.min(F.struct("i", "near")).alias("first"))
+        .select("toxic", "word", "first.near")
+        .distinct()
+    )
     stems = F.array(*[F.concat(F.substring("word", 1, n), F.lit("*")) for n in STEM_LETTERS])
+    toxic, clean = F.col("toxic") + 0.5, F.col("n") - F.col("toxic") + 0.5
     terms = (
-        words.select("doc_id", "toxic", "word", F.explode(F.array_append(stems, F.col("word"))).alias("term"))
+        uses.select("toxic", "word", F.explode(F.array_append(stems, F.col("word"))).alias("term"))
         .groupBy("term")
         .agg(
             F.sum("toxic").alias("toxic"), F.count("*").alias("n"), F.count_distinct(F.hash("word")).alias("words")
         )
-        .where(F.col("toxic") >= MIN_TOXIC_SHARE * F.col("n"))
-        .where(F.when(is_stem, (F.col("toxic") >= stem_uses) & (F.col("words") >= 4)).otherwise(F.col("toxic") >= word_uses))
-        .orderBy(F.desc("toxic"), "term")
-        .limit(2000)
+        .where((F.col("toxic") >= MIN_TOXIC_USES) & (~F.col("term").endswith("*") | (F.col("words") >= MIN_ENDINGS)))
+        .where(F.log(toxic / clean) > SURE_ERRORS * F.sqrt(1 / toxic + 1 / clean))
     )
     lexicon: list[str] = []
     for term in sorted((r.term for r in terms.collect()), key=lambda t: (not t.endswith("*"), len(t), t)):

@@ -166,6 +166,25 @@ def test_held_out_accuracy(spark, data_root, rate, label, least):
     assert scored.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least
 
 
+def test_held_out_toxic_texts_are_found_in_every_language(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic = 1")
+    langs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
+    scored = toxicity.rate_toxicity(spark, folder).where("held_out").join(labels, "doc_id").join(langs, "doc_id")
+    recall = {r.lang: r.found for r in scored.groupBy("lang").agg(F.avg("predicted").alias("found")).collect()}
+    assert len(recall) == 4 and min(recall.values()) >= 0.8, recall
+
+
+def test_rare_terms_are_learned_and_copies_are_not(spark):
+    # Made-up texts: a common insult, a rare one, and one toxic text that is copied.
+    other = lambda i: "abcdefghij"[i % 10] * (i // 10 + 1)
+    rows = [(f"{other(i)} scoundrel", 1) for i in range(300)] + [(f"{other(i)} canalla", 1) for i in range(6)]
+    rows += [("harmless copied passage", 1)] * 9 + [("quiet evening", 0)] * 50
+    labelled = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
+    found = toxicity.learn_lexicon(labelled)
+    assert {"scoundrel", "canalla"} <= set(found) and not {"harmless", "copied", "passage"} & set(found)
+
+
 def test_digest_of_empty_chat_is_defined(spark):
     one = chat_format.chat_summary(spark.createDataFrame([(5, 0, None, None)], "conv_id long, turn long, role string, text string")).first()
     assert (one.n_turns, one.turns_sha256) == (1, hashlib.sha256(b"\n\n").hexdigest())
