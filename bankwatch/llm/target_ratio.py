@@ -23,8 +23,6 @@ from bankwatch.llm.tables import GAPS, read, words
 
 BUCKETS = 8192
 MIN_SCORE = -0.07
-#: Labelled documents that make up the trusted target, at most; chosen by a hash of the id.
-TRUSTED_ROWS = 20_000
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
@@ -41,17 +39,22 @@ def hashed_items(tokens: Column) -> Column:
 
 
 def bucket_scores(docs: DataFrame, trusted: DataFrame) -> list[float]:
-    """Per bucket the log ratio of its share in ``trusted`` to its share in ``docs``.
+    """Per bucket the log ratio of its share in trusted documents to its share in all.
 
-    Both have a ``text``. Every text is counted. Each bucket gets one count more
-    in either corpus, so that an unseen one has a score as well.
+    ``docs`` has a ``doc_id`` and a ``text``, ``trusted`` the ids of the trusted ones.
+    Every text is counted. Each bucket gets one count more in either corpus, so that an
+    unseen one has a score as well. Texts become their buckets, two bytes each, where they
+    lie; only those meet the ids.
     """
-    def count(df: DataFrame, name: str) -> DataFrame:
-        items = df.select(words(F.col("text")).alias("w")).select(F.explode(hashed_items(F.col("w"))).alias("bucket"))
-        return items.groupBy("bucket").agg(F.count("*").alias(name))
-
-    raw, target = count(docs, "raw"), count(trusted, "target")
-    shares = {r.bucket: (r.target or 0, r.raw or 0) for r in raw.join(target, "bucket", "full").collect()}
+    items = docs.select("doc_id", hashed_items(words(F.col("text"))).cast("array<smallint>").alias("items"))
+    ids = trusted.select("doc_id").distinct().withColumn("target", F.lit(1))
+    counted = (
+        items.join(ids, "doc_id", "left")
+        .select("target", F.explode("items").alias("bucket"))
+        .groupBy("bucket")
+        .agg(F.count("target").alias("target"), F.count("*").alias("raw"))
+    )
+    shares = {r.bucket: (r.target, r.raw) for r in counted.collect()}
     counts = [shares.get(b, (0, 0)) for b in range(BUCKETS)]
     n_target, n_raw = (sum(c[i] + 1 for c in counts) for i in (0, 1))
     return [math.log((t + 1) / n_target) - math.log((r + 1) / n_raw) for t, r in counts]
@@ -117,14 +120,7 @@ def rate_texts(docs: DataFrame, scores: list[float], min_score: float = MIN_SCOR
 
 
 def select_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict on every document.
-
-    At most ``TRUSTED_ROWS`` documents labelled good are the trusted target, so their
-    ids are few and their texts are picked where they lie, without a shuffle. The
-    corpus is counted whole.
-    """
+    """Verdict on every document; all documents labelled good are the trusted target."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    good = read(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    trusted = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_ROWS)
-    scores = bucket_scores(docs, docs.join(F.broadcast(trusted), "doc_id", "left_semi"))
+    scores = bucket_scores(docs, read(spark, data_dir, "labels").where("quality = 1"))
     return rate_texts(docs, scores).drop("text")

@@ -105,6 +105,24 @@ def test_word_statistics_match_plain_count(docs, rows):
         assert (found[i].n_words, found[i].n_repeat_words) == (len(w), len(covered))
 
 
+def test_every_good_document_is_counted(spark, monkeypatch):
+    rows = [(i, "sea ship" if i % 3 else "grey sea") for i in range(21_000)] + [(None, "old ship"), (5, "calm"), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    good = spark.range(20_500).select(F.col("id").alias("doc_id")).union(spark.createDataFrame([(5,), (None,)], "doc_id long"))
+    tables = {"documents": docs, "labels": good.withColumn("quality", F.lit(1))}
+    monkeypatch.setattr(target_ratio, "read", lambda spark, data_dir, name: tables[name])
+    seen = []
+    monkeypatch.setattr(target_ratio, "rate_texts", lambda docs, scores: seen.append(scores) or docs)
+    target_ratio.select_documents(spark, "")
+    buckets = lambda text: spark.range(1).select(target_ratio.hashed_items(F.split(F.lit(text), " ")).alias("b")).first().b
+    raw, target = np.ones(target_ratio.BUCKETS), np.ones(target_ratio.BUCKETS)
+    for text in ("sea ship", "grey sea", "old ship", "calm"):
+        for b in buckets(text):
+            raw[b] += sum(t == text for _, t in rows)
+            target[b] += sum(t == text for i, t in rows if i is not None and i < 20_500)
+    assert np.allclose(seen[0], np.log(target / target.sum()) - np.log(raw / raw.sum()))
+
+
 def test_piece_ids_equal_the_library(docs, rows):
     with open(default_model(), "rb") as f:
         library = PieceCodec(f.read()).library
