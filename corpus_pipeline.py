@@ -23,7 +23,19 @@ from bankwatch.llm.near_duplicates import near_duplicate_groups
 from bankwatch.llm.piece_encoding import default_model, encode_column
 from bankwatch.llm.quality_model import GOOD_FROM, fit_quality, score_quality
 from bankwatch.llm.repeated_passages import without_repeats
-from bankwatch.llm.tables import read
+from bankwatch.llm.tables import cut, read
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a number of each row's own that grows with ``doc_id``; null ids come last.
+
+    Unique ids serve as they are. Otherwise the sorted rows are stored, so that every
+    later read finds the same numbers.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    order = (F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), F.monotonically_increasing_id())
+    return cut(docs.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()))
 
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,9 +46,10 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word shingles."""
-    groups = near_duplicate_groups(docs.select(F.col("doc_id").alias("id"), "text"), width=5, percent=80)
-    others = groups.where("id != component_id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("id"), "text"), width=5, percent=80)
+    others = groups.where("id != component_id").select(F.col("id").alias("_row"))
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,19 +57,21 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     Documents of which nothing is left are dropped.
     """
-    left = without_repeats(docs.select(F.col("doc_id").alias("id"), "text"))
+    rows = numbered(docs)
+    left = without_repeats(rows.select(F.col("_row").alias("id"), "text"))
     text = F.make_valid_utf8(F.col("kept").cast("string"))
     whole = F.when(F.col("n_removed") > 0, F.replace(text, F.lit("\ufffd"), F.lit(""))).otherwise(text)
-    texts = left.select(F.col("id").alias("doc_id"), "n_removed", whole.alias("text"))
-    rest = docs.drop("text", "n_chars").join(texts, "doc_id").where("text != '' OR n_removed = 0")
+    texts = left.select(F.col("id").alias("_row"), "n_removed", whole.alias("text"))
+    rest = rows.drop("text", "n_chars").join(texts, "_row").where("text != '' OR n_removed = 0")
     return rest.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the mix of sources at weights 5, 2, 1 takes it."""
-    sized = docs.select(F.col("doc_id").alias("id"), "source", word_count(F.col("text")).alias("size"))
-    taken = mix_sources(sized).where("copies > 0").select(F.col("id").alias("doc_id"), "copies")
-    repeated = docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    rows = numbered(docs)
+    sized = rows.select(F.col("_row").alias("id"), "source", word_count(F.col("text")).alias("size"))
+    taken = mix_sources(sized).where("copies > 0").select(F.col("id").alias("_row"), "copies")
+    repeated = rows.join(taken, "_row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return repeated.select(*docs.columns)
 
 

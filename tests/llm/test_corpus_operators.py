@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from bankwatch.llm import chat_format, mixing, near_duplicates, page_text, quality_model, repeated_passages
 from bankwatch.llm import target_ratio, toxicity, vector_search
 from bankwatch.llm.piece_encoding import PieceCodec, default_model, encode_column
@@ -203,6 +204,22 @@ def test_rare_terms_are_learned_and_copies_are_not(spark):
     assert {"scoundrel", "canalla"} <= set(found) and not {"harmless", "copied", "passage"} & set(found)
 
 
+def test_stages_keep_rows_with_null_and_repeated_ids(spark, monkeypatch):
+    pick = random.Random(6)
+    a, b, c, d, e, shared = (" ".join(f"w{pick.randrange(10**6)}" for _ in range(40)) for _ in range(6))
+    texts = [(1, a), (1, a), (None, b), (None, c), (2, d), (2, e), (3, shared), (None, f"{b[::-1]} {shared}")]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in texts], "doc_id long, text string, lang string, source string, n_chars long")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    monkeypatch.setattr(corpus_pipeline, "read", lambda *_: labels)
+    monkeypatch.setattr(corpus_pipeline, "GOOD_FROM", 0.0)
+    result = lambda stage: sorted(((r.doc_id, r.text) for r in stage(spark, docs, "").collect()), key=str)
+    assert result(corpus_pipeline.quality) == sorted(texts, key=str)
+    assert result(corpus_pipeline.near_duplicates) == sorted(texts[1:], key=str)
+    assert result(corpus_pipeline.repeated_passages) == sorted([*texts[1:-1], (None, f"{b[::-1]} ")], key=str)
+    assert result(corpus_pipeline.source_mix) == sorted(texts, key=str)
+    assert corpus_pipeline.encode(spark, docs, "").count() == len(texts)
+
+
 def test_digest_of_empty_chat_is_defined(spark):
     one = chat_format.chat_summary(spark.createDataFrame([(5, 0, None, None)], "conv_id long, turn long, role string, text string")).first()
     assert (one.n_turns, one.turns_sha256) == (1, hashlib.sha256(b"\n\n").hexdigest())
