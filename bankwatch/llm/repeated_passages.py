@@ -14,7 +14,8 @@ so the work is narrowed first:
    looked at once.
 3. Cuttings with the same anchor meet in one task. Intervals of their
    Burrows-Wheeler transform give all strings of ``LENGTH`` bytes that are equal, and
-   the smallest id that holds each.
+   the smallest id that holds each. Anchors with too much text around them for one
+   task have their strings grouped one by one instead, over all tasks.
 4. Each document takes out what the table of its cuttings says is held earlier.
 """
 
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankwatch.llm.suffix_intervals import equal_prefix_groups
-from bankwatch.llm.tables import MAP_BITS, bit_map, in_map, read
+from bankwatch.llm.tables import MAP_BITS, bit_maps, in_map, read
 from bankwatch.llm.words import SubstringHashes, Texts, texts
 
 LENGTH = 50
@@ -62,8 +63,8 @@ def anchors(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return at, owner[at], hashes[at]
 
 
-def shared_anchor_map(docs: DataFrame) -> np.ndarray:
-    """Bit map of the hashes of anchors that two documents or more hold."""
+def shared_anchor_maps(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Bit maps of anchors that two documents or more hold: those for one task, and frequent ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,8 +76,10 @@ def shared_anchor_map(docs: DataFrame) -> np.ndarray:
                 )
 
     found = docs.mapInArrow(run, "anchor long, id long")
-    held = found.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
-    return bit_map(held.select(F.shiftrightunsigned("anchor", 64 - MAP_BITS).alias("place")))
+    held = found.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("n")).where("a < b")
+    often = F.col("n") * (2 * LENGTH - ANCHOR + 1) > TRANSFORM_BYTES
+    shared, frequent = bit_maps(held.select(F.shiftrightunsigned("anchor", 64 - MAP_BITS).alias("place"), often.alias("often")), F.lit(True), F.col("often"))
+    return shared & ~frequent, frequent
 
 
 def cuttings(docs: DataFrame, shared: np.ndarray) -> DataFrame:
@@ -163,6 +166,18 @@ def held_earlier(cut_out: DataFrame) -> DataFrame:
     return placed.select("anchor", "id", key, "cutting").mapInArrow(run, "anchor long, key long, holders array<long>")
 
 
+def frequent_held_earlier(cut_out: DataFrame) -> DataFrame:
+    """The same as ``held_earlier`` for anchors with any number of cuttings."""
+    distinct = cut_out.groupBy("anchor", "cutting").agg(F.min("id").alias("id"))
+    starts = F.sequence(F.lit(1), F.length("cutting") - LENGTH + 1)
+    hashes = F.transform(starts, lambda at: F.xxhash64(F.substring("cutting", at, LENGTH)))
+    strings = distinct.select("anchor", "id", F.xxhash64("cutting").alias("key"), F.posexplode(hashes).alias("i", "string"))
+    least = strings.groupBy("anchor", "string").agg(F.min("id").alias("holder"))
+    found = strings.join(least, ["anchor", "string"]).groupBy("anchor", "key")
+    holders = found.agg(F.sort_array(F.collect_list(F.struct("i", "holder"))).alias("found"))
+    return holders.select("anchor", "key", F.col("found.holder").alias("holders"))
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Documents (id, text) less what earlier ones hold.
 
@@ -172,7 +187,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     the search, and each of its rows is cut by the marks of all.
     """
     docs = docs.select(F.col("id").cast("long").alias("id"), "text")
-    cut_out = cuttings(docs, shared_anchor_map(docs))
+    shared, frequent = shared_anchor_maps(docs)
+    cut_out, held = cuttings(docs, shared | frequent), held_earlier(cuttings(docs, shared))
+    if frequent.any():
+        held = held.union(frequent_held_earlier(cuttings(docs, frequent)))
     # One bit per string of the cutting that an earlier document holds.
     bits = F.expr(
         "IF(size(holders) = 1, IF(holders[0] < id, shiftleft(1L, n) - 1, 0L), "
@@ -183,7 +201,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         "id", "at", "anchor", F.xxhash64("cutting").alias("key"), (F.length("cutting") - LENGTH + 1).alias("n")
     )
     marks = (
-        places.join(held_earlier(cut_out), ["anchor", "key"])
+        places.join(held, ["anchor", "key"])
         .select("id", F.struct("at", bits.alias("bits")).alias("mark"))
         .where("mark.bits != 0")
         .groupBy("id")

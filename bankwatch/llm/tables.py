@@ -41,11 +41,19 @@ def words(text: Column) -> Column:
 
 def bit_map(places: DataFrame) -> np.ndarray:
     """Bit map of fixed size with the bits set that the column ``place`` names."""
+    return bit_maps(places, F.lit(True))[0]
+
+
+def bit_maps(places: DataFrame, *marks: Column) -> list[np.ndarray]:
+    """A bit map for each of ``marks``, of the places of rows for which it holds."""
     bit = F.expr("shiftleft(1L, cast(place & 63 AS int))")
-    found = places.groupBy(F.shiftright("place", 6).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    bits = np.zeros(1 << (MAP_BITS - 6), dtype=np.int64)
-    bits[found["word"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64)
-    return bits
+    found = places.groupBy(F.shiftright("place", 6).cast("int").alias("word")).agg(
+        *[F.bit_or(F.when(mark, bit).otherwise(F.lit(0).cast("long"))).alias(f"bits{i}") for i, mark in enumerate(marks)]
+    ).toPandas()
+    maps = [np.zeros(1 << (MAP_BITS - 6), dtype=np.int64) for _ in marks]
+    for i, bits in enumerate(maps):
+        bits[found["word"].to_numpy(dtype=np.int64)] = found[f"bits{i}"].to_numpy(dtype=np.int64)
+    return maps
 
 
 def in_map(bits: np.ndarray, places: np.ndarray) -> np.ndarray:

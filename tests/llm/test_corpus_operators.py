@@ -64,6 +64,19 @@ def test_family_around_the_threshold_keeps_every_link(spark):
     assert len({r.component_id for r in found}) > 5
 
 
+def test_frequent_anchors_do_not_meet_in_one_task(spark, monkeypatch):
+    pick = random.Random(7)
+    side = lambda: "".join(pick.choice("abcdefgh") for _ in range(60))
+    phrase = "a phrase that many texts share, 40 bytes"
+    rows = [(i, side() + phrase + ("" if i % 4 else " and then the same end") + side()) for i in range(60)]
+    seen, whole = [], repeated_passages.held_earlier
+    monkeypatch.setattr(repeated_passages, "TRANSFORM_BYTES", 2000)
+    monkeypatch.setattr(repeated_passages, "held_earlier", lambda cut_out: seen.append(cut_out) or whole(cut_out))
+    test_repeated_passages_match_all_strings(spark.createDataFrame(rows, "id long, text string"), rows)
+    sizes = seen[0].groupBy("anchor").agg(F.sum(F.length("cutting")).alias("size"))
+    assert sizes.where("size > 2000").isEmpty()
+
+
 def test_repeated_passages_match_all_strings(docs, rows):
     first, expected = {}, {}
     for i, text in rows:
