@@ -6,45 +6,54 @@ commutative, associative and idempotent (given that equal keys and versions
 mean copies), so batches may come split in any way, in any order, and a batch
 applied twice after a failure changes nothing.
 
-The stored table is partitioned by a derived ``_part`` column (a hash bucket
-of a key, or a calendar year). A merge reads and rewrites only the partitions
-its batch touches, using dynamic partition overwrite, so its cost follows the
-batch rather than the table. The merged partitions are checkpointed to the
-shared checkpoint folder before the overwrite, which cuts their lineage from
-the files being replaced.
+The stored table is partitioned by a value derived from its key (a hash bucket, or a
+calendar month). A merge reads the partitions its batch touches, writes them to
+new folders, and then publishes an edition of the table that takes these and
+keeps all others. Its cost follows the batch rather than the table, earlier results still
+read, and a stop before the last step leaves the table as it was.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankwatch.operators.records import latest_record
-from bankwatch.sources.store import TableStore
+from bankwatch.sources.store import PART, TableStore
 
-PART = "_part"
 
+@dataclass(frozen=True)
+class PartitionRule:
+    """How a table's rows are assigned to partitions. A table keeps the rule it began with."""
 
-def hash_bucket(*cols: str, buckets: int = 64) -> Callable[[], Column]:
-    """Partition rule: a stable hash bucket of the given key columns."""
-    return lambda: F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
+    column: str
+    by: str  #: "month" of a date, "value" of a whole number, or a number of hash buckets
 
+    def __str__(self) -> str:
+        return f"{self.column}:{self.by}"
 
-def year_of(col: str) -> Callable[[], Column]:
-    """Partition rule: the calendar year of a date column."""
-    return lambda: F.year(F.col(col))
+    @classmethod
+    def of(cls, text: str) -> "PartitionRule":
+        return cls(*text.rsplit(":", 1))
 
+    def value(self) -> Column:
+        c = F.col(self.column)
+        if self.by == "month":
+            return F.coalesce(F.year(c) * 100 + F.month(c), F.lit(0))
+        return c.cast("int") if self.by == "value" else F.pmod(F.xxhash64(c), F.lit(int(self.by))).cast("int")
 
-def _write(df: DataFrame, path: str, dynamic: bool) -> None:
-    # Rebalance lets adaptive execution size the write tasks per partition
-    # value: few files for small partitions, split tasks for large ones.
-    # The mode is always stated: a session default of dynamic overwrite would
-    # otherwise leave stale partitions behind when a table is rebuilt whole.
-    writer = df.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART)
-    writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-    writer.parquet(path)
+
+def hash_bucket(column: str, buckets: int = 64) -> PartitionRule:
+    """Partition rule: a stable hash bucket of a key column."""
+    return PartitionRule(column, str(buckets))
+
+
+def month_of(column: str) -> PartitionRule:
+    """Partition rule: the calendar month of a date column of the key."""
+    return PartitionRule(column, "month")
 
 
 def merge_latest(
@@ -53,43 +62,42 @@ def merge_latest(
     batch: DataFrame,
     keys: Sequence[str],
     version: str,
-    partition: Callable[[], Column],
-    fresh: bool = False,
-) -> tuple[DataFrame, list | None]:
-    """Merge ``batch`` into stored table ``name``.
-
-    Returns the table's rows and the partitions the merge rewrote (``None``
-    when the whole table was written). With ``fresh`` the table is rebuilt
-    from the batch alone.
+    partition: PartitionRule,
+    progress: dict | None = None,
+) -> tuple[DataFrame, set[str]]:
+    """Merge ``batch`` into stored table ``name``, which the first merge creates.
+
+    Returns the table's rows and the partitions that the batch touched.
+    ``progress`` is noted with the table in the same step.
+    """
+    before = store.current(name)
+    if before:
+        partition = PartitionRule.of(before.rule)
+    # The partition is a function of the key, so the raw batch names the
+    # touched partitions without choosing records first.
+    touched = {str(r[0]) for r in batch.select(partition.value()).distinct().collect()}
+    rows = latest_record(batch, keys, version)
+    if before:
+        stored = store.read(name, before, touched).select(*batch.columns)
+        rows = latest_record(stored.unionByName(rows), keys, version)
+    replace_partitions(rows, store, name, touched, partition, progress)
+    return store.load(name).select(*batch.columns), touched
+
+
+def replace_partitions(
+    rows: DataFrame,
+    store: TableStore,
+    name: str,
+    touched: Collection[str] | None,
+    partition: PartitionRule,
+    progress: dict | None = None,
+) -> None:
+    """Publish ``rows`` in place of the ``touched`` partitions of ``name`` (of all, when ``None``).
+
+    A touched partition without rows leaves the table.
     """
-    spark = batch.sparkSession
-    path = store.table_path(name)
-    cols = batch.columns
-    incoming = latest_record(batch, keys, version).withColumn(PART, partition())
-    touched = None
-    if fresh or not store.exists(name):
-        _write(incoming, path, dynamic=False)
-    else:
-        store.checkpoint_dir()
-        # The partition is a function of the key, so the raw batch's key columns
-        # name the touched partitions without choosing records first.
-        touched = [r[0] for r in batch.select(partition().alias(PART)).distinct().collect()]
-        current = spark.read.parquet(path).where(F.col(PART).isin(touched))
-        both = current.select(*cols, PART).unionByName(incoming)
-        merged = latest_record(both, keys, version).checkpoint(eager=True)
-        _write(merged, path, dynamic=True)
-    store.register(name, path)
-    return spark.read.parquet(path).select(*cols), touched
-
-
-def read_partitions(store: TableStore, name: str, touched: list | None) -> DataFrame:
-    """The stored rows of ``name`` in the given partitions (all when ``None``), with ``_part``."""
-    df = store.spark.read.parquet(store.table_path(name))
-    return df if touched is None else df.where(F.col(PART).isin(touched))
-
-
-def write_partitions(df: DataFrame, store: TableStore, name: str, touched: list | None) -> None:
-    """Replace the partitions of ``name`` present in ``df`` (the whole table when ``None``)."""
-    path = store.table_path(name)
-    _write(df, path, dynamic=touched is not None and store.exists(name))
-    store.register(name, path)
+    before = store.current(name)
+    kept = {} if before is None or touched is None else {p: f for p, f in before.parts.items() if p not in touched}
+    parts = store.write(rows.withColumn(PART, partition.value()), name, by_part=True) if touched or touched is None else {}
+    noted = (before.progress if before else {}) | (progress or {})
+    store.publish(name, rows.schema, kept | parts, str(partition), noted, before=before)

@@ -63,16 +63,8 @@ def compound_price_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_ticker_extracts(indicators: DataFrame, path: str) -> None:
-    """Replace the extracts under ``path``: one folder per Ticker, key in the folder name."""
-    # Static overwrite replaces every extract, including those of tickers no
-    # longer in the feed, whatever the session's default mode.
-    (
-        indicators.hint("rebalance", "Ticker")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("Ticker")
-        .parquet(path)
-    )
+    """Write the extracts to the new folder ``path``: one folder per Ticker, key in the folder name."""
+    indicators.hint("rebalance", "Ticker").write.partitionBy("Ticker").parquet(path)
 
 
 def read_ticker_extracts(spark: SparkSession, path: str) -> DataFrame:
@@ -91,7 +83,7 @@ def read_ticker_extracts(spark: SparkSession, path: str) -> DataFrame:
 
 def ticker_extracts(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Write one price extract per ticker, with indicators, and read them back."""
-    path = _store(spark, store).extract_path("ticker_extracts")
+    path = _store(spark, store).new_path("extracts", "ticker_extracts")
     write_ticker_extracts(price_indicators_frame(spark, data_dir), path)
     return read_ticker_extracts(spark, path)
 

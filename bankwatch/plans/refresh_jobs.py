@@ -12,7 +12,7 @@ from bankwatch.operators import forecast as fc
 from bankwatch.operators import loans as ln
 from bankwatch.operators import market as mk
 from bankwatch.operators import scorecard as score
-from bankwatch.operators.merge import hash_bucket, merge_latest, year_of
+from bankwatch.operators.merge import hash_bucket, merge_latest, month_of
 from bankwatch.plans import financial_jobs, forecast_jobs, loan_jobs, market_jobs, scorecard_jobs
 from bankwatch.schemas import QUARTERLY_STATEMENTS
 from bankwatch.sources import raw
@@ -24,69 +24,68 @@ def _store(spark: SparkSession, store: TableStore | None) -> TableStore:
     return store or TableStore.default(spark)
 
 
-def upsert_share_prices(
-    spark: SparkSession, data_dir: str, store: TableStore | None = None, fresh: bool = True
-) -> DataFrame:
-    """Merge the price feed into the price table keyed by (Bank, Date).
+def upsert_share_prices(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Merge the price feed of ``data_dir`` into the price table keyed by (Bank, Date).
 
-    ``fresh`` rebuilds the table from this feed; without it the feed is merged
-    into the table as it stands.
+    Deliveries accumulate in the given store; without one, every feed folder has
+    tables of its own. A daily delivery rewrites the current month only.
     """
-    batch = raw.share_prices(spark, data_dir)
     table, _ = merge_latest(
-        _store(spark, store), "share_prices_latest", batch, ["Bank", "Date"], "Received_At",
-        year_of("Date"), fresh=fresh,
+        store or TableStore.for_feed(spark, data_dir), "share_prices_latest", raw.share_prices(spark, data_dir),
+        ["Bank", "Date"], "Received_At", month_of("Date"),
     )
     return table
 
 
-def upsert_statements(
-    spark: SparkSession, data_dir: str, store: TableStore | None = None, fresh: bool = True
-) -> DataFrame:
+def upsert_statements(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Merge quarterly filings into the statements table keyed by (Bank, Quarter)."""
-    batch = raw.quarterly_statements(spark, data_dir)
     table, _ = merge_latest(
-        _store(spark, store), "statements_latest", batch, ["Bank", "Quarter"], "Filed_At",
-        hash_bucket("Bank"), fresh=fresh,
+        store or TableStore.for_feed(spark, data_dir), "statements_latest", raw.quarterly_statements(spark, data_dir),
+        ["Bank", "Quarter"], "Filed_At", hash_bucket("Bank"),
     )
     return table
 
 
 def current_loan_book(
-    spark: SparkSession, data_dir: str, store: TableStore | None = None, fresh: bool = True, buckets: int = 64
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, buckets: int = 64
 ) -> DataFrame:
     """Merge loan records into the current loan book keyed by Loan_Id.
 
     The book is stored in ``buckets`` hash buckets of Loan_Id; a merge rewrites
     only the buckets its batch touches, so a larger book wants more buckets to
-    keep each rewrite unit small. Keep the count fixed for the life of a table.
+    keep each rewrite unit small. A book keeps the count that it began with.
     """
-    batch = raw.loan_book(spark, data_dir)
     table, _ = merge_latest(
-        _store(spark, store), "current_loan_book", batch, ["Loan_Id"], "Updated_At",
-        hash_bucket("Loan_Id", buckets=buckets), fresh=fresh,
+        store or TableStore.for_feed(spark, data_dir), "current_loan_book", raw.loan_book(spark, data_dir),
+        ["Loan_Id"], "Updated_At", hash_bucket("Loan_Id", buckets),
     )
     return table
 
 
 def price_feed_stream(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Stream the share-price file of ``data_dir`` into the latest-record price table."""
-    return feeds.price_feed_stream(spark, data_dir, store, glob="share_prices.parquet")
+    """Stream the share-price file of ``data_dir`` into a latest-record price table; a later run goes on from there."""
+    return feeds.price_feed_stream(
+        spark, data_dir, store or TableStore.for_feed(spark, data_dir), glob="share_prices.parquet"
+    )
 
 
 def loan_status_stream(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Stream the loan-book file of ``data_dir`` into the current book and NPA counts."""
-    return feeds.loan_status_stream(spark, data_dir, store, glob="loan_book.parquet")
+    """Stream the loan-book file of ``data_dir`` into a current book and its NPA counts; a later run goes on from there."""
+    return feeds.loan_status_stream(
+        spark, data_dir, store or TableStore.for_feed(spark, data_dir), glob="loan_book.parquet"
+    )
 
 
 def incremental_kpi_refresh(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Stream the statements file of ``data_dir`` into the live quarterly KPI table."""
-    return feeds.incremental_kpi_refresh(spark, data_dir, store, glob="quarterly_statements.parquet")
+    """Stream the statements file of ``data_dir`` into the quarterly KPI table; a later run goes on from there."""
+    return feeds.incremental_kpi_refresh(
+        spark, data_dir, store or TableStore.for_feed(spark, data_dir), glob="quarterly_statements.parquet"
+    )
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Export the statements as headed CSV and read them back with the declared schema."""
-    path = _store(spark, store).csv_path("quarterly_statements_export")
+    path = _store(spark, store).new_path("csv", "quarterly_statements_export")
     write_csv(raw.quarterly_statements(spark, data_dir), path)
     return read_csv(spark, path, QUARTERLY_STATEMENTS)
 

@@ -2,10 +2,10 @@
 
 Each stream reads a landing folder of Parquet files with a declared schema and
 applies every micro-batch with ``foreachBatch`` as a keyed merge into a stored
-table (see :mod:`bankwatch.operators.merge`). Progress is kept in the stream's
-checkpoint folder: after a stop, a restart from the same checkpoint continues
-with the files not yet committed, and a micro-batch replayed after a failure
-is harmless because the merge is idempotent. Late records are simply merged
+table (see :mod:`bankwatch.operators.merge`). Each stream, source and table have one
+progress folder. Its name and the last applied batch are noted with the table, in the
+step that publishes the batch: a later run goes on with the files not read yet,
+and a micro-batch that comes again after a stop is left out. Late records are simply merged
 by their version column; nothing is dropped by a watermark, since the tables
 keep the latest record per key rather than time windows.
 """
@@ -18,16 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankwatch.operators import financials as fin
-from bankwatch.operators.merge import (
-    PART,
-    hash_bucket,
-    merge_latest,
-    read_partitions,
-    write_partitions,
-    year_of,
-)
+from bankwatch.operators.merge import PartitionRule, hash_bucket, merge_latest, month_of, replace_partitions
 from bankwatch.schemas import LOAN_BOOK, QUARTERLY_STATEMENTS, SHARE_PRICES
-from bankwatch.sources.store import TableStore
+from bankwatch.sources.store import PART, TableStore
 
 
 def _source(spark: SparkSession, schema, source_dir: str, glob: str | None, max_files: int | None) -> DataFrame:
@@ -43,11 +36,22 @@ def _source(spark: SparkSession, schema, source_dir: str, glob: str | None, max_
     return reader.parquet(source_dir)
 
 
-def _checkpoint(store: TableStore, stream: str, checkpoint: str | None) -> tuple[str, bool]:
-    """The stream's progress folder; a new one (and a fresh table) when none is given."""
-    if checkpoint:
-        return checkpoint, False
-    return f"{store.root}/_streams/{stream}/{uuid.uuid4().hex}", True
+class Progress:
+    """How far a source has been read into a table."""
+
+    def __init__(self, store: TableStore, table: str, source_dir: str, glob: str | None, checkpoint: str | None) -> None:
+        self.source = f"{source_dir.rstrip('/')}/{glob or ''}"
+        edition = store.current(table)
+        noted = (edition.progress if edition else {}).get(self.source, {})
+        self.folder = checkpoint or noted.get("folder") or f"{store.root}/_streams/{table}/{uuid.uuid4().hex}"
+        self.batch = noted["batch"] if noted.get("folder") == self.folder else -1
+
+    def done(self, batch_id: int) -> bool:
+        return batch_id <= self.batch
+
+    def after(self, batch_id: int) -> dict:
+        """What to note with the table once a batch is in it."""
+        return {self.source: {"folder": self.folder, "batch": batch_id}}
 
 
 def _run(stream: DataFrame, apply, checkpoint: str, available_now: bool):
@@ -59,7 +63,7 @@ def _run(stream: DataFrame, apply, checkpoint: str, available_now: bool):
     return query
 
 
-PRICE_TABLE = "share_prices_latest"
+PRICE_TABLE = "streamed_share_prices"
 
 
 def price_feed_stream(
@@ -78,19 +82,18 @@ def price_feed_stream(
     running. Returns the stored table.
     """
     store = store or TableStore.default(spark)
-    ckpt, fresh = _checkpoint(store, "price_feed", checkpoint)
+    progress = Progress(store, PRICE_TABLE, source_dir, glob, checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(
-            store, PRICE_TABLE, batch, ["Bank", "Date"], "Received_At", year_of("Date"),
-            fresh=fresh and batch_id == 0,
-        )
+        if not progress.done(batch_id):
+            keys, noted = ["Bank", "Date"], progress.after(batch_id)
+            merge_latest(store, PRICE_TABLE, batch, keys, "Received_At", month_of("Date"), noted)
 
-    _run(_source(spark, SHARE_PRICES, source_dir, glob, max_files), apply, ckpt, available_now)
+    _run(_source(spark, SHARE_PRICES, source_dir, glob, max_files), apply, progress.folder, available_now)
     return store.load(PRICE_TABLE).select(*SHARE_PRICES.fieldNames())
 
 
-BOOK_TABLE = "current_loan_book"
+BOOK_TABLE = "streamed_loan_book"
 COUNTS_TABLE = "loan_npa_counts"
 
 
@@ -116,21 +119,19 @@ def npa_counts(counts: DataFrame) -> DataFrame:
     return agg.select("Bank", "Loans", "NPA_Count", rate.alias("NPA_Rate_Pct"))
 
 
-def apply_loan_batch(store: TableStore, batch: DataFrame, fresh: bool = False, buckets: int = 64) -> None:
+def apply_loan_batch(store: TableStore, batch: DataFrame, progress: dict | None = None, buckets: int = 64) -> None:
     """Merge loan versions into the current book, then recount the partitions they touched.
 
     Counts are kept per (partition, bank) and rebuilt from the merged book
     partitions, so a replayed batch recounts the same rows and nothing is
-    counted twice.
+    counted twice. Progress is noted with the counts, the last table written.
     """
-    _, touched = merge_latest(
-        store, BOOK_TABLE, batch, ["Loan_Id"], "Updated_At", hash_bucket("Loan_Id", buckets=buckets),
-        fresh=fresh,
-    )
+    _, touched = merge_latest(store, BOOK_TABLE, batch, ["Loan_Id"], "Updated_At", hash_bucket("Loan_Id", buckets))
+    book = store.current(BOOK_TABLE)
     if not store.exists(COUNTS_TABLE):
         touched = None
-    counts = _partition_counts(read_partitions(store, BOOK_TABLE, touched))
-    write_partitions(counts, store, COUNTS_TABLE, touched)
+    counts = _partition_counts(store.read(BOOK_TABLE, book, touched)).withColumnRenamed(PART, "Book_Part")
+    replace_partitions(counts, store, COUNTS_TABLE, touched, PartitionRule("Book_Part", "value"), progress)
 
 
 def loan_status_stream(
@@ -144,37 +145,36 @@ def loan_status_stream(
 ) -> DataFrame:
     """Apply loan record versions to the current book and keep per-bank NPA counts."""
     store = store or TableStore.default(spark)
-    ckpt, fresh = _checkpoint(store, "loan_status", checkpoint)
+    progress = Progress(store, COUNTS_TABLE, source_dir, glob, checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_loan_batch(store, batch, fresh=fresh and batch_id == 0)
+        if not progress.done(batch_id):
+            apply_loan_batch(store, batch, progress.after(batch_id))
 
-    _run(_source(spark, LOAN_BOOK, source_dir, glob, max_files), apply, ckpt, available_now)
+    _run(_source(spark, LOAN_BOOK, source_dir, glob, max_files), apply, progress.folder, available_now)
     return npa_counts(store.load(COUNTS_TABLE))
 
 
-STATEMENT_TABLE = "statements_latest"
-LIVE_KPI_TABLE = "kpi_financials_live"
+STATEMENT_TABLE = "streamed_statements"
+KPI_TABLE = "kpi_financials"
 
 
-def apply_statement_batch(store: TableStore, batch: DataFrame, fresh: bool = False, buckets: int = 64) -> None:
+def apply_statement_batch(store: TableStore, batch: DataFrame, progress: dict | None = None, buckets: int = 64) -> None:
     """Merge filings, then rebuild the KPI rows of every bank in the touched partitions.
 
     Statements and KPIs are both partitioned by a hash bucket of Bank, so a
     bank's whole history sits in one partition: the KPIs of a touched
     partition are recomputed from its statements alone, which covers
     restatements and new quarters that shift later growth and trend values.
+    A KPI table that was last replaced whole is rebuilt from all statements.
     """
-    _, touched = merge_latest(
-        store, STATEMENT_TABLE, batch, ["Bank", "Quarter"], "Filed_At", hash_bucket("Bank", buckets=buckets),
-        fresh=fresh,
-    )
-    if not store.exists(LIVE_KPI_TABLE):
+    _, touched = merge_latest(store, STATEMENT_TABLE, batch, ["Bank", "Quarter"], "Filed_At", hash_bucket("Bank", buckets))
+    statements, kpis = store.current(STATEMENT_TABLE), store.current(KPI_TABLE)
+    if kpis is None or kpis.rule != statements.rule:
         touched = None
-    statements = read_partitions(store, STATEMENT_TABLE, touched)
-    kpis = fin.kpi_financials(fin.clean_financials(statements.drop(PART)))
-    bucket = hash_bucket("Bank", buckets=buckets)
-    write_partitions(kpis.withColumn(PART, bucket()), store, LIVE_KPI_TABLE, touched)
+    filings = store.read(STATEMENT_TABLE, statements, touched).drop(PART)
+    rows = fin.kpi_financials(fin.clean_financials(filings))
+    replace_partitions(rows, store, KPI_TABLE, touched, PartitionRule.of(statements.rule), progress)
 
 
 def incremental_kpi_refresh(
@@ -186,12 +186,13 @@ def incremental_kpi_refresh(
     max_files: int | None = None,
     available_now: bool = True,
 ) -> DataFrame:
-    """Keep the live quarterly KPI table current as filings arrive; returns its rows."""
+    """Keep the stored quarterly KPI table current as filings arrive; returns its rows."""
     store = store or TableStore.default(spark)
-    ckpt, fresh = _checkpoint(store, "kpi_refresh", checkpoint)
+    progress = Progress(store, KPI_TABLE, source_dir, glob, checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_statement_batch(store, batch, fresh=fresh and batch_id == 0)
+        if not progress.done(batch_id):
+            apply_statement_batch(store, batch, progress.after(batch_id))
 
-    _run(_source(spark, QUARTERLY_STATEMENTS, source_dir, glob, max_files), apply, ckpt, available_now)
-    return store.load(LIVE_KPI_TABLE).select(*fin.KPI_FINANCIALS_COLUMNS)
+    _run(_source(spark, QUARTERLY_STATEMENTS, source_dir, glob, max_files), apply, progress.folder, available_now)
+    return store.load(KPI_TABLE).select(*fin.KPI_FINANCIALS_COLUMNS)

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from bankwatch.operators.merge import hash_bucket, merge_latest, year_of
+from bankwatch.operators.merge import hash_bucket, merge_latest, month_of
 from bankwatch.operators.records import latest_record
 from bankwatch.sources import raw
 from bankwatch.sources.store import TableStore
@@ -26,7 +26,7 @@ def test_price_merge_laws(spark, data_root):
     for order in ([0, 1, 2], [2, 0, 1]):
         store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
         for i in order + [order[0]]:
-            table, _ = merge_latest(store, "p", parts[i], ["Bank", "Date"], "Received_At", year_of("Date"))
+            table, _ = merge_latest(store, "p", parts[i], ["Bank", "Date"], "Received_At", month_of("Date"))
         assert_same_rows(spark_rows(table), expected)
 
 
@@ -108,28 +108,18 @@ def test_price_stream_restart_with_resent_records(spark, data_root, max_files):
     assert_same_rows(spark_rows(out), expected)
 
 
-def test_fresh_merge_drops_partitions_missing_from_the_batch(spark, data_root):
-    feed = raw.share_prices(spark, os.path.join(data_root, "sf0.001"))
-    first_year = feed.agg(F.min(F.year("Date"))).first()[0]
-    early = feed.where(F.year("Date") == first_year)
-    later = feed.where(F.year("Date") > first_year)
-    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    merge_latest(store, "p", feed, ["Bank", "Date"], "Received_At", year_of("Date"))
-    table, _ = merge_latest(store, "p", later, ["Bank", "Date"], "Received_At", year_of("Date"), fresh=True)
-    assert early.count() > 0
-    assert_same_rows(spark_rows(table), spark_rows(latest_record(later, ["Bank", "Date"], "Received_At")))
-
-
-def test_ticker_extracts_drop_tickers_no_longer_in_the_feed(spark, data_root):
+def test_ticker_extracts_drop_tickers_no_longer_in_the_feed(spark, data_root, store):
     from bankwatch.plans.market_jobs import read_ticker_extracts, write_ticker_extracts
 
     feed = raw.share_prices(spark, os.path.join(data_root, "sf0.001"))
     tickers = sorted(r[0] for r in feed.select("Ticker").distinct().collect())
-    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/extracts"
-    write_ticker_extracts(feed, path)
-    write_ticker_extracts(feed.where(F.col("Ticker") != tickers[0]), path)
-    left = {r[0] for r in read_ticker_extracts(spark, path).select("Ticker").distinct().collect()}
-    assert left == set(tickers[1:])
+    found = []
+    for df in (feed, feed.where(F.col("Ticker") != tickers[0])):
+        path = store.new_path("extracts", "t")
+        write_ticker_extracts(df, path)
+        found.append(read_ticker_extracts(spark, path))
+    seen = [{r[0] for r in df.select("Ticker").distinct().collect()} for df in found]
+    assert seen == [set(tickers), set(tickers[1:])]
 
 
 def test_catalog_table_sees_every_merged_partition(spark, data_root):
@@ -137,10 +127,10 @@ def test_catalog_table_sees_every_merged_partition(spark, data_root):
     first_year = feed.agg(F.min(F.year("Date"))).first()[0]
     store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     merge_latest(store, "prices_by_year", feed.where(F.year("Date") == first_year), ["Bank", "Date"],
-                 "Received_At", year_of("Date"))
+                 "Received_At", month_of("Date"))
     # The second batch adds partitions (later years) the table did not have.
     merge_latest(store, "prices_by_year", feed.where(F.year("Date") > first_year), ["Bank", "Date"],
-                 "Received_At", year_of("Date"))
+                 "Received_At", month_of("Date"))
     expected = spark_rows(latest_record(feed, ["Bank", "Date"], "Received_At"))
     assert_same_rows(spark_rows(spark.table("prices_by_year").select(*feed.columns)), expected)
 
@@ -151,7 +141,9 @@ def test_current_loan_book_with_fewer_buckets(spark, data_root):
 
     data_dir = os.path.join(data_root, "sf0.001")
     store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    book = refresh_jobs.current_loan_book(spark, data_dir, store, buckets=8)
+    refresh_jobs.current_loan_book(spark, data_dir, store, buckets=8)
+    # The table keeps the number of buckets it began with.
+    book = refresh_jobs.current_loan_book(spark, data_dir, store)
     expected = spark_rows(latest_record(raw.loan_book(spark, data_dir), ["Loan_Id"], "Updated_At"))
     assert_same_rows(spark_rows(book), expected)
     parts = store.load("current_loan_book").select(PART).distinct().count()
