@@ -141,3 +141,19 @@ def kpi_financials(
             "Basel_Status": rules.basel_status(F.col("Capital_Ratio_Pct")),
         }
     )
+
+
+def edition_differences(first: DataFrame, current: DataFrame) -> DataFrame:
+    """Every measure that differs between two editions of the KPI table, null counting as equal to null.
+
+    A quarter that one edition lacks has null there for all measures.
+    """
+    keys = ["Bank", "Year", "Quarter"]
+    measures = [name for name, kind in current.dtypes if kind == "double"]
+    side = lambda df, name: df.select(*keys, F.struct(*measures).alias(name))
+    both = side(first, "_first").join(side(current, "_current"), keys, "full")
+    changes = F.array(*[
+        F.struct(F.lit(m).alias("Measure"), F.col(f"_first.{m}").alias("First_Value"), F.col(f"_current.{m}").alias("Current_Value"))
+        for m in measures
+    ])
+    return both.select(*keys, F.inline(changes)).where(~F.col("First_Value").eqNullSafe(F.col("Current_Value")))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankwatch.functions import rules
-from bankwatch.functions.calendar import add_quarters, period_label
+from bankwatch.functions.calendar import add_quarters, period_label, quarter_index
 from bankwatch.functions.rounding import round_even
 
 # Float64 machine epsilon, the floor of |y| in the percentage error.
@@ -126,6 +126,38 @@ def forecast_horizon(
     )
 
 
+def backtest(kpis: DataFrame, min_quarters: int = 12, horizon: int = 4, gap: int = 1, band_rate: float = 0.03) -> DataFrame:
+    """Out-of-sample error of the forecasts: each is made from the quarters up to its origin alone.
+
+    Running sums give the fit at every quarter of a series in one pass. Each
+    quarter then meets the fits of the ``horizon`` quarters before it, found by a
+    range frame over the same sorted series.
+    """
+    series = Window.partitionBy("Bank", "Metric").orderBy("_q")
+    known = metric_series(kpis).withColumn("_q", quarter_index(F.col("Year"), F.col("Quarter")))
+    sums = {f"_s{i}": F.sum(F.pow("t", F.lit(i)) * F.col("y")).over(series) for i in range(3)}
+    n = F.col("t") + 1
+    mean, bu, bp, m, k = _terms(n, F.col("_s0"), F.col("_s1"), F.col("_s2"))
+    fit = F.struct(
+        F.col("_q").alias("q"), n.alias("n"), mean.alias("mean"), bu.alias("bu"), bp.alias("bp"), m.alias("m"), k.alias("k")
+    )
+    before = F.collect_list(F.when(n >= min_quarters, F.col("_fit"))).over(series.rangeBetween(-horizon, -1))
+    tested = known.withColumns(sums).withColumn("_fit", fit).withColumn("_fits", before)
+    origins = tested.select("Bank", "Metric", "y", "_q", F.inline("_fits"))
+    ahead = F.col("_q") - F.col("q")
+    u = F.col("n") - 1 + gap + ahead - F.col("m")
+    f = F.col("mean") + F.col("bu") * u + F.col("bp") * (u * u - F.col("k"))
+    made = origins.select("Bank", "Metric", "y", ahead.cast("int").alias("Horizon"), f.alias("_f"))
+    actual, band = F.col("y"), F.abs("_f") * F.lit(band_rate) * F.col("Horizon")
+    error = F.abs(actual - F.greatest("_f", F.lit(0.0))) / F.greatest(F.abs(actual), F.lit(EPSILON))
+    held = actual.between(F.greatest(F.col("_f") - band, F.lit(0.0)), F.col("_f") + band)
+    return made.groupBy("Bank", "Metric", "Horizon").agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.avg(error) * F.lit(100.0)).alias("MAPE_Pct"),
+        (F.avg(held.cast("double")) * F.lit(100.0)).alias("In_Band_Pct"),
+    )
+
+
 def forecasts(kpis: DataFrame, horizon: int = 4, gap: int = 1) -> DataFrame:
     """Trend forecasts of revenue and NPA ratio per bank from kpi_financials."""
     return forecast_horizon(fit_quadratic_trend(metric_series(kpis)), horizon, gap)

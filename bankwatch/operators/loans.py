@@ -44,19 +44,24 @@ def _npa_mean():
     return F.avg(F.col("Is_NPA").cast("double"))
 
 
-def kpi_loan_summary(loans: DataFrame) -> DataFrame:
-    """Per bank: count, exposure (millions), mean size and rate, NPA count and rate."""
-    agg = loans.groupBy("Bank").agg(
+def loan_totals(loans: DataFrame, *keys: str) -> DataFrame:
+    """Sums from which the loan KPIs of any coarser grouping follow."""
+    return loans.groupBy(*keys).agg(
         F.count("Amount").alias("Total_Loans"),
         _exposure_cents().alias("_cents"),
         F.sum(cents(F.col("Interest_Rate"))).alias("_rate_cents"),
         F.count("Interest_Rate").alias("_n_rate"),
         F.sum("Is_NPA").alias("_npa"),
-        _npa_mean().alias("_npa_mean"),
+        F.count("Is_NPA").alias("_n_npa"),
     )
-    rate = round_even(F.col("_npa_mean") * F.lit(100.0), 2)
-    return agg.select(
-        "Bank",
+
+
+def loan_kpis(totals: DataFrame, *keys: str) -> DataFrame:
+    """The loan KPIs of each row of ``loan_totals``."""
+    npa_mean = F.try_divide(F.col("_npa").cast("double"), F.col("_n_npa"))
+    rate = round_even(npa_mean * F.lit(100.0), 2)
+    return totals.select(
+        *keys,
         F.col("Total_Loans").cast("long").alias("Total_Loans"),
         round_even(F.col("_cents").cast("double") / F.lit(1e8), 2).alias(
             "Total_Exposure_Mn"
@@ -69,12 +74,17 @@ def kpi_loan_summary(loans: DataFrame) -> DataFrame:
             F.try_divide(F.col("_rate_cents").cast("double"), F.col("_n_rate")) / F.lit(100.0),
             2,
         ).alias("Avg_Interest_Rate"),
-        F.coalesce(F.col("_npa"), F.lit(0)).cast("long").alias("NPA_Count"),
+        F.coalesce(F.col("_npa"), F.lit(0)).alias("NPA_Count"),
         rate.alias("NPA_Rate_Pct"),
         rules.portfolio_health(rate).alias("Portfolio_Health"),
     )
 
 
+def kpi_loan_summary(loans: DataFrame) -> DataFrame:
+    """Per bank: count, exposure (millions), mean size and rate, NPA count and rate."""
+    return loan_kpis(loan_totals(loans, "Bank"), "Bank")
+
+
 def kpi_loan_by_type(loans: DataFrame) -> DataFrame:
     """Per bank and loan type: count, exposure, NPA rate and mean rate."""
     agg = loans.groupBy("Bank", "Loan_Type").agg(

@@ -197,3 +197,30 @@ def compound_price_path(prices: DataFrame) -> DataFrame:
     start = F.first("Close").over(running)
     path = F.when(start.isNotNull(), F.product(factor).over(running))
     return prices.select("Bank", "Date", "Daily_Return", path.alias("Path_Close"))
+
+
+def systemic_risk(prices: DataFrame, tail: float = 0.05) -> DataFrame:
+    """Per bank and year: mean return on the sector's worst days, and beta against the sector.
+
+    The sector's return of a day is the plain mean over all banks. A year's worst days are
+    the ``tail`` share of its days with the lowest one, earlier days first among equals. The
+    sector is one row per day, so joining it back costs little however many banks there are.
+    """
+    close = F.col("Close")
+    valid = latest_prices(prices).where((close > 0) & F.col("Volume").isNotNull() & F.col("Daily_Return").isNotNull())
+    returns = valid.select("Bank", "Date", F.year("Date").alias("Year"), "Daily_Return")
+    # Decimal means do not depend on the order or number of rows, so equal days stay equal.
+    total, n = F.sum(F.col("Daily_Return").cast("decimal(18,12)")), F.count(F.lit(1))
+    mean = (total.cast("decimal(28,12)") / n.cast("decimal(10,0)")).cast("double")
+    sector = returns.groupBy("Date").agg(mean.alias("_sector"))
+    year = Window.partitionBy(F.year("Date"))
+    place = F.row_number().over(year.orderBy("_sector", "Date"))
+    worst = place <= F.ceil(F.lit(tail) * F.count(F.lit(1)).over(year))
+    days = sector.select("Date", "_sector", worst.alias("_worst"))
+    own, all_banks, bad = F.col("Daily_Return"), F.col("_sector"), F.col("_worst")
+    beta = F.covar_pop(own, all_banks) / F.var_pop(all_banks)
+    return returns.join(days, "Date").groupBy("Bank", "Year").agg(
+        F.count_if(bad).alias("Worst_Days"),
+        (F.avg(F.when(bad, own)) * F.lit(100.0)).alias("Tail_Return_Pct"),
+        F.when(F.min(all_banks) < F.max(all_banks), beta).alias("Sector_Beta"),
+    )

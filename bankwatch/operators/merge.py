@@ -15,6 +15,7 @@ read, and a stop before the last step leaves the table as it was.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -64,11 +65,13 @@ def merge_latest(
     version: str,
     partition: PartitionRule,
     progress: dict | None = None,
+    dated: dt.date | None = None,
 ) -> tuple[DataFrame, set[str]]:
     """Merge ``batch`` into stored table ``name``, which the first merge creates.
 
     Returns the table's rows and the partitions that the batch touched.
-    ``progress`` is noted with the table in the same step.
+    ``progress`` is noted with the table in the same step; the edition bears
+    the date ``dated`` (today by default).
     """
     before = store.current(name)
     if before:
@@ -80,7 +83,7 @@ def merge_latest(
     if before:
         stored = store.read(name, before, touched).select(*batch.columns)
         rows = latest_record(stored.unionByName(rows), keys, version)
-    replace_partitions(rows, store, name, touched, partition, progress)
+    replace_partitions(rows, store, name, touched, partition, progress, dated)
     return store.load(name).select(*batch.columns), touched
 
 
@@ -91,6 +94,7 @@ def replace_partitions(
     touched: Collection[str] | None,
     partition: PartitionRule,
     progress: dict | None = None,
+    dated: dt.date | None = None,
 ) -> None:
     """Publish ``rows`` in place of the ``touched`` partitions of ``name`` (of all, when ``None``).
 
@@ -100,4 +104,4 @@ def replace_partitions(
     kept = {} if before is None or touched is None else {p: f for p, f in before.parts.items() if p not in touched}
     parts = store.write(rows.withColumn(PART, partition.value()), name, by_part=True) if touched or touched is None else {}
     noted = (before.progress if before else {}) | (progress or {})
-    store.publish(name, rows.schema, kept | parts, str(partition), noted, before=before)
+    store.publish(name, rows.schema, kept | parts, str(partition), noted, dated, before)

@@ -7,12 +7,16 @@ record collapse map-side before any shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankwatch.functions.calendar import index_quarter, index_year
 from bankwatch.functions.rounding import nan_to_null, round_even
 from bankwatch.operators.financials import latest_filings
+from bankwatch.operators.records import latest_record
+from bankwatch.schemas import STATEMENT_MEASURES
 
 
 def price_feed_quality(prices: DataFrame) -> DataFrame:
@@ -87,3 +91,44 @@ def statement_consistency(statements: DataFrame, tolerance: float = 0.5) -> Data
         round_even(F.col("_implied"), 2).alias("Implied_Cost_to_Income"),
         round_even(F.col("_gap"), 2).alias("Gap_Pct_Points"),
     )
+
+
+def rejected_records(prices: DataFrame, statements: DataFrame, loans: DataFrame, rate_bounds=(1.0, 25.0)) -> DataFrame:
+    """The records that cleaning drops as invalid: one row for each column at fault.
+
+    Prices and filings that a later record of the same key replaces are not
+    considered; every row of the loan book is.
+    """
+
+    def rejects(df: DataFrame, source: str, date: str, version: str, faults: dict) -> DataFrame:
+        loan = F.col("Loan_Id") if "Loan_Id" in df.columns else F.lit(None)
+        found = [
+            F.when(fault, F.struct(F.lit(c).alias("Bad_Column"), F.col(c).cast("double").alias("Value")))
+            for c, fault in faults.items()
+        ]
+        return df.select(
+            F.lit(source).alias("Source"),
+            "Bank",
+            loan.cast("long").alias("Loan_Id"),
+            F.col(date).alias("Record_Date"),
+            F.col(version).alias("Version_At"),
+            F.inline(F.array_compact(F.array(*found))),
+        )
+
+    missing = lambda c: F.col(c).isNull() | F.isnan(c)
+    outside = missing("Interest_Rate") | ~F.col("Interest_Rate").between(*rate_bounds)
+    parts = [
+        rejects(
+            latest_record(prices, ["Bank", "Date"], "Received_At"), "share_prices", "Date", "Received_At",
+            {"Close": missing("Close") | (F.col("Close") <= 0), "Volume": F.col("Volume").isNull()},
+        ),
+        rejects(
+            latest_filings(statements), "quarterly_statements", "Date", "Filed_At",
+            {m: missing(m) for m in STATEMENT_MEASURES},
+        ),
+        rejects(
+            loans, "loan_book", "Issue_Date", "Updated_At",
+            {"Amount": missing("Amount") | (F.col("Amount") <= 0), "Interest_Rate": outside},
+        ),
+    ]
+    return reduce(DataFrame.unionByName, parts)

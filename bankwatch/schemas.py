@@ -99,6 +99,27 @@ QUARTER_STRESS = T.StructType(
     ]
 )
 
+LOAN_STRESS = T.StructType(
+    [
+        T.StructField("Scenario", T.StringType()),
+        T.StructField("Loan_Type", T.StringType()),
+        T.StructField("Region", T.StringType()),
+        T.StructField("NPA_Mult", T.DoubleType()),
+    ]
+)
+
+LOAN_ASSESSMENTS = T.StructType(
+    [
+        T.StructField("Loan_Id", T.LongType()),
+        T.StructField("Assessed_On", T.DateType()),
+        T.StructField("Stage", T.IntegerType()),
+        T.StructField("Exposure", T.DoubleType()),
+        T.StructField("PD_12M", T.DoubleType()),
+        T.StructField("PD_Lifetime", T.DoubleType()),
+        T.StructField("LGD", T.DoubleType()),
+    ]
+)
+
 RAW_TABLES = {
     "banks": BANKS,
     "share_prices": SHARE_PRICES,
@@ -107,6 +128,8 @@ RAW_TABLES = {
     "revenue_plans": REVENUE_PLANS,
     "return_shocks": RETURN_SHOCKS,
     "quarter_stress": QUARTER_STRESS,
+    "loan_stress": LOAN_STRESS,
+    "loan_assessments": LOAN_ASSESSMENTS,
 }
 
 # Seven statement measures; a filing with any of them missing is incomplete.

@@ -42,3 +42,11 @@ def return_shocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarter_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "quarter_stress")
+
+
+def loan_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "loan_stress")
+
+
+def loan_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "loan_assessments")

@@ -11,6 +11,7 @@ from bankwatch.plans import (
     market_jobs as mj,
     quality_jobs as qj,
     refresh_jobs as rj,
+    risk_jobs as kj,
     scenario_jobs as sj,
     scorecard_jobs as scj,
 )
@@ -68,6 +69,10 @@ CASES = [
     (qj.price_feed_quality, qj.PRICE_FEED_QUALITY_SQL),
     (qj.capital_breaches, qj.CAPITAL_BREACHES_SQL),
     (qj.statement_consistency, qj.STATEMENT_CONSISTENCY_SQL),
+    (kj.loan_status_migration, kj.LOAN_STATUS_MIGRATION_SQL),
+    (kj.stressed_loan_kpis, kj.STRESSED_LOAN_KPIS_SQL),
+    (kj.systemic_risk, kj.SYSTEMIC_RISK_SQL),
+    (kj.rejected_records, kj.REJECTED_RECORDS_SQL),
     (rj.upsert_share_prices, rj.UPSERT_SHARE_PRICES_SQL),
     (rj.upsert_statements, rj.UPSERT_STATEMENTS_SQL),
     (rj.current_loan_book, rj.CURRENT_LOAN_BOOK_SQL),
