@@ -35,10 +35,6 @@ def add_quarters(year: Column, quarter: Column, i: Column) -> tuple[Column, Colu
     return index_year(idx), index_quarter(idx)
 
 
-def quarter_end(year: Column, quarter: Column) -> Column:
-    return F.last_day(F.make_date(year, quarter * 3, F.lit(1)))
-
-
 def is_weekday(d: Column) -> Column:
     """Monday to Friday (``weekday`` is 0 for Monday)."""
     return F.weekday(d) < 5

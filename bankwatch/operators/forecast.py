@@ -183,15 +183,8 @@ def earliest_confidence(fc: DataFrame, metric: str = "Revenue_Bn") -> DataFrame:
 
 
 def forecast_pivot(fc: DataFrame) -> DataFrame:
-    """Metric and Period down, one column per bank: the forecast values side by side.
+    """Forecast values side by side: a row per metric and bank, a column per period.
 
-    The bank columns come from the data (one per distinct bank, at most
-    ``spark.sql.pivotMaxValues``); the long ``forecasts`` table is the form to
-    use beyond that. Values are stored rounded to 3 places already.
+    The number of columns follows the calendar, not the number of banks.
     """
-    return (
-        fc.groupBy("Metric", "Period")
-        .pivot("Bank")
-        .agg(F.first("Forecast_Value"))
-        .orderBy("Metric", "Period")
-    )
+    return fc.groupBy("Metric", "Bank").pivot("Period").agg(F.first("Forecast_Value")).orderBy("Metric", "Bank")

@@ -130,25 +130,19 @@ def capital_adequacy_table(scorecard: DataFrame, minimum: float = 10.5) -> DataF
     )
 
 
-def asset_quality_table(scorecard: DataFrame, loan_kpis: DataFrame, kpis: DataFrame) -> DataFrame:
-    """NPA ratio, health and latest trend beside loan exposure and NPA loan count."""
+def asset_quality_table(scorecard: DataFrame, kpis: DataFrame) -> DataFrame:
+    """NPA ratio, health and latest trend beside loan exposure and NPA loan count.
+
+    ``scorecard`` carries the loan KPI ``NPA_Count``, so the loan book is aggregated once.
+    """
     trend = kpis.groupBy("Bank").agg(F.max_by("NPA_Trend", "Date").alias("NPA_Trend"))
-    loans = loan_kpis.select(
-        "Bank",
-        F.col("Total_Exposure_Mn").alias("_exposure"),
-        F.col("NPA_Count").alias("_npa_count"),
-        F.lit(True).alias("_has_loans"),
-    )
-    joined = scorecard.join(trend, "Bank", "left").join(loans, "Bank", "left")
-    dash = F.lit("—")
-    has = F.col("_has_loans").isNotNull()
-    return joined.select(
+    return scorecard.join(trend, "Bank", "left").select(
         F.col("Bank").alias("Institution"),
         fixed(F.col("NPA_Ratio_Pct"), 2, "%").alias("NPA_Ratio"),
         "NPA_Health",
         "NPA_Trend",
-        F.when(has, fixed(F.col("_exposure"), 1)).otherwise(dash).alias("Loan_Exposure"),
-        F.when(has, F.col("_npa_count").cast("string")).otherwise(dash).alias("NPA_Loans"),
+        fixed(F.col("Total_Exposure_Mn"), 1).alias("Loan_Exposure"),
+        F.col("NPA_Count").cast("string").alias("NPA_Loans"),
         "Portfolio_Health",
     )
 

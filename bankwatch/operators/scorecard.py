@@ -69,9 +69,11 @@ def latest_snapshot(
     )
 
 
-def score_banks(snapshot: DataFrame, loan_kpis: DataFrame, keys=("Bank",)) -> DataFrame:
-    """Join loan health onto the snapshot and add the score and rating."""
-    loans = loan_kpis.select("Bank", "NPA_Rate_Pct", "Portfolio_Health", "Total_Exposure_Mn")
+def score_banks(
+    snapshot: DataFrame, loan_kpis: DataFrame, keys=("Bank",), more: Sequence[str] = ()
+) -> DataFrame:
+    """Join loan health onto the snapshot and add the score and rating; ``more`` names further loan KPIs to keep."""
+    loans = loan_kpis.select("Bank", "NPA_Rate_Pct", "Portfolio_Health", "Total_Exposure_Mn", *more)
     joined = snapshot.join(loans, "Bank", "inner")
     score = rules.health_score(
         F.col("Profitability_Rating"),
@@ -84,12 +86,13 @@ def score_banks(snapshot: DataFrame, loan_kpis: DataFrame, keys=("Bank",)) -> Da
         *extra,
         *SCORECARD_COLUMNS[:-1],
         rules.overall_rating(F.col("Overall_Health_Score")).alias("Overall_Rating"),
+        *more,
     )
 
 
-def bank_scorecard(kpis: DataFrame, loan_kpis: DataFrame) -> DataFrame:
+def bank_scorecard(kpis: DataFrame, loan_kpis: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """One scored row per bank that has both financials and loans."""
-    return score_banks(latest_snapshot(kpis), loan_kpis)
+    return score_banks(latest_snapshot(kpis), loan_kpis, more=more)
 
 
 def rank_scorecard(scorecard: DataFrame) -> DataFrame:

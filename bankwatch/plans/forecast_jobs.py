@@ -45,7 +45,7 @@ def lookup_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and NPA forecasts as Period-by-Bank matrices, one block per metric."""
+    """Revenue and NPA forecasts as matrices of banks by periods, one block of rows per metric."""
     return fc.forecast_pivot(forecasts_frame(spark, data_dir))
 
 
@@ -204,9 +204,9 @@ FROM c GROUP BY ROLLUP (Bank, Loan_Type, Region)
 # Forecast values side by side: Metric and Period down, one column per bank.
 FORECAST_PIVOT_SQL = f"""
 WITH f AS ({FORECASTS_SQL})
-SELECT * FROM (PIVOT (SELECT Metric, Period, Bank, Forecast_Value FROM f) ON Bank
-  USING first(Forecast_Value) GROUP BY Metric, Period)
-ORDER BY Metric, Period
+SELECT * FROM (PIVOT (SELECT Metric, Period, Bank, Forecast_Value FROM f) ON Period
+  USING first(Forecast_Value) GROUP BY Metric, Bank)
+ORDER BY Metric, Bank
 """
 
 # Revenue outlook report: 2-place forecast per period and the earliest period's confidence.

@@ -70,11 +70,6 @@ def approx_loan_size_percentiles(spark: SparkSession, data_dir: str) -> DataFram
     return ln.loan_size_percentiles(clean_loans_frame(spark, data_dir))
 
 
-def current_loan_book_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest version of each loan, not stored."""
-    return ln.current_loans(raw.loan_book(spark, data_dir))
-
-
 # The cleaned loans in SQL over the raw ``loan_book``.
 CLEAN_LOANS_SQL = """
 SELECT *,
@@ -150,9 +145,3 @@ SELECT Loan_Id, Updated_At, Status, Is_NPA,
   Is_NPA = CASE WHEN Status IN ('90+ DPD', 'Written Off') THEN 1 ELSE 0 END AS Agrees
 FROM loan_book
 """
-
-# One row per loan: its latest version.
-CURRENT_LOAN_BOOK_SQL = """
-SELECT * FROM loan_book
-QUALIFY row_number() OVER (PARTITION BY Loan_Id ORDER BY Updated_At DESC) = 1
-"""

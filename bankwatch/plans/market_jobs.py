@@ -7,12 +7,12 @@ The ``*_SQL`` constants state the same results in plain SQL over the raw
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bankwatch.operators import market as mk
+from bankwatch.schemas import SHARE_PRICES
 from bankwatch.sources import raw
 from bankwatch.sources.store import TableStore
 
@@ -88,9 +88,13 @@ def ticker_extracts(spark: SparkSession, data_dir: str, store: TableStore | None
     return read_ticker_extracts(spark, path)
 
 
-def union_feeds(feeds: list[DataFrame]) -> DataFrame:
-    """Stack price feeds by column name, keeping every record including repeats."""
-    return reduce(lambda a, b: a.unionByName(b), feeds)
+def union_feeds(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """Stack price feeds stored as Parquet folders, keeping every record including repeats.
+
+    One scan reads all of them, however many there are, and binds columns by name. A
+    folder may be a pattern such as ``/feeds/bank=*``.
+    """
+    return spark.read.schema(SHARE_PRICES).parquet(*folders)
 
 
 def _nn(c: str) -> str:

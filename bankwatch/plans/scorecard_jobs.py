@@ -64,7 +64,7 @@ def report_asset_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """NPA ratio, health and trend per bank beside loan exposure and NPA loan count."""
     kpis = financial_jobs.kpi_financials_frame(spark, data_dir)
     loans = loan_jobs.kpi_loan_summary_frame(spark, data_dir)
-    return reports.asset_quality_table(sc.bank_scorecard(kpis, loans), loans, kpis)
+    return reports.asset_quality_table(sc.bank_scorecard(kpis, loans, more=["NPA_Count"]), kpis)
 
 
 def report_loan_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
