@@ -4,12 +4,12 @@ Markup is stripped first: every block element starts a line, character
 references are decoded, and white space inside a line becomes one space. Each
 line then has a weight, its text length without links; lines of menus, footers,
 forms, adverts and other page furniture weigh nothing. Weights are summed over a
-sliding window of lines. The main text begins at the surge, where the sums rise
-above a threshold, and ends at the dive, where they fall to nothing; all lines
-with weight between the two are kept, however short. A page can have several
-such stretches; the one with most text is the article. Where the page marks its
-article, only lines inside the mark weigh anything, every one of them enough for
-a surge, and the dive is where no more of them follow.
+sliding window of lines. The main text lies around a surge, where the sums rise
+above a threshold, and ends at the dive, where they fall to nothing. A page can have
+several such stretches, as adverts and lists of links cut an article in pieces. The
+one with most weight shows where the article is: all lines with weight in the same
+part of the page are kept, however short. Where a page marks its article, lines inside
+the mark weigh more and those outside less.
 """
 
 from __future__ import annotations
@@ -28,10 +28,18 @@ WINDOW_LINES = 3
 SURGE_CHARS = 80
 
 #: Elements whose content is never text.
-HIDDEN = frozenset({"script", "style", "template", "noscript", "svg", "iframe", "object", "canvas", "head", "title", "textarea", "select"})
+HIDDEN = frozenset({"script", "style", "template", "noscript", "svg", "iframe", "object", "canvas", "title", "textarea", "select"})
+#: Of these, the ones that run to the end of the page when nothing closes them.
+ENDLESS = frozenset({"script", "style", "title", "textarea"})
 #: Elements that hold page furniture.
 FURNITURE = frozenset({"nav", "footer", "aside", "form", "button", "menu", "dialog"})
 ARTICLE = frozenset({"article", "main"})
+#: Elements that divide a page into parts.
+PARTS = ARTICLE | {"div", "section", "td", "center"}
+#: Share of a stretch's weight that lies in the part it belongs to.
+MOST = 0.7
+#: Lines outside the marked article weigh so much less.
+OUTSIDE = 0.1
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
@@ -47,31 +55,40 @@ FURNITURE_WORDS = re.compile(
     r"complementary|contentinfo|navigation)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+COMMENT_WORDS = re.compile(r"(?:^|[\s_-])(?:comment\w*|disqus|respond|repl(?:y|ies))(?:$|[\s_-])", re.IGNORECASE)
+#: Inside an article, a header is its headline.
+HEADER_WORDS = re.compile(r"(?:^|(?<=[\s_-]))(?:header|masthead)(?=$|[\s_-])", re.IGNORECASE)
 NOTICE = re.compile(r"(?:©|\(c\)\s|copyright\b|all rights reserved)", re.IGNORECASE)
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.DOTALL)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 
-def lines_of(page: str) -> list[tuple[str, int, bool, bool]]:
-    """The page's text lines: text, characters in links, furniture, inside an article."""
-    lines: list[tuple[str, int, bool, bool]] = []
+def lines_of(page: str) -> tuple[list[tuple[str, int, bool, bool, int]], list[int], set[int]]:
+    """The page's text lines: text, characters in links, furniture, inside an article, part.
+
+    Parts are numbered in page order, 0 for the page itself; also returned are the
+    part that holds each of them, and those that mark an article.
+    """
+    lines: list[tuple[str, int, bool, bool, int]] = []
+    holders, marked = [0], set()
     text: list[str] = []
     linked = 0
-    stack: list[tuple[str, bool, bool]] = []  # element, furniture, article
+    stack: list[tuple[str, bool, bool, int]] = []  # element, furniture, article, part
     in_link = furniture = article = False
+    place = 0
 
     def close_line() -> None:
         nonlocal linked
         if text:
             if line := " ".join(html.unescape("".join(text)).split()):
-                lines.append((line, linked, furniture, article))
+                lines.append((line, linked, furniture, article, place))
             text.clear()
         linked = 0
 
     def leave(depth: int) -> None:
-        nonlocal furniture, article
+        nonlocal furniture, article, place
         del stack[depth:]
-        furniture, article = stack[-1][1:] if stack else (False, False)
+        furniture, article, place = stack[-1][1:] if stack else (False, False, 0)
 
     at, end = 0, len(page)
     while at < end:
@@ -97,7 +114,7 @@ def lines_of(page: str) -> list[tuple[str, int, bool, bool]]:
         if name in HIDDEN:
             if not closing and not attributes.endswith("/"):
                 hidden_end = re.compile(f"</{name}\\s*>", re.IGNORECASE).search(page, at)
-                at = hidden_end.end() if hidden_end else end
+                at = hidden_end.end() if hidden_end else end if name in ENDLESS else at
         elif closing:
             for depth in range(len(stack) - 1, -1, -1):
                 if stack[depth][0] == name:
@@ -109,33 +126,65 @@ def lines_of(page: str) -> list[tuple[str, int, bool, bool]]:
             named = " ".join("".join(n) for n in NAMES.findall(attributes)) if "=" in attributes else ""
             # A header inside the article holds its headline.
             odd = name in FURNITURE or name == "header" and not article
-            odd = odd or bool(named) and name not in ARTICLE and name != "body" and bool(FURNITURE_WORDS.search(named))
+            if named and name in ARTICLE:
+                odd = bool(COMMENT_WORDS.search(named))
+            elif named and name != "body":
+                odd = odd or bool(FURNITURE_WORDS.search(HEADER_WORDS.sub("", named) if article else named))
             furniture, article = furniture or odd, article or name in ARTICLE
-            stack.append((name, furniture, article))
+            if name in PARTS:
+                holders.append(place)
+                place = len(holders) - 1
+                if name in ARTICLE:
+                    marked.add(place)
+            stack.append((name, furniture, article, place))
     close_line()
-    return lines
+    return lines, holders, marked
 
 
 def main_text(page: str | None) -> str:
     """The article of a page, one line per block; an empty text if there is none."""
-    lines = lines_of(page or "")
-    marked = any(article and not odd for _, _, odd, article in lines)
+    lines, holders, marks = lines_of(page or "")
+    marked = any(article and not odd for _, _, odd, article, _ in lines)
     weights = []
-    for text, linked, odd, article in lines:
-        if marked:
-            weights.append(max(len(text), SURGE_CHARS) if article and not odd else 0)
+    for text, linked, odd, article, _ in lines:
+        if article and not odd:
+            weights.append(max(len(text), SURGE_CHARS))
         else:
-            weights.append(0 if odd or 2 * linked > len(text) or NOTICE.match(text) else len(text))
-    best, best_size, begin = (0, 0), 0, None
+            weight = 0 if odd or 2 * linked > len(text) or NOTICE.match(text) else len(text)
+            weights.append(weight * OUTSIDE if marked else weight)
+    # A stretch starts where weight sets in, and counts if a surge follows before the dive.
+    stretches, begin, surged = [], None, False
     for i in range(len(lines) + 1):
         window = sum(weights[i : i + WINDOW_LINES])
-        if begin is None and window >= SURGE_CHARS and weights[i]:
-            begin = i
-        elif begin is not None and window == 0 and not (marked and any(weights[i:])):
-            if (size := sum(weights[begin:i])) > best_size:
-                best, best_size = (begin, i), size
+        if begin is None and window and weights[i]:
+            begin, surged = i, False
+        surged = surged or window >= SURGE_CHARS
+        if begin is not None and window == 0:
+            if surged:
+                stretches.append(range(begin, i))
             begin = None
-    return "\n".join(lines[i][0] for i in range(*best) if weights[i])
+    if not stretches:
+        return ""
+    main = max(stretches, key=lambda s: sum(weights[i] for i in s))
+
+    def around(part: int) -> list[int]:
+        """A part and all that hold it, from the inside out."""
+        found = [part]
+        while part:
+            part = holders[part]
+            found.append(part)
+        return found
+
+    held: dict[int, float] = {}
+    for i in main:
+        for part in around(lines[i][4]):
+            held[part] = held.get(part, 0) + weights[i]
+    # Parts inside others have higher numbers.
+    home = max(part for part, weight in held.items() if weight >= MOST * held[0])
+    home = max((part for part in around(home) if part in marks), default=home)
+    chosen = range(len(lines)) if home else [i for s in stretches for i in s]
+    inside = {part for part in {line[4] for line in lines} if home in around(part)}
+    return "\n".join(lines[i][0] for i in chosen if weights[i] and lines[i][4] in inside)
 
 
 def extract_pages(pages: DataFrame, column: str = "html") -> DataFrame:
