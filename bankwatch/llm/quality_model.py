@@ -1,7 +1,7 @@
 """Text quality learned from trusted good texts and unlabelled web text.
 
 Bad text is too varied to collect, so the classifier sees no labelled bad
-example. It learns from positives and from unlabelled text, in which a share
+example. It learns from texts labelled good and from unlabelled documents, in which a share
 ``prior`` is good as well. The risk of taking text for bad is then the risk on
 unlabelled text less ``prior`` times the risk on the positives. That difference
 is an estimate of something that cannot be negative; whenever a batch makes it
@@ -99,21 +99,49 @@ class PositiveUnlabelledModel:
                     w -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
 
 
+def class_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Share of good texts among unlabelled ones, from the scores of both.
+
+    Above any score, unlabelled texts hold at least that share of what trusted ones hold. Where
+    hardly any bad text is left, both are equal, so the smallest ratio bounds the prior from
+    above. Each ratio gets a margin for its sampling error, which keeps thin tops from deciding;
+    two standard errors come off the bound, as a prior too high would hide bad text.
+    """
+    good, unlabelled = np.sort(good), np.sort(unlabelled)
+    above = 1 - np.arange(len(good)) / len(good)
+    others = 1 - np.searchsorted(unlabelled, good) / len(unlabelled)
+    margin = 1 / np.sqrt(len(good)) + 1 / np.sqrt(len(unlabelled))
+    best = np.argmin((others + margin) / above)
+    u, p = others[best], above[best]
+    ratio = u / p
+    error = np.sqrt(u * (1 - u) / len(unlabelled) + ratio**2 * p * (1 - p) / len(good)) / p
+    return float(np.clip(ratio - 2 * error, 0, 1))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> PositiveUnlabelledModel:
-    """Fit on at most ``rows`` labelled texts.
+    """Fit on at most ``rows`` texts labelled good and ``rows`` unlabelled ones.
 
-    Texts labelled good are the positives. All fitted texts, with their labels
-    hidden, are the unlabelled part, and the share of good ones among them is
-    the estimate of the prior. Without labels every text scores about 0.5.
+    Unlabelled texts are documents outside the held-out part, chosen by a hash of
+    their id whatever the labels say. No text labelled bad is used as such, neither for
+    the classifier nor for the prior, which a first fit estimates on texts that it has not seen.
+    Without labels every text scores about 0.5.
     """
-    shapes = fitting_rows(docs, labels, "quality", rows).select("doc_id", "quality", "text").mapInArrow(
-        _shape_batches, "doc_id long, quality int, shape array<double>"
+    good = fitting_rows(docs, labels.where("quality = 1"), "quality", rows)
+    others = docs.where("doc_id IS NOT NULL").select("doc_id", F.lit(0).alias("quality"))
+    shapes = good.select("doc_id", "quality", "text").union(
+        fitting_rows(docs, others, "quality", rows).select("doc_id", "quality", "text")
     )
-    found = shapes.toPandas().sort_values("doc_id")
+    found = shapes.mapInArrow(_shape_batches, "doc_id long, quality int, shape array<double>").toPandas()
+    found = found.sort_values(["quality", "doc_id"])
     x = np.array(found["shape"].tolist(), dtype=float).reshape(-1, N_FEATURES)
-    good = (found["quality"] == 1).to_numpy()
-    model = PositiveUnlabelledModel(good.mean() if len(good) else 0.5)
-    model.fit(x[good], x)
+    trusted = (found["quality"] == 1).to_numpy()
+    positives, unlabelled = x[trusted], x[~trusted]
+    if min(len(positives), len(unlabelled)) < 2:
+        return PositiveUnlabelledModel(0.5)
+    first = PositiveUnlabelledModel(0.5)
+    first.fit(positives[::2], unlabelled[::2])
+    model = PositiveUnlabelledModel(class_prior(first.score(positives[1::2]), first.score(unlabelled[1::2])))
+    model.fit(positives, unlabelled)
     return model
 
 

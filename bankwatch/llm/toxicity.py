@@ -38,7 +38,9 @@ STEM_LETTERS = (4, 5, 6)
 FUZZY_FROM = 6
 #: Letters on both sides of a hit that are searched for signs of quotation.
 CONTEXT = 60
-QUOTES = '"“”„«»‹›‘’'
+#: Marks that open and close a quotation, in the ways of several languages.
+QUOTES = ("“”", "„“", "«»", "»«", "‹›", "‘’", '""')
+APOSTROPHE = re.compile(r"(?<=\w)’(?=\w)")
 REPORTING = re.compile(r"\b(?:said|says|wrote|called|quote\w*|dijo|escribi\w+|sagte|schrieb|a dit|écrit)\b", re.IGNORECASE)
 TOXIC_FROM = 0.5
 
@@ -138,7 +140,7 @@ class FuzzyLexicon:
             hits = {edits for node, edits in state if node in ends and (edits == 0 or len(ends[node]) >= FUZZY_FROM and not ends[node].endswith("*"))}
             accepts.append(self.EXACT if 0 in hits else self.FUZZY if hits else self.DEAD)
         self.table, self.accepts = np.array(table, dtype=np.int32), np.array(accepts, dtype=np.int8)
-        self.code_of = np.zeros(0x3000, dtype=np.int32)
+        self.code_of = np.zeros(0x110000, dtype=np.int32)
         for point in range(len(self.code_of)):
             if chr(point).isalpha():
                 self.code_of[point] = self.code.get(chr(point).lower(), 1)
@@ -147,10 +149,15 @@ class FuzzyLexicon:
         """Byte position, text number and kind of every word that matches a term."""
         lead = np.flatnonzero((part.data & 0xC0) != 0x80)
         data = np.append(part.data, np.zeros(3, np.uint8)).astype(np.int32)
-        a, b, c = data[lead], data[lead + 1] & 63, data[lead + 2] & 63
-        point = np.where(a < 0x80, a, np.where(a < 0xE0, (a & 31) << 6 | b, (a & 15) << 12 | b << 6 | c))
-        letters = np.where(point < len(self.code_of), self.code_of[np.minimum(point, len(self.code_of) - 1)], 0)
-        letters = np.append(letters, 0)
+        point = data[lead]
+        # Characters of two, three and four bytes.
+        for size, first_byte, bits in ((2, 0xC0, 31), (3, 0xE0, 15), (4, 0xF0, 7)):
+            at = np.flatnonzero(data[lead] >= first_byte)
+            value = data[lead[at]] & bits
+            for i in range(1, size):
+                value = value << 6 | data[lead[at] + i] & 63
+            point[at] = value & 0x1FFFFF
+        letters = np.append(self.code_of[point], 0)
         first = letters[:-1] > 0
         first[1:] &= letters[:-2] == 0
         begins = np.searchsorted(lead, part.bounds[:-1][np.diff(part.bounds) > 0])
@@ -176,10 +183,18 @@ class FuzzyLexicon:
 
 def is_quoted(text: bytes, at: int) -> bool:
     """Whether the words around a hit present it as somebody else's."""
-    before = text[max(0, at - CONTEXT) : at].decode("utf-8", "ignore")
-    after = text[at : at + CONTEXT].decode("utf-8", "ignore")
-    marked = any(q in before for q in QUOTES) and any(q in after for q in QUOTES)
-    return marked or bool(REPORTING.search(before))
+    before = APOSTROPHE.sub("", text[max(0, at - CONTEXT) : at].decode("utf-8", "ignore"))
+    after = APOSTROPHE.sub("", text[at : at + CONTEXT].decode("utf-8", "ignore"))
+    return bool(REPORTING.search(before)) or any(_opened(before, a, b) and b in after for a, b in QUOTES)
+
+
+def _opened(before: str, opening: str, closing: str) -> bool:
+    """Whether a quotation that began in ``before`` still goes on at its end."""
+    if opening == closing:
+        return before.count(opening) % 2 == 1
+    # A mark that opens has no letter before it; » closes in French and opens in German.
+    begins = max((m.start() for m in re.finditer(rf"(?<!\w){opening}", before)), default=-1)
+    return begins >= 0 and closing not in before[begins + 1 :]
 
 
 def hit_features(column: pa.Array, lexicon: FuzzyLexicon) -> np.ndarray:

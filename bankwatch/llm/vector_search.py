@@ -43,9 +43,25 @@ class Rounded:
         # Whole numbers below 2**24 are exact in single precision, and multiply fast.
         self.codes = np.rint(x / self.scale[:, None]).astype(np.int8).astype(np.float32)
         near = self.codes * self.scale[:, None]
-        self.length = np.sqrt((near**2).sum(1))
-        self.rest = np.sqrt(((x - near) ** 2).sum(1)) * (1 + 1e-9)
-        self.full = np.sqrt((x**2).sum(1))
+        self.length = self._length(near)
+        self.rest = self._length(x - near) * (1 + 1e-9)
+        self.full = self._length(x)
+
+    def _length(self, x: np.ndarray) -> np.ndarray:
+        """Lengths of vectors whose squares may be too large or too small for a double."""
+        unit = 127 * self.scale
+        return np.sqrt(((x / unit[:, None]) ** 2).sum(1)) * unit
+
+
+def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products of pairs of rows; those beyond the range of a double are infinite."""
+    found = (a * b).sum(1)
+    at = np.flatnonzero(~np.isfinite(found))
+    if len(at):
+        a, b = a[at], b[at]
+        x, y = np.abs(a).max(axis=1), np.abs(b).max(axis=1)
+        found[at] = ((a / x[:, None]) * (b / y[:, None])).sum(1) * x * y
+    return found
 
 
 def merge_tile(
@@ -56,6 +72,7 @@ def merge_tile(
 
     A heap holds (inner product, negative id), the worst one first.
     """
+    np.seterr(over="ignore", invalid="ignore")
     left = Rounded(queries)
     floor = np.array([h[0][0] if len(h) == k else -np.inf for h in heaps])
     for at in range(0, len(ids), STRIP_ROWS):
@@ -64,12 +81,13 @@ def merge_tile(
         near = (left.codes @ right.codes.T) * left.scale[:, None] * right.scale
         error = left.full[:, None] * right.rest + left.rest[:, None] * right.length
         own = query_ids[:, None] == some_ids
-        least = np.where(own, -np.inf, near - error)
+        # Very large vectors can have no bound: they are not a number, and stay in.
+        least = np.where(own | np.isnan(near - error), -np.inf, near - error)
         bar = floor
         if len(some) > k:
             bar = np.maximum(floor, np.partition(least, -k, axis=1)[:, -k])
-        rows, cols = np.nonzero((near + error >= (bar - 1e-9 * np.abs(bar))[:, None]) & ~own)
-        products = (queries[rows] * some[cols]).sum(1)
+        rows, cols = np.nonzero(~(near + error < (bar - 1e-9 * np.abs(bar))[:, None]) & ~own)
+        products = inner_products(queries[rows], some[cols])
         for row, score, other in zip(rows.tolist(), products.tolist(), (-some_ids[cols]).tolist(), strict=True):
             heap = heaps[row]
             if len(heap) < k:
