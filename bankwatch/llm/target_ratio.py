@@ -38,18 +38,39 @@ def hashed_items(tokens: Column) -> Column:
     return F.concat(F.transform(tokens, lambda a: F.pmod(F.hash(a), F.lit(BUCKETS))), pairs)
 
 
+#: Bytes of one of Spark's bit maps, which covers 32,768 ids.
+MAP_BYTES = 4_096
+#: Bit maps of trusted ids are sent to all executors up to this size.
+BROADCAST_BYTES = 64 << 20
+
+
+def mark_trusted(items: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Add ``target``: 1 where ``doc_id`` is among the trusted ones, else null.
+
+    Ids that lie close together take one bit each. As long as their bit maps
+    are small, they go to the texts. Widely scattered or very many ids
+    meet the texts' items in a shuffle instead.
+    """
+    block, place = (F.call_function(f, F.col("doc_id")) for f in ("bitmap_bucket_number", "bitmap_bit_position"))
+    if trusted.select(block).distinct().count() * MAP_BYTES > BROADCAST_BYTES:
+        return items.join(trusted.select("doc_id").distinct().withColumn("target", F.lit(1)), "doc_id", "left")
+    maps = trusted.where("doc_id IS NOT NULL").groupBy(block.alias("_block")).agg(F.bitmap_construct_agg(place).alias("_map"))
+    byte = F.conv(F.hex(F.substring("_map", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    bit = F.call_function("shiftright", byte, F.pmod(place, F.lit(8)).cast("int")).bitwiseAND(1)
+    marked = items.withColumn("_block", block).join(F.broadcast(maps), "_block", "left")
+    return marked.withColumn("target", F.when(bit == 1, F.lit(1))).drop("_block", "_map")
+
+
 def bucket_scores(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Per bucket the log ratio of its share in trusted documents to its share in all.
 
     ``docs`` has a ``doc_id`` and a ``text``, ``trusted`` the ids of the trusted ones.
     Every text is counted. Each bucket gets one count more in either corpus, so that an
-    unseen one has a score as well. Texts become their buckets, two bytes each, where they
-    lie; only those meet the ids.
+    unseen one has a score as well.
     """
     items = docs.select("doc_id", hashed_items(words(F.col("text"))).cast("array<smallint>").alias("items"))
-    ids = trusted.select("doc_id").distinct().withColumn("target", F.lit(1))
     counted = (
-        items.join(ids, "doc_id", "left")
+        mark_trusted(items, trusted)
         .select("target", F.explode("items").alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("target").alias("target"), F.count("*").alias("raw"))
