@@ -31,8 +31,8 @@ from pyspark.sql.types import StructType
 from bankwatch.llm.tables import read
 
 SPACE = "▁"
-#: Encoded words a worker keeps; beyond this it starts afresh.
-KEPT_WORDS = 1_000_000
+#: Encoded words a task keeps; beyond this it starts afresh.
+KEPT_WORDS = 400_000
 TEXTS_AT_ONCE = 500
 #: New words whose agendas are worked off together.
 WORDS_AT_ONCE = 50_000
@@ -226,7 +226,7 @@ _CODECS: dict[bytes, PieceCodec] = {}
 
 
 def codec_for(model: bytes) -> PieceCodec:
-    """The process's codec for a model: its known words serve all tasks of a worker."""
+    """The process's codec for a model: its tables serve all tasks of a worker."""
     key = hashlib.sha256(model).digest()
     if key not in _CODECS:
         _CODECS.clear()
@@ -251,17 +251,20 @@ def encode_column(df: DataFrame, model_path: str, column: str = "text") -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_for(model.value)
-        for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
-                ids = list(codec.encode([t or "" for t in part.column(column).to_pylist()]))
-                arrays = [
-                    pa.array([",".join(map(codec.digits.__getitem__, i)) for i in ids]),
-                    pa.array([len(i) for i in ids], pa.int64()),
-                    pa.array([codec.decode(i) for i in ids]),
-                ]
-                names = [*part.schema.names, "ids", "n_tokens", "decoded"]
-                yield pa.RecordBatch.from_arrays([*part.columns, *arrays], names=names)
+        try:
+            for batch in batches:
+                for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                    part = batch.slice(start, TEXTS_AT_ONCE)
+                    ids = list(codec.encode([t or "" for t in part.column(column).to_pylist()]))
+                    arrays = [
+                        pa.array([",".join(map(codec.digits.__getitem__, i)) for i in ids]),
+                        pa.array([len(i) for i in ids], pa.int64()),
+                        pa.array([codec.decode(i) for i in ids]),
+                    ]
+                    names = [*part.schema.names, "ids", "n_tokens", "decoded"]
+                    yield pa.RecordBatch.from_arrays([*part.columns, *arrays], names=names)
+        finally:
+            codec.words.clear()  # a worker outlives its tasks
 
     return source.mapInArrow(run, schema)
 

@@ -36,6 +36,9 @@ LENGTH = 50
 ANCHOR = 24
 #: Bytes of cuttings whose transform is built at once.
 TRANSFORM_BYTES = 1 << 20
+#: The low bits of a hash name its place in a bit map. Its high bits would crowd one
+#: corner, as anchors have small hashes.
+PLACES = (1 << MAP_BITS) - 1
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -78,7 +81,7 @@ def shared_anchor_maps(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     found = docs.mapInArrow(run, "anchor long, id long")
     held = found.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("n")).where("a < b")
     often = F.col("n") * (2 * LENGTH - ANCHOR + 1) > TRANSFORM_BYTES
-    shared, frequent = bit_maps(held.select(F.shiftrightunsigned("anchor", 64 - MAP_BITS).alias("place"), often.alias("often")), F.lit(True), F.col("often"))
+    shared, frequent = bit_maps(held.select(F.col("anchor").bitwiseAND(PLACES).alias("place"), often.alias("often")), F.lit(True), F.col("often"))
     return shared & ~frequent, frequent
 
 
@@ -92,7 +95,7 @@ def cuttings(docs: DataFrame, shared: np.ndarray) -> DataFrame:
             ids = batch.column("id").to_numpy(zero_copy_only=False).astype(np.int64)
             for part in texts(batch.column("text")):
                 at, owner, hashes = anchors(part)
-                noted = in_map(bits, (hashes >> np.uint64(64 - MAP_BITS)).astype(np.int64))
+                noted = in_map(bits, (hashes & np.uint64(PLACES)).astype(np.int64))
                 at, owner, hashes = at[noted], owner[noted], hashes[noted]
                 begin = np.maximum(at - (LENGTH - ANCHOR), part.bounds[owner])
                 end = np.minimum(at + LENGTH, part.bounds[owner + 1])

@@ -45,14 +45,19 @@ def bit_map(places: DataFrame) -> np.ndarray:
 
 
 def bit_maps(places: DataFrame, *marks: Column) -> list[np.ndarray]:
-    """A bit map for each of ``marks``, of the places of rows for which it holds."""
-    bit = F.expr("shiftleft(1L, cast(place & 63 AS int))")
-    found = places.groupBy(F.shiftright("place", 6).cast("int").alias("word")).agg(
-        *[F.bit_or(F.when(mark, bit).otherwise(F.lit(0).cast("long"))).alias(f"bits{i}") for i, mark in enumerate(marks)]
-    ).toPandas()
+    """A bit map for each of ``marks``, of the places of rows for which it holds.
+
+    Spark builds the maps in pieces of 4,096 bytes, so few rows reach the driver.
+    """
+    # Spark counts places from 1.
+    piece, bit = (F.call_function(f, F.col("place") + 1) for f in ("bitmap_bucket_number", "bitmap_bit_position"))
     maps = [np.zeros(1 << (MAP_BITS - 6), dtype=np.int64) for _ in marks]
-    for i, bits in enumerate(maps):
-        bits[found["word"].to_numpy(dtype=np.int64)] = found[f"bits{i}"].to_numpy(dtype=np.int64)
+    parts = [F.bitmap_construct_agg(F.when(mark, bit)).alias(f"bits{i}") for i, mark in enumerate(marks)]
+    for row in places.where("place IS NOT NULL").groupBy(piece.alias("piece")).agg(*parts).toLocalIterator():
+        for i, bits in enumerate(maps):
+            words = np.frombuffer(row[f"bits{i}"], dtype=np.int64)
+            start = (row["piece"] - 1) * len(words)
+            bits[start : start + len(words)] = words
     return maps
 
 
