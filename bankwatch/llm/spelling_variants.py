@@ -12,8 +12,8 @@ edit apart share all others, and therefore share one of the rarest grams of
 each, counting one more than an edit can touch. Only the lists of those few grams are merged,
 and every candidate is then verified.
 
-Lists that stay long are split by the half of the word that an edit leaves alone, so
-no gram brings a large group of words together in one task.
+Every list is split by the half of the word that an edit leaves alone, so no gram
+brings a large group of words together in one task.
 """
 
 from __future__ import annotations
@@ -38,10 +38,8 @@ SHORTEST_GRAM = 2
 DICTIONARY_SHARE = 5_000
 #: Counters of gram frequencies: grams that fall together only blur the order of rarity.
 COUNTERS = 1 << 18
-#: Grams with more words are split by halves of the words.
-LONG_LIST = 500
 #: Distinct words that a task counts before it passes them on.
-COUNTED_AT_ONCE = 500_000
+COUNTED_AT_ONCE = 250_000
 
 
 def word_counts(docs: DataFrame, column: str = "text", min_length: int = 7) -> DataFrame:
@@ -111,15 +109,12 @@ class GramIndex:
         """List keys of a word: each with the length of the shorter word of a pair."""
         grams = self.grams(word)
         rare = sorted((int(self.counters[crc32(t.encode()) % COUNTERS]), t) for t in self.tokens(word, grams))
-        n = len(word)
-        for size, token in rare[: self.touched(word, grams) + 1]:
-            for shorter in (n, n - 1):
-                if size <= LONG_LIST:
-                    yield token, shorter
-                else:
-                    half = shorter // 2
-                    yield f"{token}<{word[:half]}", shorter
-                    yield f"{token}>{word[half - shorter:]}", shorter
+        for shorter in (len(word), len(word) - 1):
+            half = shorter // 2
+            start, end = f"<{word[:half]}", f">{word[half - shorter:]}"
+            for _, token in rare[: self.touched(word, grams) + 1]:
+                yield token + start, shorter
+                yield token + end, shorter
 
 
 def gram_index(words: DataFrame, longest: int) -> GramIndex:
@@ -159,19 +154,23 @@ def near_words(words: DataFrame, min_length: int) -> DataFrame:
             columns = zip(*rows, strict=True) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-    lists = words.select("word", "n").mapInArrow(listed, "key string, shorter int, word string, n long")
-    a, b = lists.where(F.length("word") == F.col("shorter")).alias("a"), lists.alias("b")
-    longer = F.length("b.word") > F.col("b.shorter")
+    found = words.select("word", "n").mapInArrow(listed, "key string, shorter int, word string, n long")
+    # Keys go out as hashes: equal ones only bring candidates together.
+    lists = found.select(F.xxhash64("key", "shorter").alias("key"), "shorter", "word", "n")
+    a = lists.where(F.length("word") == F.col("shorter")).select("key", "word", "n").alias("a")
+    b = lists.select("key", "word", "n").alias("b")
+    longer = F.length("b.word") - F.length("a.word")
     pairs = a.join(
         b,
         (F.col("a.key") == F.col("b.key"))
-        & (F.col("a.shorter") == F.col("b.shorter"))
-        & (longer | (F.col("a.word") < F.col("b.word")))
+        & ((longer == 1) | ((longer == 0) & (F.col("a.word") < F.col("b.word"))))
         & (F.levenshtein("a.word", "b.word", 1) == 1),
     )
-    one = F.struct(F.col("a.word").alias("word"), F.col("b.word").alias("near"), F.col("b.n").alias("near_n"))
-    other = F.struct(F.col("b.word").alias("word"), F.col("a.word").alias("near"), F.col("a.n").alias("near_n"))
-    return pairs.select(F.inline(F.array(one, other))).distinct()
+    # A pair can share several grams.
+    pairs = pairs.select(*[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "ab" for c in ("word", "n")]).distinct()
+    one = F.struct(F.col("a_word").alias("word"), F.col("b_word").alias("near"), F.col("b_n").alias("near_n"))
+    other = F.struct(F.col("b_word").alias("word"), F.col("a_word").alias("near"), F.col("a_n").alias("near_n"))
+    return pairs.select(F.inline(F.array(one, other)))
 
 
 def roots(forms: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from collections import Counter
 
 import pytest
 
-from bankwatch.llm import spelling_variants
 from bankwatch.llm.spelling_variants import GramIndex, group_variants
 
 
@@ -47,9 +46,8 @@ def texts():
     return found
 
 
-@pytest.mark.parametrize("min_length, times, long_list", [(7, 10, 500), (7, 10, 2), (4, 2, 3)])
-def test_variants_match_all_pairs(spark, texts, monkeypatch, min_length, times, long_list):
-    monkeypatch.setattr(spelling_variants, "LONG_LIST", long_list)
+@pytest.mark.parametrize("min_length, times", [(7, 10), (4, 2)])
+def test_variants_match_all_pairs(spark, texts, min_length, times):
     # Repeated and null ids, and columns whose names clash with the result's.
     df = spark.createDataFrame([(i % 9 or None, t, i, "x") for i, t in enumerate(texts)], "doc_id long, text string, n int, word string")
     found = group_variants(df.repartition(4), min_length=min_length, times=times).collect()
