@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankwatch.functions.rounding import cents, nan_to_null
-from bankwatch.operators.loans import loan_kpis, loan_totals
+from bankwatch.operators.loans import clean_loans, loan_kpis, loan_totals
 from bankwatch.operators.records import latest_record
 
 STATUSES = ["Current", "30-day DPD", "60-day DPD", "90+ DPD", "Written Off"]
@@ -105,3 +105,79 @@ def stressed_loan_kpis(loans: DataFrame, stress: DataFrame) -> DataFrame:
     stressed = banks.join(change, ["Scenario", "Bank"], "left")
     flags = F.col("_npa").cast("double") + F.coalesce("_change", F.lit(0.0))
     return loan_kpis(stressed.withColumn("_npa", flags), "Scenario", "Bank")
+
+
+def allowance_movement(loans: DataFrame, assessments: DataFrame) -> DataFrame:
+    """Per bank and month: how the allowance moved from its opening to its closing value, in millions.
+
+    Each assessment of a loan replaces the one before. A loan's first one is new; later
+    ones are transfers if the impairment stage changed, else remeasurements. An
+    assessment without a usable loss has no stage and a loss of 0.
+    """
+    book = latest_record(loans.select("Loan_Id", "Bank", "Updated_At"), ["Loan_Id"], "Updated_At")
+    loss = expected_loss()
+    # Copies collapse before the assessments of a loan come together.
+    usable = assessments.dropDuplicates(["Loan_Id", "Assessed_On"]).select(
+        "Loan_Id",
+        "Assessed_On",
+        F.when(loss.isNotNull(), F.col("Stage")).alias("_stage"),
+        F.coalesce(loss, F.lit(0.0)).alias("_loss"),
+    )
+    order = Window.partitionBy("Loan_Id").orderBy("Assessed_On")
+    moves = usable.select(
+        "Loan_Id",
+        F.trunc("Assessed_On", "month").alias("Month"),
+        (F.col("_loss") - F.coalesce(F.lag("_loss").over(order), F.lit(0.0))).alias("_change"),
+        F.when(F.row_number().over(order) == 1, "New_Mn")
+        .when(F.lag("_stage").over(order).eqNullSafe(F.col("_stage")), "Remeasured_Mn")
+        .otherwise("Transfer_Mn")
+        .alias("_kind"),
+    )
+    kinds = ["New_Mn", "Transfer_Mn", "Remeasured_Mn"]
+    months = moves.join(book, "Loan_Id").groupBy("Bank", "Month").agg(
+        *[(F.coalesce(F.sum(F.when(F.col("_kind") == k, F.col("_change"))), F.lit(0.0)) / F.lit(1e6)).alias(k) for k in kinds]
+    )
+    bank = Window.partitionBy("Bank").orderBy("Month")
+    closing = F.sum(sum((F.col(k) for k in kinds[1:]), F.col(kinds[0]))).over(bank.rowsBetween(Window.unboundedPreceding, 0))
+    closed = months.withColumn("Closing_Mn", closing)
+    opening = F.coalesce(F.lag("Closing_Mn").over(bank), F.lit(0.0))
+    return closed.select("Bank", "Month", opening.alias("Opening_Mn"), *kinds, "Closing_Mn")
+
+
+def maturity_ladder(loans: DataFrame) -> DataFrame:
+    """Per bank and calendar year: instalments that fall due, with their principal and interest in millions.
+
+    Loans are repaid in equal monthly instalments from the month after their issue.
+    Loans of a bank with the same issue month, tenor and rate are first added up, and a
+    year's instalments follow from one formula, so no loan is spread over its months.
+    """
+    current = clean_loans(latest_record(loans, ["Loan_Id"], "Updated_At")).where("Issue_Date IS NOT NULL AND Tenor_Years > 0")
+    terms = current.groupBy(
+        "Bank",
+        (F.col("Issue_Year") * 12 + F.col("Issue_Month") - 1).cast("long").alias("issued"),
+        (F.col("Tenor_Years").cast("long") * 12).alias("n"),
+        (F.col("Interest_Rate") / F.lit(1200.0)).alias("rate"),
+    ).agg(F.sum("Amount").alias("owed"), F.count(F.lit(1)).alias("loans"))
+    # Instalment k falls due in month issued + k, with months counted from year 0.
+    years = F.sequence(F.expr("(issued + 1) div 12"), F.expr("(issued + n) div 12"))
+    rungs = terms.withColumn("Year", F.explode(years)).withColumns(
+        {
+            "done": F.greatest(F.lit(0), F.expr("12 * Year - 1 - issued")),
+            "due": F.least(F.col("n"), F.expr("12 * Year + 11 - issued")),
+        }
+    )
+    growth = F.log1p("rate")
+    # Share of the debt that instalments done + 1 to due repay. Negative exponents cannot overflow.
+    whole = -F.expm1(-F.col("n") * growth)
+    share = F.exp((F.col("due") - F.col("n")) * growth) * -F.expm1((F.col("done") - F.col("due")) * growth) / whole
+    paid = F.col("owed") * F.col("rate") / whole * (F.col("due") - F.col("done"))
+    return (
+        rungs.select("Bank", F.col("Year").cast("int").alias("Year"), ((F.col("due") - F.col("done")) * F.col("loans")).alias("_n"),
+                     (F.col("owed") * share).alias("_principal"), paid.alias("_paid"))
+        .groupBy("Bank", "Year")
+        .agg(
+            F.sum("_n").alias("Instalments"),
+            (F.sum("_principal") / F.lit(1e6)).alias("Principal_Mn"),
+            (F.sum(F.col("_paid") - F.col("_principal")) / F.lit(1e6)).alias("Interest_Mn"),
+        )
+    )

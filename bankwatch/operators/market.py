@@ -224,3 +224,25 @@ def systemic_risk(prices: DataFrame, tail: float = 0.05) -> DataFrame:
         (F.avg(F.when(bad, own)) * F.lit(100.0)).alias("Tail_Return_Pct"),
         F.when(F.min(all_banks) < F.max(all_banks), beta).alias("Sector_Beta"),
     )
+
+
+def var_backtest(prices: DataFrame, window: int = 250, rank: int = 3) -> DataFrame:
+    """Per bank and year: days on which the return fell below the value at risk of the days before.
+
+    A day's value at risk is the ``rank``-th lowest of the ``window`` returns just before it.
+    Days with fewer returns before them are not tested. Up to 4 exceptions a year are green,
+    up to 9 amber.
+    """
+    valid = latest_prices(prices).where((F.col("Close") > 0) & F.col("Volume").isNotNull() & F.col("Daily_Return").isNotNull())
+    before = Window.partitionBy("Bank").orderBy("Date").rowsBetween(-window, -1)
+    own = F.col("Daily_Return")
+    past = valid.select("Bank", F.year("Date").alias("Year"), own, F.collect_list(own).over(before).alias("_past"))
+    tested = past.where(F.size("_past") == window)
+    excess = F.get(F.sort_array("_past"), F.lit(rank - 1)) - own
+    years = tested.select("Bank", "Year", F.when(excess > 0, excess).alias("_excess")).groupBy("Bank", "Year").agg(
+        F.count(F.lit(1)).alias("Tested_Days"),
+        F.count("_excess").alias("Exceptions"),
+        (F.max("_excess") * F.lit(100.0)).alias("Worst_Excess_Pct"),
+    )
+    n = F.col("Exceptions")
+    return years.withColumn("Zone", F.when(n <= 4, "green").when(n <= 9, "amber").otherwise("red"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from bankwatch.functions import rules
 from bankwatch.functions.calendar import index_quarter, index_year, is_weekday, quarter_index
-from bankwatch.functions.rounding import round_even
+from bankwatch.functions.rounding import nan_to_null, round_even
 from bankwatch.operators.financials import profit_margin
 
 DEFAULT_START = dt.date(2019, 1, 1)
@@ -221,3 +221,38 @@ def shocked_price_paths(prices: DataFrame, shocks: DataFrame, span: DataFrame |
     return joined.withColumn(
         "Shocked_Close", F.when(start.isNotNull(), F.product(factor).over(running))
     )
+
+
+PLANNED_MEASURES = ["Revenue_Bn", "Operating_Cost_Bn", "Net_Income_Bn"]
+
+
+def plan_variance(planned: DataFrame, actual: DataFrame) -> DataFrame:
+    """Planned and reported measures side by side, per bank and quarter, with the year to date.
+
+    Every quarter of either side is there. The year to date counts the quarters
+    whose planned and actual values are both known.
+    """
+    keys = ["Bank", "Year", "Quarter"]
+
+    def measures(df: DataFrame, side: str) -> DataFrame:
+        values = df.select(*keys, *[nan_to_null(F.col(m)).alias(m) for m in PLANNED_MEASURES])
+        return values.unpivot(keys, PLANNED_MEASURES, "Measure", side)
+
+    both = measures(planned, "Planned").join(measures(actual, "Actual"), [*keys, "Measure"], "full")
+    plan, real = F.col("Planned"), F.col("Actual")
+    known = plan.isNotNull() & real.isNotNull()
+    to_date = Window.partitionBy("Bank", "Year", "Measure").orderBy("Quarter").rowsBetween(Window.unboundedPreceding, 0)
+    plan_sum, real_sum = (F.sum(F.when(known, c)).over(to_date) for c in (plan, real))
+
+    def percent(change: Column, base: Column) -> Column:
+        return F.try_divide(change, F.abs(base)) * F.lit(100.0)
+
+    return both.select(
+        *keys,
+        "Measure",
+        plan,
+        real,
+        (real - plan).alias("Variance"),
+        percent(real - plan, plan).alias("Variance_Pct"),
+        percent(real_sum - plan_sum, plan_sum).alias("YTD_Variance_Pct"),
+    )

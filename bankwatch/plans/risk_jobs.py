@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankwatch.operators import credit, quality
+from bankwatch.operators import credit, default_model, quality
 from bankwatch.operators import financials as fin
 from bankwatch.operators import forecast as fc
 from bankwatch.operators import market as mk
@@ -31,6 +32,46 @@ def loan_loss_allowance(spark: SparkSession, data_dir: str, store: TableStore |
     return (store or TableStore.default(spark)).save(report, "loan_loss_allowance")
 
 
+def allowance_movement(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store ``allowance_movement``: how each bank's expected credit loss moved from month to month."""
+    table = credit.allowance_movement(raw.loan_book(spark, data_dir), raw.loan_assessments(spark, data_dir))
+    return (store or TableStore.default(spark)).save(table, "allowance_movement")
+
+
+def maturity_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Principal and interest due to each bank per calendar year until its last loan is repaid."""
+    return credit.maturity_ladder(raw.loan_book(spark, data_dir))
+
+
+def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each bank's daily return fell below its 99% value at risk, year by year."""
+    return mk.var_backtest(raw.share_prices(spark, data_dir))
+
+
+DEFAULT_MODEL = "loan_default_model"
+
+
+def loan_default_scores(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Probability of every current loan to be non-performing, never learned from its own outcome.
+
+    The model of all loans is stored; ``score_new_loans`` applies it.
+    """
+    store = store or TableStore.default(spark)
+    terms = default_model.loan_terms(latest_record(raw.loan_book(spark, data_dir), ["Loan_Id"], "Updated_At"))
+    model, folds = default_model.fit_default_models(terms)
+    if model:
+        path = store.new_path("models", DEFAULT_MODEL)
+        model.save(path)
+        store.save(spark.createDataFrame([(path,)], "Path string"), DEFAULT_MODEL)
+    return default_model.score_by_fold(terms, folds)
+
+
+def score_new_loans(loans: DataFrame, store: TableStore) -> DataFrame:
+    """Probability of loans to be non-performing by the stored model."""
+    model = PipelineModel.load(store.load(DEFAULT_MODEL).first().Path)
+    return default_model.default_probability(default_model.loan_terms(loans), model)
+
+
 def loan_status_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll rates: loans and money that moved between repayment statuses from one loan version to the next."""
     return credit.status_migration(raw.loan_book(spark, data_dir))
@@ -121,6 +162,59 @@ SELECT Bank, Stage, count(*) AS Loans, sum(Exposure) / 1e6 AS Exposure_Mn, sum(l
 FROM loans LEFT JOIN usable USING (Loan_Id) GROUP BY Bank, Stage
 """
 
+# Monthly movement of the expected credit loss, from every assessment and the one before.
+ALLOWANCE_MOVEMENT_SQL = """
+WITH loans AS (
+  SELECT Loan_Id, Bank FROM loan_book QUALIFY row_number() OVER (PARTITION BY Loan_Id ORDER BY Updated_At DESC) = 1
+), a AS (
+  SELECT DISTINCT ON (Loan_Id, Assessed_On) Loan_Id, Assessed_On, Stage,
+    CASE Stage WHEN 1 THEN Exposure * PD_12M * LGD WHEN 2 THEN Exposure * PD_Lifetime * LGD WHEN 3 THEN Exposure * LGD END AS loss
+  FROM loan_assessments
+), u AS (
+  SELECT Loan_Id, Assessed_On, CASE WHEN isfinite(loss) THEN Stage END AS stage, CASE WHEN isfinite(loss) THEN loss ELSE 0 END AS loss FROM a
+), m AS (
+  SELECT Bank, CAST(date_trunc('month', Assessed_On) AS DATE) AS Month, loss - coalesce(lag(loss) OVER w, 0) AS change,
+    row_number() OVER w = 1 AS first, stage IS DISTINCT FROM lag(stage) OVER w AS moved
+  FROM u JOIN loans USING (Loan_Id) WINDOW w AS (PARTITION BY Loan_Id ORDER BY Assessed_On)
+), t AS (
+  SELECT Bank, Month, coalesce(sum(change) FILTER (WHERE first), 0) / 1e6 AS New_Mn,
+    coalesce(sum(change) FILTER (WHERE NOT first AND moved), 0) / 1e6 AS Transfer_Mn,
+    coalesce(sum(change) FILTER (WHERE NOT first AND NOT moved), 0) / 1e6 AS Remeasured_Mn, sum(change) / 1e6 AS net
+  FROM m GROUP BY ALL
+)
+SELECT Bank, Month, coalesce(sum(net) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS Opening_Mn,
+  New_Mn, Transfer_Mn, Remeasured_Mn, sum(net) OVER w AS Closing_Mn
+FROM t WINDOW w AS (PARTITION BY Bank ORDER BY Month)
+"""
+
+# Every instalment of every loan on its own.
+MATURITY_LADDER_SQL = """
+WITH l AS (
+  SELECT Bank, Amount AS a, Interest_Rate / 1200 AS r, 12 * Tenor_Years AS n, Issue_Date AS d FROM (
+    SELECT * FROM loan_book QUALIFY row_number() OVER (PARTITION BY Loan_Id ORDER BY Updated_At DESC) = 1
+  ) WHERE Amount > 0 AND NOT isnan(Amount) AND Interest_Rate BETWEEN 1 AND 25 AND Issue_Date IS NOT NULL AND Tenor_Years > 0
+), k AS (SELECT *, unnest(range(1, n + 1)) AS k FROM l), p AS (
+  SELECT Bank, year(date_trunc('month', d) + to_months(CAST(k AS INTEGER))) AS y,
+    a * r * pow(1 + r, k - 1) / (pow(1 + r, n) - 1) AS principal, a * r * pow(1 + r, n) / (pow(1 + r, n) - 1) AS paid
+  FROM k
+)
+SELECT Bank, CAST(y AS INTEGER) AS Year, count(*) AS Instalments, sum(principal) / 1e6 AS Principal_Mn,
+  sum(paid - principal) / 1e6 AS Interest_Mn
+FROM p GROUP BY Bank, y
+"""
+
+# Returns against the third-lowest of the 250 before them.
+VAR_BACKTEST_SQL = f"""
+WITH p AS (
+  SELECT Bank, Date, Daily_Return AS own, list(Daily_Return) OVER (PARTITION BY Bank ORDER BY Date ROWS BETWEEN 250 PRECEDING AND 1 PRECEDING) AS past
+  FROM ({LATEST_PRICES_SQL}) WHERE Close > 0 AND Volume IS NOT NULL AND Daily_Return IS NOT NULL
+), t AS (SELECT Bank, year(Date) AS y, own, list_sort(past)[3] AS var FROM p WHERE len(past) = 250)
+SELECT Bank, CAST(y AS INTEGER) AS Year, count(*) AS Tested_Days, count(*) FILTER (WHERE own < var) AS Exceptions,
+  max(var - own) FILTER (WHERE own < var) * 100 AS Worst_Excess_Pct,
+  CASE WHEN Exceptions < 5 THEN 'green' WHEN Exceptions < 10 THEN 'amber' ELSE 'red' END AS Zone
+FROM t GROUP BY Bank, y
+"""
+
 # Moves between repayment statuses from one version of a loan to the next.
 LOAN_STATUS_MIGRATION_SQL = """
 WITH names AS (

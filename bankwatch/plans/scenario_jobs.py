@@ -44,6 +44,11 @@ def derive_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.derive_statement(growth_baseline_frame(spark, data_dir), raw.revenue_plans(spark, data_dir))
 
 
+def plan_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported revenue, cost and net income of every quarter beside the plan, also for the year to date."""
+    return sc.plan_variance(derive_statement(spark, data_dir), financial_jobs.clean_financials_frame(spark, data_dir))
+
+
 def apply_return_shocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every latest price record under every return-shock scenario, shocks added to its return."""
     feed = raw.share_prices(spark, data_dir)
@@ -159,6 +164,29 @@ SELECT Bank, Date, Year, Quarter,
 FROM j
 """
 
+# Plan and actuals, quarter by quarter.
+PLAN_VARIANCE_SQL = f"""
+WITH p AS (
+  UNPIVOT (SELECT Bank, Year, Quarter, Revenue_Bn, Operating_Cost_Bn, Net_Income_Bn FROM ({DERIVE_STATEMENT_SQL}))
+  ON Revenue_Bn, Operating_Cost_Bn, Net_Income_Bn INTO NAME Measure VALUE Planned
+), a AS (
+  UNPIVOT (SELECT Bank, Year, Quarter, Revenue_Bn, Operating_Cost_Bn, Net_Income_Bn FROM ({financial_jobs.CLEAN_FINANCIALS_SQL}))
+  ON Revenue_Bn, Operating_Cost_Bn, Net_Income_Bn INTO NAME Measure VALUE Actual
+), quarters AS (
+  SELECT Bank, Year, Quarter FROM ({DERIVE_STATEMENT_SQL}) UNION SELECT Bank, Year, Quarter FROM ({financial_jobs.CLEAN_FINANCIALS_SQL})
+), j AS (
+  SELECT * FROM quarters CROSS JOIN (SELECT unnest(['Revenue_Bn', 'Operating_Cost_Bn', 'Net_Income_Bn']) AS Measure)
+  LEFT JOIN p USING (Bank, Year, Quarter, Measure) LEFT JOIN a USING (Bank, Year, Quarter, Measure)
+), s AS (
+  SELECT *, sum(Planned) FILTER (WHERE Actual IS NOT NULL) OVER w AS ps, sum(Actual) FILTER (WHERE Planned IS NOT NULL) OVER w AS s
+  FROM j WINDOW w AS (PARTITION BY Bank, Year, Measure ORDER BY Quarter)
+)
+SELECT Bank, CAST(Year AS INTEGER) AS Year, CAST(Quarter AS INTEGER) AS Quarter, Measure, Planned, Actual,
+  Actual - Planned AS Variance, (Actual - Planned) / nullif(abs(Planned), 0) * 100 AS Variance_Pct,
+  (s - ps) / nullif(abs(ps), 0) * 100 AS YTD_Variance_Pct
+FROM s
+"""
+
 # Returns under every scenario's shocks.
 APPLY_RETURN_SHOCKS_SQL = f"""
 WITH p AS ({market_jobs.LATEST_PRICES_SQL}), s AS (SELECT DISTINCT Scenario FROM return_shocks)

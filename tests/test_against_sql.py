@@ -18,6 +18,10 @@ from bankwatch.plans import (
 from bankwatch.testing import assert_same_rows, spark_rows, sql_frame
 
 CASES = [
+    (kj.allowance_movement, kj.ALLOWANCE_MOVEMENT_SQL),
+    (kj.maturity_ladder, kj.MATURITY_LADDER_SQL),
+    (kj.var_backtest, kj.VAR_BACKTEST_SQL),
+    (sj.plan_variance, sj.PLAN_VARIANCE_SQL),
     (fj.clean_financials, fj.CLEAN_FINANCIALS_SQL),
     (fj.kpi_financials, fj.KPI_FINANCIALS_SQL),
     (fj.latest_quarter, fj.LATEST_QUARTER_SQL),
