@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from bankwatch.llm.suffix_intervals import equal_prefix_groups
 from bankwatch.llm.tables import MAP_BITS, bit_maps, in_map, read
-from bankwatch.llm.words import SubstringHashes, Texts, texts
+from bankwatch.llm.words import SubstringHashes, Texts, mix, texts
 
 LENGTH = 50
 ANCHOR = 24
@@ -39,6 +39,12 @@ TRANSFORM_BYTES = 1 << 20
 #: The low bits of a hash name its place in a bit map. Its high bits would crowd one
 #: corner, as anchors have small hashes.
 PLACES = (1 << MAP_BITS) - 1
+#: Anchors that a task packs or merges at once.
+PACKED_ANCHORS = 2_000_000
+#: Cuttings that a task remembers, to send equal ones once.
+SEEN_CUTTINGS = 500_000
+LOW_BITS = np.uint64((1 << 32) - 1)
+RANGE_BITS = np.uint64(((1 << 16) - 1) << 32)
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -66,31 +72,103 @@ def anchors(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return at, owner[at], hashes[at]
 
 
-def shared_anchor_maps(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Bit maps of anchors that two documents or more hold: those for one task, and frequent ones."""
+def packed_anchors(docs: DataFrame) -> DataFrame:
+    """The anchors of all texts in lists by ``range``, their lowest 16 bits.
+
+    ``once`` lists the next 32 bits of those that occur once among some texts, ``more`` the
+    others, each followed by twice its number of occurrences, plus 1 if two rows or more hold it.
+    """
+
+    def pack(hashes: np.ndarray, row: np.ndarray) -> pa.RecordBatch:
+        code = (hashes << np.uint64(32) & RANGE_BITS) | (hashes >> np.uint64(16) & LOW_BITS)
+        order = np.argsort(code, kind="stable")
+        code, row = code[order], row[order]
+        first = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]]))
+        last = np.append(first[1:], len(code)) - 1
+        code, n = code[first], (last - first + 1) * 2 + (row[first] != row[last])
+        single = n == 2
+        number = (code >> np.uint64(32)).astype(np.int64)
+        ranges = np.unique(number)
+        pairs = np.stack([(code[~single] & LOW_BITS).astype(np.uint32), n[~single].astype(np.uint32)], axis=1)
+        lists = []
+        for data, holds in (((code[single] & LOW_BITS).astype(np.uint32), number[single]), (pairs, number[~single])):
+            ends = np.append(0, np.searchsorted(holds, ranges, side="right")) * (data.nbytes // max(len(data), 1))
+            lists.append(pa.Array.from_buffers(pa.binary(), len(ranges), [None, *map(pa.py_buffer, (ends.astype(np.int32), data.tobytes()))]))
+        return pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int32)), *lists], names=["range", "once", "more"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size, rows = [], 0, 0
         for batch in batches:
-            ids = batch.column("id").to_numpy(zero_copy_only=False).astype(np.int64)
             for part in texts(batch.column("text")):
                 _, owner, hashes = anchors(part)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(ids[part.first + owner])], names=["anchor", "id"]
-                )
+                waiting.append((hashes, owner + (rows + part.first)))
+                size += len(hashes)
+                if size > PACKED_ANCHORS:
+                    yield pack(*map(np.concatenate, zip(*waiting, strict=True)))
+                    waiting, size = [], 0
+            rows += batch.num_rows
+        if size:
+            yield pack(*map(np.concatenate, zip(*waiting, strict=True)))
+
+    return docs.select("text").mapInArrow(run, "range int, once binary, more binary")
+
 
-    found = docs.mapInArrow(run, "anchor long, id long")
-    held = found.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("n")).where("a < b")
-    often = F.col("n") * (2 * LENGTH - ANCHOR + 1) > TRANSFORM_BYTES
-    shared, frequent = bit_maps(held.select(F.col("anchor").bitwiseAND(PLACES).alias("place"), often.alias("often")), F.lit(True), F.col("often"))
+def shared_anchor_maps(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Bit maps of anchors that two rows or more hold: those for one task, and frequent ones."""
+
+    def entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        number = batch.column("range").to_numpy().astype(np.uint64) << np.uint64(32)
+        found = []
+        for name, width in (("once", 1), ("more", 2)):
+            column = batch.column(name)
+            ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+            data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]].view(np.uint32).reshape(-1, width)
+            code = np.repeat(number, np.diff(ends) // (4 * width)) | data[:, 0]
+            found.append((code, data[:, 1].astype(np.int64) if width == 2 else np.full(len(code), 2)))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+    def merged(code: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(code, kind="stable")
+        code, n = code[order], n[order]
+        first = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]])) if len(code) else np.zeros(0, np.int64)
+        lists = np.diff(np.append(first, len(code)))
+        several = (lists > 1) | (n[first] % 2 == 1)
+        total = np.add.reduceat(n // 2, first)[several] if len(code) else n
+        code = code[first][several]
+        place = ((code & LOW_BITS) << np.uint64(16) | code >> np.uint64(32)) & np.uint64(PLACES)
+        often = total * (2 * LENGTH - ANCHOR + 1) > TRANSFORM_BYTES
+        return pa.RecordBatch.from_arrays([pa.array(place.astype(np.int64)), pa.array(often)], names=["place", "often"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            waiting.append(entries(batch))
+            size += len(waiting[-1][0])
+            if size > PACKED_ANCHORS:
+                code, n = map(np.concatenate, zip(*waiting, strict=True))
+                # Lists of the last range may go on in the next batch.
+                whole = code >> np.uint64(32) < np.uint64(batch.column("range")[-1].as_py())
+                yield merged(code[whole], n[whole])
+                waiting, size = [(code[~whole], n[~whole])], 0
+        yield merged(*map(np.concatenate, zip(*waiting, strict=True)))
+
+    lists = packed_anchors(docs).repartition("range").sortWithinPartitions("range")
+    shared, frequent = bit_maps(lists.mapInArrow(run, "place long, often boolean"), F.lit(True), F.col("often"))
     return shared & ~frequent, frequent
 
 
-def cuttings(docs: DataFrame, shared: np.ndarray) -> DataFrame:
-    """The text around every noted anchor: id, its start ``at``, anchor and cutting."""
+def cuttings(docs: DataFrame, shared: np.ndarray, distinct: bool = False) -> DataFrame:
+    """The text around every noted anchor: id, its start ``at``, anchor and cutting.
+
+    With ``distinct``, most cuttings that equal an earlier one of the same task are left
+    out, unless their id is smaller.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(shared)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = sent.value
+        bits, seen = sent.value, {}
         for batch in batches:
             ids = batch.column("id").to_numpy(zero_copy_only=False).astype(np.int64)
             for part in texts(batch.column("text")):
@@ -99,6 +177,15 @@ def cuttings(docs: DataFrame, shared: np.ndarray) -> DataFrame:
                 at, owner, hashes = at[noted], owner[noted], hashes[noted]
                 begin = np.maximum(at - (LENGTH - ANCHOR), part.bounds[owner])
                 end = np.minimum(at + LENGTH, part.bounds[owner + 1])
+                if distinct:
+                    if len(seen) > SEEN_CUTTINGS:
+                        seen.clear()
+                    names = (SubstringHashes(part.data).of(begin, end) ^ mix(hashes)).tolist()
+                    new = np.zeros(len(names), dtype=bool)
+                    for i, (name, holder) in enumerate(zip(names, ids[part.first + owner].tolist(), strict=True)):
+                        if seen.get(name, NO_ID) > holder:
+                            seen[name], new[i] = holder, True
+                    begin, end, owner, hashes = begin[new], end[new], owner[new], hashes[new]
                 data = part.data.tobytes()
                 cut_out = [data[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
@@ -133,8 +220,8 @@ def held_earlier(cut_out: DataFrame) -> DataFrame:
 
     A single id stands for all strings of the cutting.
     """
-    distinct = cut_out.groupBy("anchor", "cutting").agg(F.min("id").alias("id"))
-    placed = distinct.repartition("anchor").sortWithinPartitions("anchor")
+    # Rows already lie by anchor, so the grouping needs no second shuffle.
+    placed = cut_out.repartition("anchor").groupBy("anchor", "cutting").agg(F.min("id").alias("id")).sortWithinPartitions("anchor")
     key = F.xxhash64("cutting").alias("key")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,9 +278,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("id").cast("long").alias("id"), "text")
     shared, frequent = shared_anchor_maps(docs)
-    cut_out, held = cuttings(docs, shared | frequent), held_earlier(cuttings(docs, shared))
+    cut_out, held = cuttings(docs, shared | frequent), held_earlier(cuttings(docs, shared, distinct=True))
     if frequent.any():
-        held = held.union(frequent_held_earlier(cuttings(docs, frequent)))
+        held = held.union(frequent_held_earlier(cuttings(docs, frequent, distinct=True)))
     # One bit per string of the cutting that an earlier document holds.
     bits = F.expr(
         "IF(size(holders) = 1, IF(holders[0] < id, shiftleft(1L, n) - 1, 0L), "
