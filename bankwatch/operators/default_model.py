@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bankwatch.functions.rounding import nan_to_null
 
-FOLDS = 5
+FOLDS = 2
 GROUPS = ["Bank", "Loan_Type", "Region"]
 TERMS = ["amount_step", "rate_step", "tenor", "issue_year"]
 FLAGS = [f"no_{t}" for t in TERMS]
@@ -56,7 +56,8 @@ def fit_default_models(terms: DataFrame) -> tuple[PipelineModel | None, dict[int
     """
     reads = [f"{g}_text" for g in GROUPS] + TERMS + FLAGS
     cells = terms.where("outcome IS NOT NULL").groupBy("fold", "outcome", *reads).agg(F.count(F.lit(1)).cast("double").alias("loans"))
-    cells = cells.persist()
+    # Every step of a fit reads all cells: few full partitions cost less than many small ones.
+    cells = cells.hint("rebalance").persist()
     known = {row.fold for row in cells.select("fold").distinct().collect()}
     indexes = [f"{g}_index" for g in GROUPS]
     encode = Pipeline(
@@ -67,7 +68,7 @@ def fit_default_models(terms: DataFrame) -> tuple[PipelineModel | None, dict[int
         ]
     )
     # The slight penalty settles groups without a single bad loan.
-    learn = LogisticRegression(labelCol="outcome", weightCol="loans", family="binomial", regParam=1e-6, tol=1e-9, maxIter=200)
+    learn = LogisticRegression(labelCol="outcome", weightCol="loans", family="binomial", regParam=1e-6, tol=1e-7, maxIter=200)
 
     def fit(rows: DataFrame) -> PipelineModel:
         encoder = encode.fit(rows)
