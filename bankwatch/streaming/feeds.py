@@ -31,9 +31,10 @@ def _source(spark: SparkSession, schema, source_dir: str, glob: str | None, max_
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(source_dir)
+    # ``glob`` names a file or a folder of files in ``source_dir``. A filter of file names would
+    # leave out all files of such a folder. Braces make it a pattern, as a stream takes
+    # a single file only from a pattern.
+    return reader.parquet(f"{source_dir.rstrip('/')}/{{{glob}}}" if glob else source_dir)
 
 
 class Progress:

@@ -148,3 +148,18 @@ def test_current_loan_book_with_fewer_buckets(spark, data_root):
     assert_same_rows(spark_rows(book), expected)
     parts = store.load("current_loan_book").select(PART).distinct().count()
     assert 0 < parts <= 8
+
+
+@pytest.mark.parametrize("table, job", [
+    ("quarterly_statements", "incremental_kpi_refresh"),
+])
+def test_streams_read_tables_of_several_files(spark, data_root, table, job):
+    from bankwatch.plans import refresh_jobs
+
+    data_dir, scratch = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw.read_input(spark, data_dir, table).repartition(3).write.parquet(f"{scratch}/in/{table}.parquet")
+    stream = getattr(refresh_jobs, job)
+    one, several = (stream(spark, d, TableStore(spark, f"{scratch}/{n}")) for n, d in (("a", data_dir), ("b", f"{scratch}/in")))
+    found = spark_rows(several)
+    assert len(found)
+    assert_same_rows(found, spark_rows(one))
