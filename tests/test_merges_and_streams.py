@@ -153,6 +153,7 @@ def test_current_loan_book_with_fewer_buckets(spark, data_root):
 @pytest.mark.parametrize("table, job", [
     ("quarterly_statements", "incremental_kpi_refresh"),
     ("loan_book", "loan_status_stream"),
+    ("share_prices", "price_feed_stream"),
 ])
 def test_streams_read_tables_of_several_files(spark, data_root, table, job):
     from bankwatch.plans import refresh_jobs
