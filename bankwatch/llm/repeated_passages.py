@@ -9,22 +9,27 @@ so the work is narrowed first:
    document holds end the matter for the text around them. Those that several hold
    are noted in a bit map of fixed size; a bit set by chance costs some work and
    changes nothing.
-2. The text around each noted anchor is cut out, and equal cuttings are one, with the
-   smallest id that has them. However many documents share a passage, its inside is
-   looked at once.
-3. Cuttings with the same anchor meet in one task. Intervals of their
-   Burrows-Wheeler transform give all strings of ``LENGTH`` bytes that are equal, and
-   the smallest id that holds each. Anchors with too much text around them for one
-   task have their strings grouped one by one instead, over all tasks.
-4. Each document takes out what the table of its cuttings says is held earlier.
+2. The documents are dealt out in blocks by ranges of ids. The text around each noted
+   anchor is cut out, and blocks compare their cuttings by hash. Inside a repeated passage the
+   whole cutting is held by an earlier block, which settles it in a byte.
+3. Only where different cuttings have the same anchor, mostly at the ends of passages, does
+   their text go to one task. Intervals of their Burrows-Wheeler transform give all
+   strings of ``LENGTH`` bytes that are equal, and the smallest id that holds each. Anchors with
+   too much text around them for one task have their strings compared one by one
+   instead, over all tasks.
+4. Each block takes out what is held earlier.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,11 +46,14 @@ TRANSFORM_BYTES = 1 << 20
 PLACES = (1 << MAP_BITS) - 1
 #: Anchors that a task packs or merges at once.
 PACKED_ANCHORS = 2_000_000
-#: Cuttings that a task remembers, to send equal ones once.
-SEEN_CUTTINGS = 500_000
+#: Text of the documents that are handled as one block.
+BLOCK_BYTES = 4 << 20
+#: What is known of a cutting: an earlier block has it, or others have its anchor.
+HELD, MET = 1, 2
 LOW_BITS = np.uint64((1 << 32) - 1)
 RANGE_BITS = np.uint64(((1 << 16) - 1) << 32)
 NO_ID = np.iinfo(np.int64).max
+NULL_ID = -NO_ID - 1
 
 
 def anchors(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -159,48 +167,137 @@ def shared_anchor_maps(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return shared & ~frequent, frequent
 
 
-def cuttings(docs: DataFrame, shared: np.ndarray, distinct: bool = False) -> DataFrame:
-    """The text around every noted anchor: id, its start ``at``, anchor and cutting.
+def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Documents with their ``block``, a range of ids of about ``BLOCK_BYTES`` of text, and the number of blocks."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n = size // BLOCK_BYTES + 1
+    bounds = docs.approxQuantile("id", [i / n for i in range(1, n)], 0.2 / n) if n > 1 else []
+    splits = [-math.inf, *sorted(set(bounds)), math.inf]
+    if len(splits) == 2:
+        return docs.withColumn("block", F.lit(0)), 1
+    ranges = Bucketizer(splits=splits, inputCol="place", outputCol="range")
+    # Null ids stand before all others.
+    placed = ranges.transform(docs.withColumn("place", F.coalesce("id", F.lit(NULL_ID)).cast("double")))
+    return placed.select("id", "text", F.col("range").cast("int").alias("block")), len(splits) - 1
 
-    With ``distinct``, most cuttings that equal an earlier one of the same task are left
-    out, unless their id is smaller.
+
+class Cuttings:
+    """The text around every noted anchor of a block, and which of the cuttings are equal.
+
+    Equal cuttings are a class. Classes are in order of ``range``, ``code`` and ``name``, so
+    they are the same list whatever order the rows come in.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(shared)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, seen = sent.value, {}
-        for batch in batches:
-            ids = batch.column("id").to_numpy(zero_copy_only=False).astype(np.int64)
-            for part in texts(batch.column("text")):
-                at, owner, hashes = anchors(part)
-                noted = in_map(bits, (hashes & np.uint64(PLACES)).astype(np.int64))
-                at, owner, hashes = at[noted], owner[noted], hashes[noted]
-                begin = np.maximum(at - (LENGTH - ANCHOR), part.bounds[owner])
-                end = np.minimum(at + LENGTH, part.bounds[owner + 1])
-                if distinct:
-                    if len(seen) > SEEN_CUTTINGS:
-                        seen.clear()
-                    names = (SubstringHashes(part.data).of(begin, end) ^ mix(hashes)).tolist()
-                    new = np.zeros(len(names), dtype=bool)
-                    for i, (name, holder) in enumerate(zip(names, ids[part.first + owner].tolist(), strict=True)):
-                        if seen.get(name, NO_ID) > holder:
-                            seen[name], new[i] = holder, True
-                    begin, end, owner, hashes = begin[new], end[new], owner[new], hashes[new]
-                data = part.data.tobytes()
-                cut_out = [data[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(ids[part.first + owner]), pa.array((begin - part.bounds[owner]).astype(np.int32)),
-                        pa.array(hashes.view(np.int64)), pa.array(cut_out, pa.binary()),
-                    ],
-                    names=["id", "at", "anchor", "cutting"],
-                )
-
-    return docs.mapInArrow(run, "id long, at int, anchor long, cutting binary")
-
-
-def earliest_holders(pieces: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
-    """Per cutting, for each start of a string of ``LENGTH`` bytes, the smallest id that holds it."""
+    def __init__(self, block: pa.Table, noted: np.ndarray, ranges: int) -> None:
+        self.ids = block.column("id").cast(pa.int64()).fill_null(NULL_ID).to_numpy()
+        found, data, bounds, size = [], [np.zeros(0, np.uint8)], [np.zeros(1, np.int64)], 0
+        for part in texts(block.column("text")):
+            at, owner, hashes = anchors(part)
+            chosen = in_map(noted, (hashes & np.uint64(PLACES)).astype(np.int64))
+            at, owner, hashes = at[chosen], owner[chosen], hashes[chosen]
+            begin = np.maximum(at - (LENGTH - ANCHOR), part.bounds[owner])
+            end = np.minimum(at + LENGTH, part.bounds[owner + 1])
+            names = SubstringHashes(part.data).of(begin, end) ^ mix(hashes)
+            found.append((begin + size, end + size, owner + part.first, hashes, names))
+            data.append(part.data)
+            bounds.append(part.bounds[1:] + size)
+            size += len(part.data)
+        self.data, self.bounds = np.concatenate(data), np.concatenate(bounds)
+        none = (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
+        begin, end, row, hashes, names = map(np.concatenate, zip(none, *found, strict=True))
+        spread = mix(hashes)
+        place = (spread % np.uint64(ranges)) << np.uint64(32) | spread >> np.uint64(32)
+        order = np.lexsort((names, place))
+        self.begin, self.end, self.id = begin[order], end[order], self.ids[row[order]]
+        place, names, hashes = place[order], names[order], hashes[order]
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (place[1:] != place[:-1]) | (names[1:] != names[:-1])
+        first = np.flatnonzero(new)
+        self.of_class, self.first = np.cumsum(new) - 1, first
+        self.range, self.code = (place[first] >> np.uint64(32)).astype(np.int32), (place[first] & LOW_BITS).astype(np.uint32)
+        self.name, self.anchor = names[first], hashes[first]
+        self.least = np.minimum.reduceat(self.id, first) if len(first) else self.id
+
+
+def named_classes(docs: DataFrame, noted: Broadcast, ranges: int) -> DataFrame:
+    """Per block and ``range`` of anchors, the classes of its cuttings: 4 bytes of the anchor, 8 of the name."""
+
+    def run(block: pa.Table) -> pa.Table:
+        cut_out = Cuttings(block, noted.value, ranges)
+        begin = np.flatnonzero(np.diff(cut_out.range, prepend=-1))
+        pieces = zip(begin.tolist(), [*begin[1:].tolist(), len(cut_out.range)], strict=False)
+        lists = [cut_out.code[a:b].tobytes() + cut_out.name[a:b].tobytes() for a, b in pieces]
+        number = np.full(len(begin), block.column("block")[0].as_py(), np.int32)
+        return pa.table({"range": cut_out.range[begin], "block": number, "classes": pa.array(lists, pa.binary())})
+
+    return docs.groupBy("block").applyInArrow(run, "range int, block int, classes binary")
+
+
+def compared_classes(classes: DataFrame) -> DataFrame:
+    """A byte for each class of a block and range, in order: ``HELD``, ``MET`` or 0.
+
+    ``HELD``: an earlier block has the same cutting. ``MET``: this block is the first
+    with it, and there are other cuttings around the same anchor.
+    """
+
+    def run(lists: pa.Table) -> pa.Table:
+        data = lists.column("classes").to_pylist()
+        sizes = np.array([len(d) // 12 for d in data])
+        code = np.concatenate([np.frombuffer(d, np.uint32, n) for d, n in zip(data, sizes, strict=True)])
+        name = np.concatenate([np.frombuffer(d, np.uint64, n, 4 * n) for d, n in zip(data, sizes, strict=True)])
+        order = np.lexsort((np.repeat(lists.column("block").to_numpy(), sizes), name, code))
+        code, name = code[order], name[order]
+        group, new = np.ones(len(code), dtype=bool), np.ones(len(code), dtype=bool)
+        group[1:] = code[1:] != code[:-1]
+        new[1:] = group[1:] | (name[1:] != name[:-1])
+        several = np.add.reduceat(new.astype(np.int64), np.flatnonzero(group)) > 1
+        found = np.empty(len(code), np.uint8)
+        found[order] = np.where(~new, HELD, np.where(several[np.cumsum(group) - 1], MET, 0))
+        answers = [f.tobytes() for f in np.split(found, np.cumsum(sizes)[:-1])]
+        return pa.table({"block": lists.column("block"), "range": lists.column("range"), "found": pa.array(answers, pa.binary())})
+
+    return classes.groupBy("range").applyInArrow(run, "block int, range int, found binary")
+
+
+def found_classes(answers: pa.Table) -> np.ndarray:
+    """The answers to all classes of a block, in the order of the classes."""
+    lists = answers.filter(pc.is_valid(answers.column("found"))).sort_by("range").column("found").to_pylist()
+    return np.frombuffer(b"".join(lists), np.uint8)
+
+
+def met_cuttings(docs: DataFrame, answers: DataFrame, noted: Broadcast, frequent: Broadcast, ranges: int) -> DataFrame:
+    """Cuttings that meet others around their ``anchor``, each once, with their smallest id.
+
+    Those of frequent anchors come string by string, each under a hash of its own;
+    ``shift`` is the place of the string in the cutting.
+    """
+
+    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
+        cut_out = Cuttings(block, noted.value, ranges)
+        met = np.flatnonzero(found_classes(answers) == MET)
+        often = in_map(frequent.value, (cut_out.anchor[met] & np.uint64(PLACES)).astype(np.int64))
+        begin, end = cut_out.begin[cut_out.first[met]], cut_out.end[cut_out.first[met]]
+        counts = np.where(often, end - begin - LENGTH + 1, 1)
+        shift = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        met, often, begin = np.repeat(met, counts), np.repeat(often, counts), np.repeat(begin, counts) + shift
+        end = np.where(often, begin + LENGTH, np.repeat(end, counts))
+        anchor = cut_out.anchor[met]
+        if often.any():
+            anchor[often] = SubstringHashes(cut_out.data).of(begin[often], end[often])
+        data = cut_out.data.tobytes()
+        number = np.full(len(met), block.column("block")[0].as_py() if block.num_rows else 0, np.int32)
+        return pa.table({
+            "block": number, "name": cut_out.name[met].view(np.int64), "shift": shift.astype(np.int32),
+            "anchor": anchor.view(np.int64), "id": cut_out.least[met],
+            "cutting": pa.array([data[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)], pa.binary()),
+        })
+
+    schema = "block int, name long, shift int, anchor long, id long, cutting binary"
+    return docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
+
+
+def earliest_holders(pieces: list[bytes], ids: np.ndarray) -> np.ndarray:
+    """For each start of a string of ``LENGTH`` bytes, cutting by cutting, the smallest id that holds it."""
     sizes = np.array([len(p) for p in pieces])
     starts = np.cumsum(sizes + 1) - sizes - 1
     data = np.frombuffer(b"\0".join(pieces) + b"\0" * (LENGTH + 1), dtype=np.uint8)
@@ -212,60 +309,55 @@ def earliest_holders(pieces: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
     order, begins = equal_prefix_groups(data, LENGTH)
     least = np.minimum.reduceat(holder[order], np.flatnonzero(begins))
     holder[order] = least[np.cumsum(begins) - 1]
-    return np.split(holder[real], np.cumsum(counts)[:-1])
+    return holder[real]
 
 
 def held_earlier(cut_out: DataFrame) -> DataFrame:
-    """Per cutting, named by anchor and ``key``, the smallest id that holds each of its strings.
-
-    A single id stands for all strings of the cutting.
-    """
-    # Rows already lie by anchor, so the grouping needs no second shuffle.
-    placed = cut_out.repartition("anchor").groupBy("anchor", "cutting").agg(F.min("id").alias("id")).sortWithinPartitions("anchor")
-    key = F.xxhash64("cutting").alias("key")
+    """Per cutting (block, name), a bit for each of its strings that a smaller id holds; those without any are left out."""
+    placed = cut_out.repartition("anchor").sortWithinPartitions("anchor", "cutting", "id")
+
+    def marked(rows: pa.RecordBatch) -> pa.RecordBatch:
+        anchor, ids, shift = (rows.column(c).to_numpy() for c in ("anchor", "id", "shift"))
+        cutting = rows.column("cutting")
+        # Equal cuttings follow each other, the smallest id first.
+        new, group = np.ones(len(ids) + 1, dtype=bool), np.ones(len(ids) + 1, dtype=bool)
+        group[1:-1] = anchor[1:] != anchor[:-1]
+        new[1:-1] = group[1:-1] | pc.not_equal(cutting[1:], cutting[:-1]).to_numpy(zero_copy_only=False)
+        first = np.flatnonzero(new[:-1])
+        strings = pc.binary_length(cutting).to_numpy()[first].astype(np.int64) - LENGTH + 1
+        # A cutting that no other one meets has one earliest holder throughout.
+        met = ~(group[first] & group[np.append(first[1:], len(ids))])
+        holders = np.repeat(ids[first], strings)
+        if met.any():
+            holders[np.repeat(met, strings)] = earliest_holders(cutting.take(pa.array(first[met])).to_pylist(), ids[first[met]])
+        of = np.cumsum(new[:-1]) - 1
+        begin, counts = (np.cumsum(strings) - strings)[of], strings[of]
+        at = np.cumsum(counts) - counts
+        place = np.arange(counts.sum()) - np.repeat(at, counts)
+        earlier = holders[place + np.repeat(begin, counts)] < np.repeat(ids, counts)
+        bits = np.add.reduceat(earlier.astype(np.int64) << place, at) << shift
+        some = pa.array(bits != 0)
+        columns = [rows.column("block"), rows.column("name"), pa.array(bits)]
+        return pa.RecordBatch.from_arrays([c.filter(some) for c in columns], names=["block", "name", "bits"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple[int, int, int, bytes]] = []
-        size = 0
-
-        def flush() -> pa.RecordBatch:
-            anchor = np.array([r[0] for r in rows])
-            alone = np.ones(len(rows), dtype=bool)
-            alone[1:] &= anchor[1:] != anchor[:-1]
-            alone[:-1] &= anchor[1:] != anchor[:-1]
-            # A cutting that no other one meets has one earliest holder throughout.
-            holders = [[r[1]] for r in rows]
-            met = np.flatnonzero(~alone).tolist()
-            if met:
-                found = earliest_holders([rows[i][3] for i in met], np.array([rows[i][1] for i in met]))
-                for i, h in zip(met, found, strict=True):
-                    holders[i] = h.tolist()
-            columns = [pa.array(anchor), pa.array([r[2] for r in rows]), pa.array(holders, pa.list_(pa.int64()))]
-            return pa.RecordBatch.from_arrays(columns, names=["anchor", "key", "holders"])
-
+        waiting, size = [], 0
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "id", "key", "cutting")), strict=True):
-                if size > TRANSFORM_BYTES and row[0] != rows[-1][0]:
-                    yield flush()
-                    rows, size = [], 0
-                rows.append(row)
-                size += len(row[3]) + 1
-        if rows:
-            yield flush()
-
-    return placed.select("anchor", "id", key, "cutting").mapInArrow(run, "anchor long, key long, holders array<long>")
-
-
-def frequent_held_earlier(cut_out: DataFrame) -> DataFrame:
-    """The same as ``held_earlier`` for anchors with any number of cuttings."""
-    distinct = cut_out.groupBy("anchor", "cutting").agg(F.min("id").alias("id"))
-    starts = F.sequence(F.lit(1), F.length("cutting") - LENGTH + 1)
-    hashes = F.transform(starts, lambda at: F.xxhash64(F.substring("cutting", at, LENGTH)))
-    strings = distinct.select("anchor", "id", F.xxhash64("cutting").alias("key"), F.posexplode(hashes).alias("i", "string"))
-    least = strings.groupBy("anchor", "string").agg(F.min("id").alias("holder"))
-    found = strings.join(least, ["anchor", "string"]).groupBy("anchor", "key")
-    holders = found.agg(F.sort_array(F.collect_list(F.struct("i", "holder"))).alias("found"))
-    return holders.select("anchor", "key", F.col("found.holder").alias("holders"))
+            if not batch.num_rows:
+                continue
+            waiting.append(batch)
+            size += batch.column("cutting").nbytes
+            last = batch.column("anchor")[-1].as_py()
+            if size > TRANSFORM_BYTES and waiting[0].column("anchor")[0].as_py() != last:
+                rows = pa.concat_batches(waiting)
+                # Cuttings of the last anchor may go on in the next batch.
+                whole = int(np.searchsorted(rows.column("anchor").to_numpy(), last))
+                yield marked(rows[:whole])
+                waiting, size = [rows[whole:]], rows[whole:].column("cutting").nbytes
+        if waiting:
+            yield marked(pa.concat_batches(waiting))
+
+    return placed.mapInArrow(run, "block int, name long, bits long")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -274,53 +366,54 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Returns id, n_bytes, n_removed, n_spans and ``kept``, the remaining bytes. Matches
     never cross documents and are judged on the input. A null text counts as empty;
     texts shorter than ``LENGTH`` bytes stay whole. A repeated id is one document to
-    the search, and each of its rows is cut by the marks of all.
+    the search.
     """
     docs = docs.select(F.col("id").cast("long").alias("id"), "text")
-    shared, frequent = shared_anchor_maps(docs)
-    cut_out, held = cuttings(docs, shared | frequent), held_earlier(cuttings(docs, shared, distinct=True))
-    if frequent.any():
-        held = held.union(frequent_held_earlier(cuttings(docs, frequent, distinct=True)))
-    # One bit per string of the cutting that an earlier document holds.
-    bits = F.expr(
-        "IF(size(holders) = 1, IF(holders[0] < id, shiftleft(1L, n) - 1, 0L), "
-        "aggregate(holders, struct(0L AS bits, 0 AS i), "
-        "(s, h) -> struct(s.bits | IF(h < id, shiftleft(1L, s.i), 0L) AS bits, s.i + 1 AS i), s -> s.bits))"
-    )
-    places = cut_out.select(
-        "id", "at", "anchor", F.xxhash64("cutting").alias("key"), (F.length("cutting") - LENGTH + 1).alias("n")
-    )
-    marks = (
-        places.join(held, ["anchor", "key"])
-        .select("id", F.struct("at", bits.alias("bits")).alias("mark"))
-        .where("mark.bits != 0")
-        .groupBy("id")
-        .agg(F.collect_list("mark").alias("marks"))
-    )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text, found in zip(batch.column("text"), batch.column("marks"), strict=True):
-                data = (text.as_py() or "").encode()
-                edge = np.zeros(len(data) + 1, dtype=np.int64)
-                if found.is_valid:
-                    at = np.array([m["at"] for m in found.as_py()], dtype=np.int64)
-                    bits = np.array([m["bits"] for m in found.as_py()], dtype=np.int64)
-                    for shift in range(LENGTH - ANCHOR + 1):
-                        first = np.unique(at[(bits >> shift) & 1 == 1] + shift)
-                        np.add.at(edge, first, 1)
-                        np.add.at(edge, first + LENGTH, -1)
-                gone = np.cumsum(edge)[:-1] > 0
-                spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                kept = np.frombuffer(data, dtype=np.uint8)[~gone].tobytes()
-                rows.append((len(data), int(gone.sum()), spans, kept))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
+    context = docs.sparkSession.sparkContext
+    shared, often = shared_anchor_maps(docs)
+    noted, frequent = context.broadcast(shared | often), context.broadcast(often)
+    docs, blocks = in_blocks(docs)
+    ranges = max(min(blocks, 256), blocks // 8)
+    answers = compared_classes(named_classes(docs, noted, ranges))
+    marks = held_earlier(met_cuttings(docs, answers, noted, frequent, ranges))
+
+    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
+        cut_out = Cuttings(block, noted.value, ranges)
+        found = found_classes(answers)[cut_out.of_class]
+        edge = np.zeros(len(cut_out.data) + 1, dtype=np.int64)
+        later = cut_out.id > cut_out.least[cut_out.of_class]
+        whole = (found == HELD) | later
+        np.add.at(edge, cut_out.begin[whole], 1)
+        np.add.at(edge, cut_out.end[whole], -1)
+        marks = answers.filter(pc.is_valid(answers.column("name")))
+        if marks.num_rows:
+            name, bits = (marks.column(c).to_numpy() for c in ("name", "bits"))
+            order = np.argsort(name)
+            name, first = np.unique(name[order], return_index=True)
+            bits = np.bitwise_or.reduceat(bits[order], first)
+            own = cut_out.name.view(np.int64)[cut_out.of_class]
+            at = np.minimum(np.searchsorted(name, own), len(name) - 1)
+            chosen = (found == MET) & ~later & (name[at] == own)
+            begin, bits = cut_out.begin[chosen], bits[at[chosen]]
+            for shift in range(LENGTH - ANCHOR + 1):
+                start = begin[(bits >> shift) & 1 == 1] + shift
+                np.add.at(edge, start, 1)
+                np.add.at(edge, start + LENGTH, -1)
+        gone = np.cumsum(edge)[:-1] > 0
+        starts = gone.copy()
+        starts[1:] &= ~gone[:-1]
+        inner = cut_out.bounds[:-1][np.diff(cut_out.bounds) > 0]
+        starts[inner] = gone[inner]  # a run ends with its text
+        total = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[cut_out.bounds])
+        n_bytes, n_removed = np.diff(cut_out.bounds), total(gone)
+        ends = np.concatenate([[0], np.cumsum(n_bytes - n_removed)]).astype(np.int64)
+        left = [None, pa.py_buffer(ends), pa.py_buffer(cut_out.data[~gone])]
+        kept = pa.Array.from_buffers(pa.large_binary(), len(n_bytes), left).cast(pa.binary())
+        return pa.table({"id": block.column("id"), "n_bytes": n_bytes, "n_removed": n_removed, "n_spans": total(starts), "kept": kept})
 
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return docs.join(marks, "id", "left").select("id", "text", "marks").mapInArrow(run, schema)
+    everything = answers.unionByName(marks, allowMissingColumns=True)
+    return docs.groupBy("block").cogroup(everything.groupBy("block")).applyInArrow(run, schema)
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,6 +89,27 @@ def test_repeated_passages_match_all_strings(docs, rows):
     assert {r.id: bytes(r.kept) for r in repeated_passages.without_repeats(docs).collect()} == expected
 
 
+@pytest.mark.parametrize("text_bytes", [2000, 700])
+def test_repeated_passages_across_blocks(spark, docs, rows, monkeypatch, text_bytes):
+    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", text_bytes)
+    assert repeated_passages.in_blocks(docs)[1] > 5
+    test_repeated_passages_match_all_strings(docs, rows)
+    test_frequent_anchors_do_not_meet_in_one_task(spark, monkeypatch)
+
+
+def test_copied_passages_send_no_text(spark, monkeypatch):
+    """Inside a passage that many texts share, blocks compare hashes only. All texts are made up."""
+    pick = random.Random(3)
+    letters = lambda n: "".join(pick.choice("abcdefghijklmnop") for _ in range(n))
+    passage = letters(3000)
+    rows = [(i, letters(80) + passage + letters(80)) for i in range(30)]
+    seen, whole = [], repeated_passages.held_earlier
+    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 9000)
+    monkeypatch.setattr(repeated_passages, "held_earlier", lambda cut_out: seen.append(cut_out) or whole(cut_out))
+    test_repeated_passages_match_all_strings(spark.createDataFrame(rows, "id long, text string"), rows)
+    assert seen[0].agg(F.sum(F.length("cutting"))).first()[0] < 30 * 1000
+
+
 def test_prefix_groups():
     data = np.random.default_rng(3).integers(1, 4, 400).astype(np.uint8)
     order, begins = equal_prefix_groups(np.concatenate([data, np.zeros(9, np.uint8)]), 5)
