@@ -24,8 +24,9 @@ IS_GAP = np.zeros(256, dtype=bool)
 IS_GAP[[9, 10, 11, 12, 13, 32]] = True
 LOWER_ASCII = np.arange(256, dtype=np.uint8)
 LOWER_ASCII[65:91] += 32
-#: Bytes of text handled at once; a longer text is handled alone.
-CHUNK_BYTES = 2 << 20
+#: Bytes of text handled at once; a longer text is handled alone. The arrays over a chunk take
+#: some 50 times its size, in every worker at once, and a worker keeps what it once took.
+CHUNK_BYTES = 512 << 10
 
 
 def mix(x: np.ndarray) -> np.ndarray:
