@@ -39,8 +39,9 @@ from bankwatch.llm.words import SubstringHashes, Texts, mix, texts
 
 LENGTH = 50
 ANCHOR = 24
-#: Bytes of cuttings whose transform is built at once.
-TRANSFORM_BYTES = 1 << 20
+#: Bytes of cuttings that a task compares at once, and of those that one transform takes: its
+#: arrays then stay in the processor's cache. Cuttings around one anchor stay together.
+TRANSFORM_BYTES, CACHED_BYTES = 1 << 20, 1 << 16
 #: The low bits of a hash name its place in a bit map. Its high bits would crowd one
 #: corner, as anchors have small hashes.
 PLACES = (1 << MAP_BITS) - 1
@@ -56,6 +57,16 @@ NO_ID = np.iinfo(np.int64).max
 NULL_ID = -NO_ID - 1
 
 
+def sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest or largest of every ``width`` neighbours, by doubling their number."""
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        values = best(values[:-step], values[step:])
+        span += step
+    return values
+
+
 def anchors(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte position, text number and hash of the anchors of all texts.
 
@@ -63,21 +74,17 @@ def anchors(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     if len(part.data) < LENGTH:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
-    hashes = SubstringHashes(part.data).windows(ANCHOR)
-    # The smallest hash of every window, by doubling its width.
-    width, span, least = LENGTH - ANCHOR + 1, 1, hashes
-    while span < width:
-        step = min(span, width - span)
-        least = np.minimum(least[:-step], least[step:])
-        span += step
-    owner = np.repeat(np.arange(len(part)), np.diff(part.bounds))
-    n = len(part.data) - LENGTH + 1
-    inside = owner[:n] == owner[LENGTH - 1 :]
-    is_anchor = np.zeros(len(hashes), dtype=bool)
-    for shift in range(width):
-        is_anchor[shift : shift + n] |= inside & (hashes[shift : shift + n] == least)
-    at = np.flatnonzero(is_anchor)
-    return at, owner[at], hashes[at]
+    hashes = np.maximum(SubstringHashes(part.data).windows(ANCHOR), np.uint64(1))
+    width, n = LENGTH - ANCHOR + 1, len(part.data) - LENGTH + 1
+    least = np.zeros(n + 2 * (width - 1), dtype=np.uint64)
+    inner = least[width - 1 : width - 1 + n]
+    inner[:] = sliding(np.minimum, hashes, width)
+    for bound in part.bounds[1:-1].tolist():  # no run goes on in the next text
+        inner[max(bound - LENGTH + 1, 0) : bound] = 0
+    # The smallest hash of some run around it is also the largest of those runs' smallest.
+    at = np.flatnonzero(hashes == sliding(np.maximum, least, width))
+    owner = np.searchsorted(part.bounds, at, side="right") - 1
+    return at, owner, hashes[at]
 
 
 def packed_anchors(docs: DataFrame) -> DataFrame:
@@ -312,6 +319,17 @@ def earliest_holders(pieces: list[bytes], ids: np.ndarray) -> np.ndarray:
     return holder[real]
 
 
+def holders_by_anchor(pieces: list[bytes], ids: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """``earliest_holders`` of cuttings in order of their anchors, whose first ones are at ``begins``.
+
+    Equal strings have equal anchors, so cuttings of different ones need no common transform.
+    """
+    ends = np.cumsum([len(p) for p in pieces])
+    part = ends[begins] // CACHED_BYTES
+    cuts = [*begins[np.diff(part, prepend=-1) > 0].tolist(), len(pieces)]
+    return np.concatenate([earliest_holders(pieces[a:b], ids[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)])
+
+
 def held_earlier(cut_out: DataFrame) -> DataFrame:
     """Per cutting (block, name), a bit for each of its strings that a smaller id holds; those without any are left out."""
     placed = cut_out.repartition("anchor").sortWithinPartitions("anchor", "cutting", "id")
@@ -329,7 +347,9 @@ def held_earlier(cut_out: DataFrame) -> DataFrame:
         met = ~(group[first] & group[np.append(first[1:], len(ids))])
         holders = np.repeat(ids[first], strings)
         if met.any():
-            holders[np.repeat(met, strings)] = earliest_holders(cutting.take(pa.array(first[met])).to_pylist(), ids[first[met]])
+            chosen = first[met]
+            pieces = cutting.take(pa.array(chosen)).to_pylist()
+            holders[np.repeat(met, strings)] = holders_by_anchor(pieces, ids[chosen], np.flatnonzero(group[chosen]))
         of = np.cumsum(new[:-1]) - 1
         begin, counts = (np.cumsum(strings) - strings)[of], strings[of]
         at = np.cumsum(counts) - counts

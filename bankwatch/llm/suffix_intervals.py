@@ -24,7 +24,7 @@ def sorted_positions(data: np.ndarray, depth: int) -> np.ndarray:
     keys = np.ascontiguousarray(windows).view(">u8").ravel().astype(np.uint64)
     known = 8
     while True:
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         ranked = keys[order]
         rank = np.empty(n, dtype=np.int64)
         rank[order] = np.cumsum(np.concatenate([[0], (ranked[1:] != ranked[:-1]).astype(np.int64)])) + 1
@@ -38,15 +38,16 @@ def equal_prefix_groups(data: np.ndarray, length: int) -> tuple[np.ndarray, np.n
     """Sorted positions, and per place in that order whether a new group begins there."""
     n = len(data)
     order = sorted_positions(data, length)
-    letters = data[order - 1].astype(np.int64)  # the transform: what stands before
+    letters = data[order - 1]  # the transform: what stands before
     counts = np.bincount(letters, minlength=256)
-    goes_to = np.empty(n, dtype=np.int64)
-    goes_to[np.argsort(letters, kind="stable")] = np.arange(n)
-    first_letter = np.repeat(np.arange(256), counts)
+    small = np.int32 if n < 1 << 31 else np.int64
+    goes_to = np.empty(n, dtype=small)
+    goes_to[np.argsort(letters, kind="stable")] = np.arange(n, dtype=small)
+    first_letter = np.repeat(np.arange(256, dtype=np.uint8), counts)
 
     new_group = np.zeros(n + 1, dtype=bool)
     new_group[[0, n]] = True
-    owner = np.empty(n, dtype=np.int64)
+    owner = np.empty(n, dtype=small)
     begin, end = np.array([0]), np.array([n])
     for _ in range(length):
         if not len(begin):
@@ -57,7 +58,7 @@ def equal_prefix_groups(data: np.ndarray, length: int) -> tuple[np.ndarray, np.n
         steps[0] = begin[0]
         steps[starts[1:]] = begin[1:] - end[:-1] + 1
         reached = goes_to[np.cumsum(steps)]
-        owner[reached] = np.repeat(np.arange(len(begin)), sizes)
+        owner[reached] = np.repeat(np.arange(len(begin), dtype=small), sizes)
         reached.sort()
         # An interval ends where the places, the extended prefix or its first letter change.
         last = np.ones(len(reached), dtype=bool)

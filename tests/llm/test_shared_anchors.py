@@ -51,3 +51,32 @@ def test_frequent_anchors_are_counted_over_all_blocks(spark, monkeypatch):
     places = (rp.anchors(part)[2] & np.uint64(rp.PLACES)).astype(np.int64)
     assert in_map(frequent, places).all() and not in_map(shared, places).any()
     assert shared.any()
+
+
+def test_every_run_of_bytes_has_its_smallest_hash_as_anchor():
+    rng = np.random.default_rng(7)
+    rows = ["", *("".join(map(chr, rng.integers(97, 100, n))) for n in (300, 49, 50, 0, 7, 120)), "a" * 80]
+    (part,) = texts(pa.array(rows))
+    hashes = rp.SubstringHashes(part.data).windows(rp.ANCHOR)
+    expected = set()
+    for number, (a, b) in enumerate(zip(part.bounds[:-1].tolist(), part.bounds[1:].tolist(), strict=True)):
+        for start in range(a, b - rp.LENGTH + 1):
+            run = range(start, start + rp.LENGTH - rp.ANCHOR + 1)
+            expected |= {(i, number, int(hashes[i])) for i in run if hashes[i] == hashes[run].min()}
+    assert set(zip(*(x.tolist() for x in rp.anchors(part)), strict=True)) == expected
+
+
+def test_cuttings_of_many_anchors_go_through_small_transforms(monkeypatch):
+    rng = np.random.default_rng(8)
+    pieces, begins = [], []
+    for _ in range(60):
+        begins.append(len(pieces))
+        passage = rng.integers(97, 123, 76).astype(np.uint8).tobytes()
+        pieces += [passage, passage[:60], b"-" + passage[5:70], passage[20:]]
+    ids = rng.permutation(len(pieces))
+    whole, sizes = rp.earliest_holders, []
+    monkeypatch.setattr(rp, "CACHED_BYTES", 2000)
+    monkeypatch.setattr(rp, "earliest_holders", lambda p, i: sizes.append(sum(map(len, p))) or whole(p, i))
+    found = rp.holders_by_anchor(pieces, ids, np.array(begins))
+    assert found.tolist() == whole(pieces, ids).tolist()
+    assert len(sizes) > 5 and max(sizes) < 2000 + 4 * 76
