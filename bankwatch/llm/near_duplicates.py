@@ -178,26 +178,26 @@ def connected(links: DataFrame) -> DataFrame:
     and soon leave one star per component. The links of a node are joined with its
     minimum, never gathered.
     """
+    def both(a: str, b: str, c: str, d: str) -> Column:
+        """Two links from one row, ``a`` to ``b`` and ``c`` to ``d``."""
+        return F.inline(F.array(*(F.struct(F.col(x).alias("u"), F.col(y).alias("v")) for x, y in ((a, b), (c, d)))))
+
     def hang(sides: DataFrame, larger: bool) -> DataFrame:
         least = sides.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
         rows = sides.join(least, "u")
         if larger:
             return rows.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        own = least.where("u > m").select("u", F.col("m").alias("v"))
-        return rows.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(own)
+        return rows.select(both("v", "m", "u", "m")).where("u != v")
 
-    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    before = None
+    # Every round reads the links several times, so they are stored first.
+    edges = cut(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     while True:
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        edges = cut(hang(hang(both, True).where("u != v").distinct(), False).where("u != v").distinct())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
+        edges = cut(hang(hang(edges.select(both("u", "v", "v", "u")), True).distinct(), False).distinct())
+        # In a star every node but the smallest has one link down, and none leads to it.
+        ends = edges.select(F.inline(F.expr("array(struct(u AS id, 1 AS down), struct(v AS id, 0 AS down))")))
+        if ends.groupBy("id").agg(F.sum("down").alias("n"), F.min("down").alias("least")).where("n > least").isEmpty():
             break
-        before = now
-    return edges.select(F.col("u").alias("id"), F.col("v").alias("root")).union(
-        edges.select(F.col("v").alias("id"), F.col("v").alias("root")).distinct()
-    )
+    return edges.select(both("u", "v", "v", "v")).distinct().toDF("id", "root")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
